@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
-
 # The 18 customer columns in the order the customer history stores them.
 CUSTOMER_COLUMNS = [
     "c_salutation", "c_preferred_cust_flag", "c_first_sales_date_sk", "c_customer_sk",
@@ -65,8 +63,3 @@ CONFORMED_SALES_DDL = (
 )
 
 CHECK_RESULT_DDL = "check_name string, violations bigint, passed boolean"
-
-
-def struct(ddl: str) -> StructType:
-    """Parse a DDL column list into a StructType."""
-    return StructType.fromDDL(ddl)

@@ -52,7 +52,7 @@ class TableStore:
         return True
 
     # -- reads ------------------------------------------------------------
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a table; an absent table reads as empty when a schema is given."""
         if self.exists(name):
             reader = self.spark.read
@@ -64,7 +64,7 @@ class TableStore:
         return self.spark.createDataFrame([], schema)
 
     # -- DDL --------------------------------------------------------------
-    def create_table(self, name: str, schema: StructType, replace: bool = False,
+    def create_table(self, name: str, schema: StructType | str, replace: bool = False,
                      partition_by: Iterable[str] = ()) -> None:
         """Create an empty typed table (replace an existing one if asked)."""
         if self.exists(name) and not replace:
@@ -90,10 +90,15 @@ class TableStore:
         return self.spark.read.parquet(folder), folder
 
     def replace_table_as(self, df: DataFrame, name: str,
-                         partition_by: Iterable[str] = ()) -> DataFrame:
-        """Replace schema and rows with those of ``df``; returns the table."""
-        staged, _ = self.stage(df, name.replace(".", "_"))
-        self._write(staged, name, "overwrite", partition_by)
+                         partition_by: Iterable[str] = (), staged: bool = False) -> DataFrame:
+        """Replace schema and rows with those of ``df``; returns the table.
+
+        ``df`` is staged first unless the caller says it already is (it must
+        then not read the target table).
+        """
+        if not staged:
+            df, _ = self.stage(df, name.replace(".", "_"))
+        self._write(df, name, "overwrite", partition_by)
         return self.read(name)
 
     def reload_table(self, df: DataFrame, name: str, schema: StructType) -> DataFrame:
