@@ -205,7 +205,8 @@ def test_restate_replaces_only_later_days(spark, small, replayed):
     from retailflow.plans import facts
     full = facts.build_daily_sales(spark, small).toPandas()
     cut = I.RESTATE_FROM_DAY
-    before = lambda df: _sorted(map(str, df[df["sold_date_sk"] < cut].itertuples(index=False)))
-    after = lambda df: _sorted(map(str, df[df["sold_date_sk"] >= cut].itertuples(index=False)))
-    assert before(restated) == before(daily)
-    assert after(restated) == after(full)
+    def part(df, later):
+        sel = df[(df["sold_date_sk"] >= cut) == later]
+        return _sorted(tuple(_norm(v) for v in r) for r in sel.itertuples(index=False))
+    assert part(restated, False) == part(daily, False)
+    assert part(restated, True) == part(full, True)
