@@ -35,12 +35,15 @@ RESTATE_FROM_DAY = 2459946
 
 
 def landed_lines(catalog_sales: DataFrame, web_sales: DataFrame) -> DataFrame:
-    """All landed sales lines, valid or not, with their arrival day.
+    """All landed sales lines of both channel tables, valid or not, with their
+    arrival day (see ``line_arrivals``)."""
+    return line_arrivals(sales_lines(catalog_sales, web_sales))
 
-    ``arrival_key`` is the day key of the UTC landing date; ``counted`` says
-    whether the facts count the line. Amounts stay exact.
-    """
-    lines = sales_lines(catalog_sales, web_sales)
+
+def line_arrivals(lines: DataFrame) -> DataFrame:
+    """Sales lines in the shared shape with ``arrival_key`` (day key of the
+    UTC landing date), ``arrival_date`` and ``counted`` (whether the facts
+    count the line). Amounts stay exact."""
     return lines.select(
         "channel", "warehouse_sk", "item_sk", "sold_date_sk",
         F.col("quantity").alias("qty"),

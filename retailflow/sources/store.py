@@ -121,7 +121,7 @@ class TableStore:
         self._write(df.select(*columns), name, "append", partition_by)
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_col: str,
-                             touched: Iterable[int]) -> None:
+                             touched: Iterable) -> None:
         """Replace exactly the partitions in ``touched`` with the rows of ``df``.
 
         Partitions that receive rows are rewritten by dynamic partition
@@ -129,7 +129,7 @@ class TableStore:
         an empty file, so removed periods do not linger. Untouched partitions
         are never opened.
         """
-        touched = sorted(set(int(p) for p in touched))
+        touched = sorted(set(touched))
         (df.write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(partition_col)
