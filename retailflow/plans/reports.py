@@ -274,3 +274,14 @@ FROM ({_COUNTED_CATALOG_SQL}) s
 LEFT JOIN customer_address a ON s.cs_bill_addr_sk = a.ca_address_sk
 GROUP BY 1
 """
+
+
+def predict_low_stock_next_week(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Pairs predicted to be flagged low on stock in the week after the latest."""
+    from retailflow.operators import forecast
+    ctx = _ctx(spark, raw_folder, "low-stock-forecast")
+    features, _ = ctx.store.stage(forecast.weekly_features(_weekly(ctx)), "low_stock_features")
+    latest = features.agg(F.max("sold_wk_sk")).first()[0]
+    if latest is None:
+        return forecast.score_schema(spark)
+    return forecast.predict_next_week(features, latest)
