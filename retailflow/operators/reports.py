@@ -206,3 +206,51 @@ def sales_by_customer_state(counted_catalog: DataFrame, addresses: DataFrame) ->
     ca = addresses.select("ca_address_sk", clean_state("ca_state").alias("state"))
     joined = per_address.join(ca, per_address["cs_bill_addr_sk"] == ca["ca_address_sk"], "left")
     return joined.groupBy("state").agg(*_sales_measures())
+
+
+# -- stock feed coverage ----------------------------------------------------------
+
+def inventory_count_gaps(inventory: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Calendar weeks with no stock count between a pair's first and last count.
+
+    Counted weeks are reduced to one row per (warehouse, item, week); a
+    window per pair pairs each counted week with the next one, and only the
+    missing weeks in between are generated. Output rows are exactly the
+    gaps, so nothing grows with the square of a pair's history.
+    """
+    cal = calendar.select("d_date_sk", "yr_num", "wk_num")
+    starts = calendar.where(F.col("day_of_wk_num") == 0).select("yr_num", "wk_num",
+                                                                F.col("d_date_sk").alias("wk_sk"))
+    counted = (inventory.where(F.col("inv_warehouse_sk").isNotNull())
+                        .join(cal, inventory["inv_date_sk"] == cal["d_date_sk"], "inner")
+                        .join(starts, ["yr_num", "wk_num"], "inner")
+                        .select(F.col("inv_warehouse_sk").alias("warehouse_sk"),
+                                F.col("inv_item_sk").alias("item_sk"), "wk_sk")
+                        .distinct())
+    order = Window.partitionBy("warehouse_sk", "item_sk").orderBy("wk_sk")
+    paired = counted.withColumn("next_wk_sk", F.lead("wk_sk").over(order))
+    gaps = paired.where(F.col("next_wk_sk") - F.col("wk_sk") > 7)
+    return gaps.select("warehouse_sk", "item_sk",
+                       F.explode(F.sequence(F.col("wk_sk") + 7, F.col("next_wk_sk") - 7, F.lit(7).cast("bigint")))
+                        .alias("missing_wk_sk"),
+                       F.col("wk_sk").alias("prev_count_wk_sk"), F.col("next_wk_sk").alias("next_count_wk_sk"))
+
+
+def sales_outside_assortment(lines: DataFrame, inventory: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Counted lines whose warehouse never counts their item, per channel,
+    warehouse and calendar week.
+
+    Lines are first summed per (channel, warehouse, item, day), so a hot item
+    reaches the anti join as one row per warehouse and day, not per line.
+    """
+    daily = (lines.where(F.col("warehouse_sk").isNotNull())
+                  .groupBy("channel", "warehouse_sk", "item_sk", "sold_date_sk")
+                  .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity")))
+    carried = (inventory.where(F.col("inv_warehouse_sk").isNotNull())
+                        .select(F.col("inv_warehouse_sk").alias("warehouse_sk"),
+                                F.col("inv_item_sk").alias("item_sk")).distinct())
+    outside = daily.join(carried, ["warehouse_sk", "item_sk"], "left_anti")
+    cal = calendar.select("d_date_sk", F.col("yr_num").alias("sold_yr_num"), F.col("wk_num").alias("sold_wk_num"))
+    dated = outside.join(cal, outside["sold_date_sk"] == cal["d_date_sk"], "inner")
+    return dated.groupBy("channel", "warehouse_sk", "sold_yr_num", "sold_wk_num").agg(
+        F.sum("lines").cast("bigint").alias("lines"), F.sum("quantity").cast("bigint").alias("quantity"))

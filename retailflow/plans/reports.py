@@ -285,3 +285,41 @@ def predict_low_stock_next_week(spark: SparkSession, raw_folder: str) -> DataFra
     if latest is None:
         return forecast.score_schema(spark)
     return forecast.predict_next_week(features, latest)
+
+
+def inventory_count_gaps(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Weeks with no stock count between a pair's first and last count."""
+    raw = RawTables(spark, raw_folder)
+    return rep.inventory_count_gaps(raw.inventory, raw.date_dim)
+
+
+def sales_outside_assortment(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Counted sales from a warehouse that never counts the item, per week."""
+    raw = RawTables(spark, raw_folder)
+    return rep.sales_outside_assortment(conform_lines(raw.catalog_sales, raw.web_sales), raw.inventory,
+                                        raw.date_dim)
+
+
+INVENTORY_COUNT_GAPS_SQL = """
+WITH counted AS (
+    SELECT DISTINCT i.inv_warehouse_sk AS warehouse_sk, i.inv_item_sk AS item_sk, s.d_date_sk AS wk_sk
+    FROM inventory i JOIN date_dim d ON i.inv_date_sk = d.d_date_sk
+    JOIN date_dim s ON s.yr_num = d.yr_num AND s.wk_num = d.wk_num AND s.day_of_wk_num = 0
+    WHERE i.inv_warehouse_sk IS NOT NULL
+),
+paired AS (
+    SELECT *, LEAD(wk_sk) OVER (PARTITION BY warehouse_sk, item_sk ORDER BY wk_sk) AS next_wk_sk FROM counted
+)
+SELECT warehouse_sk, item_sk, UNNEST(range(wk_sk + 7, next_wk_sk, 7)) AS missing_wk_sk,
+       wk_sk AS prev_count_wk_sk, next_wk_sk AS next_count_wk_sk
+FROM paired WHERE next_wk_sk - wk_sk > 7
+"""
+
+SALES_OUTSIDE_ASSORTMENT_SQL = f"""
+SELECT l.channel, l.warehouse_sk, d.yr_num AS sold_yr_num, d.wk_num AS sold_wk_num,
+       COUNT(*) AS lines, CAST(SUM(l.quantity) AS BIGINT) AS quantity
+FROM ({COUNTED_LINES_SQL}) l JOIN date_dim d ON l.sold_date_sk = d.d_date_sk
+WHERE l.warehouse_sk IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM inventory i WHERE i.inv_warehouse_sk = l.warehouse_sk AND i.inv_item_sk = l.item_sk)
+GROUP BY 1, 2, 3, 4
+"""

@@ -22,6 +22,8 @@ CASES = [
     (R.weekly_fact_reconciliation, R.WEEKLY_FACT_RECONCILIATION_SQL),
     (R.sales_by_income_band, R.SALES_BY_INCOME_BAND_SQL),
     (R.sales_by_customer_state, R.SALES_BY_CUSTOMER_STATE_SQL),
+    (R.inventory_count_gaps, R.INVENTORY_COUNT_GAPS_SQL),
+    (R.sales_outside_assortment, R.SALES_OUTSIDE_ASSORTMENT_SQL),
 ]
 
 
