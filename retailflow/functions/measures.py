@@ -18,8 +18,9 @@ EPOCH_DAY_KEY = 2440588
 SUNDAY_KEY_REMAINDER = (EPOCH_DAY_KEY + 3) % 7
 # Scale of the two ratio columns of the weekly fact.
 RATIO_TYPE = "decimal(38,6)"
-# Exact money: prices carry two decimals, sums stay decimal until the end.
-MONEY_SUM_TYPE = "decimal(38,2)"
+# Money has two decimals. Sums run on whole cents as 64-bit integers (exact,
+# and cheaper than wide decimals), and become doubles only in stored facts.
+CENTS_PER_UNIT = 100
 
 
 def col(c: str | Column) -> Column:
@@ -92,11 +93,22 @@ def is_zero(count: str | Column) -> Column:
     return col(count) == F.lit(0)
 
 
-def money_to_double(c: str | Column) -> Column:
-    """Cast an exact money sum to the double that the fact tables store."""
-    return col(c).cast("double")
+def cents(amount: str | Column) -> Column:
+    """Whole cents of a two-decimal amount, exactly."""
+    return (col(amount) * F.lit(CENTS_PER_UNIT)).cast("bigint")
 
 
-def double_to_money(c: str | Column) -> Column:
+def amount_cents(price: str | Column, quantity: str | Column) -> Column:
+    """Price times quantity in whole cents; NULL when either side is NULL."""
+    return cents(price) * col(quantity)
+
+
+def cents_to_double(c: str | Column) -> Column:
+    """The double that the fact tables store for a sum of cents (the nearest
+    double to the exact amount, as a decimal-to-double cast gives)."""
+    return col(c).cast("double") / F.lit(float(CENTS_PER_UNIT))
+
+
+def double_to_cents(c: str | Column) -> Column:
     """Recover the exact cents of a stored money double before summing again."""
-    return col(c).cast(MONEY_SUM_TYPE)
+    return F.round(col(c) * F.lit(float(CENTS_PER_UNIT))).cast("bigint")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailflow.functions.measures import money_to_double, utc_date, utc_day_key, zero_if_null
+from retailflow.functions.measures import amount_cents, cents_to_double, utc_date, utc_day_key, zero_if_null
 from retailflow.operators.sales import drop_reason, is_counted
 
 
@@ -140,7 +140,7 @@ def weekly_sales_by_channel(conformed: DataFrame, calendar: DataFrame) -> DataFr
     dated = conformed.join(cal, conformed["sold_date_sk"] == cal["d_date_sk"], "inner")
     return dated.groupBy("channel", "warehouse_sk", "item_sk", "sold_yr_num", "sold_wk_num").agg(
         F.sum("quantity").cast("bigint").alias("quantity"),
-        money_to_double(F.sum("sales_amt")).alias("sales_amt"),
+        cents_to_double(F.sum("amt_cents")).alias("sales_amt"),
         F.count(F.lit(1)).alias("lines"))
 
 
@@ -173,14 +173,14 @@ def reconcile_weekly_with_daily(weekly_with_helpers: DataFrame, daily: DataFrame
 def _sales_measures(prefix: str = "") -> list[Column]:
     return [F.sum(f"{prefix}lines").cast("bigint").alias("lines"),
             F.sum(f"{prefix}quantity").cast("bigint").alias("quantity"),
-            money_to_double(F.sum(f"{prefix}amt")).alias("sales_amt")]
+            cents_to_double(F.sum(f"{prefix}amt")).alias("sales_amt")]
 
 
 def _per_key(counted_catalog: DataFrame, key: str) -> DataFrame:
     """Counted catalog lines summed per value of one key (partial aggregation)."""
     return counted_catalog.groupBy(key).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("cs_quantity").alias("quantity"),
-        F.sum(F.col("cs_sales_price") * F.col("cs_quantity")).alias("amt"))
+        F.sum(amount_cents("cs_sales_price", "cs_quantity")).alias("amt"))
 
 
 def sales_by_income_band(counted_catalog: DataFrame, households: DataFrame, bands: DataFrame) -> DataFrame:

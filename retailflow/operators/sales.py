@@ -1,8 +1,8 @@
 """Sales lines of both channels and the daily sales fact.
 
 The two channel tables are projected onto one shape, filtered once, and
-aggregated per warehouse, item and day. Money stays exact (decimal) through
-every sum and becomes a double only in the stored fact.
+aggregated per warehouse, item and day. Money is summed exactly, in whole
+cents, and becomes a double only in the stored fact.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.functions.measures import money_to_double, sales_amount
+from retailflow.functions.measures import amount_cents, cents, cents_to_double, sales_amount
 
 # Column prefix of each sales channel table.
 CHANNEL_PREFIX = {"catalog": "cs", "web": "ws"}
@@ -60,9 +60,12 @@ def drop_reason() -> Column:
 
 
 def counted_lines(lines: DataFrame) -> DataFrame:
-    """The lines the facts count, with the exact sales amount."""
+    """The lines the facts count, with the exact sales amount (decimal) and
+    the amount and profit in whole cents (for sums)."""
     return (lines.where(is_counted())
-                 .withColumn("sales_amt", sales_amount("sales_price", "quantity")))
+                 .withColumn("sales_amt", sales_amount("sales_price", "quantity"))
+                 .withColumn("amt_cents", amount_cents("sales_price", "quantity"))
+                 .withColumn("profit_cents", cents("net_profit")))
 
 
 def conformed_sales_lines(catalog_sales: DataFrame, web_sales: DataFrame) -> DataFrame:
@@ -74,14 +77,14 @@ def conformed_sales_lines(catalog_sales: DataFrame, web_sales: DataFrame) -> Dat
 def aggregate_daily(lines: DataFrame) -> DataFrame:
     """Exact sums per warehouse, item and day; NULL keys form their own groups.
 
-    Output keeps money as decimals (``amt``, ``profit``) so that later sums
-    stay exact. Partial aggregation runs before the shuffle, so a hot item
-    sends at most one row per map task and day.
+    Money stays in whole cents (``amt``, ``profit``) so that later sums stay
+    exact. Partial aggregation runs before the shuffle, so a hot item sends
+    at most one row per map task and day.
     """
     return lines.groupBy(*DAILY_KEYS).agg(
         F.sum("quantity").alias("qty"),
-        F.sum("sales_amt").alias("amt"),
-        F.sum("net_profit").alias("profit"),
+        F.sum("amt_cents").alias("amt"),
+        F.sum("profit_cents").alias("profit"),
     )
 
 
@@ -102,8 +105,8 @@ def daily_fact(daily_with_week: DataFrame) -> DataFrame:
     return daily_with_week.select(
         "warehouse_sk", "item_sk", "sold_date_sk", "sold_wk_num", "sold_yr_num",
         F.col("qty").alias("daily_qty"),
-        money_to_double("amt").alias("daily_sales_amt"),
-        money_to_double("profit").alias("daily_net_profit"),
+        cents_to_double("amt").alias("daily_sales_amt"),
+        cents_to_double("profit").alias("daily_net_profit"),
     )
 
 

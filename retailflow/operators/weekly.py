@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.measures import (
     avg_daily_quantity,
+    cents_to_double,
     low_stock_flag,
-    money_to_double,
     weeks_of_supply,
     zero_if_null,
 )
@@ -37,7 +37,7 @@ def weekly_sales_groups(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """Sales sums per warehouse, item and calendar week.
 
     ``sales`` has ``warehouse_sk, item_sk, sold_date_sk, qty, amt, profit``
-    with exact (decimal) money, at the grain of a day or finer. Rows whose
+    with money in whole cents, at the grain of a day or finer. Rows whose
     date is not in the calendar drop out. ``first_sold_date_sk`` is the
     group's earliest sale, which incremental refreshes compare with their mark.
     """
@@ -114,8 +114,8 @@ def weekly_measures(joined: DataFrame, week_start: DataFrame, snapshots: str = "
     ).where(F.col("sum_qty_wk") > 0)
     return measured.select(
         "warehouse_sk", "item_sk", "sold_wk_sk", "sold_wk_num", "sold_yr_num", "sum_qty_wk",
-        money_to_double("amt_exact").alias("sum_amt_wk"),
-        money_to_double("profit_exact").alias("sum_profit_wk"),
+        cents_to_double("amt_exact").alias("sum_amt_wk"),
+        cents_to_double("profit_exact").alias("sum_profit_wk"),
         avg_daily_quantity("sum_qty_wk").alias("avg_qty_dy"),
         "inv_qty_wk",
         weeks_of_supply("inv_qty_wk", "sum_qty_wk").alias("wks_sply"),

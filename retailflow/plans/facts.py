@@ -21,8 +21,8 @@ def line_sales(ctx: JobContext) -> DataFrame:
     lines = counted_lines(sales_lines(ctx.raw.catalog_sales, ctx.raw.web_sales))
     return lines.select("warehouse_sk", "item_sk", "sold_date_sk",
                         lines["quantity"].alias("qty"),
-                        lines["sales_amt"].alias("amt"),
-                        lines["net_profit"].alias("profit"))
+                        lines["amt_cents"].alias("amt"),
+                        lines["profit_cents"].alias("profit"))
 
 
 def write_daily(ctx: JobContext, daily: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.functions.measures import double_to_money, utc_date, utc_day_key
+from retailflow.functions.measures import amount_cents, cents, double_to_cents, utc_date, utc_day_key
 from retailflow.operators import refresh as rf
 from retailflow.operators.incremental import PERIOD_COLUMN, high_water_mark, period_of, period_value
 from retailflow.operators.sales import (
@@ -47,8 +47,8 @@ def line_arrivals(lines: DataFrame) -> DataFrame:
     return lines.select(
         "channel", "warehouse_sk", "item_sk", "sold_date_sk",
         F.col("quantity").alias("qty"),
-        (F.col("sales_price") * F.col("quantity")).alias("amt"),
-        F.col("net_profit").alias("profit"),
+        amount_cents("sales_price", "quantity").alias("amt"),
+        cents("net_profit").alias("profit"),
         utc_day_key("loaded_at").alias("arrival_key"),
         utc_date("loaded_at").alias("arrival_date"),
         is_counted().alias("counted"))
@@ -78,13 +78,13 @@ def refresh_facts(ctx: JobContext, lines: DataFrame, first_step_key: int,
     schedule, _ = store.stage(rf.arrival_schedule(lines, first_step_key, h1), "arrival_schedule")
     fresh = rf.refreshed_lines(lines, schedule, h1).select(
         "warehouse_sk", "item_sk", "sold_date_sk", F.col("qty").alias("quantity"),
-        F.col("amt").alias("sales_amt"), F.col("profit").alias("net_profit"))
+        F.col("amt").alias("amt_cents"), F.col("profit").alias("profit_cents"))
     daily_new = daily_fact(attach_sales_week(aggregate_daily(fresh), calendar))
     daily_part = period_value(h1)
     daily_keep = daily0.where((F.col(PERIOD_COLUMN) == daily_part) & (F.col("sold_date_sk") < h1))
     daily_out = (daily_keep.select(*DAILY_SALES_COLUMNS).unionByName(daily_new)
                            .withColumn(PERIOD_COLUMN, period_of("sold_date_sk")))
-    daily_staged, _ = store.stage(daily_out, "daily_refresh")
+    daily_staged, _ = store.stage(daily_out, "daily_refresh", partition_by=[PERIOD_COLUMN])
 
     # Weekly: weeks from the weekly mark on, over the refreshed daily rows
     # (stored rows below the daily mark, staged rows from it on).
@@ -94,24 +94,23 @@ def refresh_facts(ctx: JobContext, lines: DataFrame, first_step_key: int,
         daily_staged.where(F.col("sold_date_sk") >= h1).select(*DAILY_SALES_COLUMNS))
     sales = daily_from_mark.select("warehouse_sk", "item_sk", "sold_date_sk",
                                    F.col("daily_qty").alias("qty"),
-                                   double_to_money("daily_sales_amt").alias("amt"),
-                                   double_to_money("daily_net_profit").alias("profit"))
+                                   double_to_cents("daily_sales_amt").alias("amt"),
+                                   double_to_cents("daily_net_profit").alias("profit"))
     weekly_new = weekly_sales_inventory(sales, calendar, inventory)
     weekly_part = period_value(w1)
     weekly_keep = weekly0.where((F.col(PERIOD_COLUMN) == weekly_part) & (F.col("sold_wk_sk") < w1))
     weekly_out = (weekly_keep.select(*WEEKLY_SALES_INVENTORY_COLUMNS).unionByName(weekly_new)
                              .withColumn(PERIOD_COLUMN, period_of("sold_wk_sk")))
-    weekly_staged, _ = store.stage(weekly_out, "weekly_refresh")
+    weekly_staged, _ = store.stage(weekly_out, "weekly_refresh", partition_by=[PERIOD_COLUMN])
 
-    touched_daily = _partitions_from(daily0, daily_part)
-    touched_weekly = _partitions_from(weekly0, weekly_part)
-    store.overwrite_partitions(daily_staged, DAILY_TABLE, PERIOD_COLUMN, touched_daily)
-    store.overwrite_partitions(weekly_staged, WEEKLY_TABLE, PERIOD_COLUMN, touched_weekly)
-
-
-def _partitions_from(table: DataFrame, first: int) -> set[int]:
-    """Stored partitions at or after ``first`` (a handful of period values)."""
-    return {r[0] for r in table.where(F.col(PERIOD_COLUMN) >= first).select(PERIOD_COLUMN).distinct().collect()}
+    # The marks are the largest keys stored, so the mark's partition is the
+    # only stored one that a refresh rewrites.
+    touched_daily = {daily_part} if h1 else set()
+    touched_weekly = {weekly_part} if w1 else set()
+    store.overwrite_partitions(daily_staged, DAILY_TABLE, PERIOD_COLUMN, touched_daily,
+                               store.partition_values(daily_staged, PERIOD_COLUMN))
+    store.overwrite_partitions(weekly_staged, WEEKLY_TABLE, PERIOD_COLUMN, touched_weekly,
+                               store.partition_values(weekly_staged, PERIOD_COLUMN))
 
 
 def arrival_keys(lines: DataFrame) -> list[int]:
@@ -146,8 +145,10 @@ def restate_daily_since(ctx: JobContext, first_day: int) -> DataFrame:
     part = period_value(first_day)
     keep = daily0.where((F.col(PERIOD_COLUMN) == part) & (F.col("sold_date_sk") < first_day))
     out = keep.select(*DAILY_SALES_COLUMNS).unionByName(fresh).withColumn(PERIOD_COLUMN, period_of("sold_date_sk"))
-    staged, _ = ctx.store.stage(out, "daily_restate")
-    ctx.store.overwrite_partitions(staged, DAILY_TABLE, PERIOD_COLUMN, _partitions_from(daily0, part))
+    staged, _ = ctx.store.stage(out, "daily_restate", partition_by=[PERIOD_COLUMN])
+    touched = {p for p in ctx.store.partition_values(daily0, PERIOD_COLUMN) if p >= part} if ctx.store.exists(DAILY_TABLE) else set()
+    ctx.store.overwrite_partitions(staged, DAILY_TABLE, PERIOD_COLUMN, touched,
+                                   ctx.store.partition_values(staged, PERIOD_COLUMN))
     return ctx.store.read(DAILY_TABLE).select(*DAILY_SALES_COLUMNS)
 
 

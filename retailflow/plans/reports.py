@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from retailflow.operators import reports as rep
 from retailflow.operators.sales import build_daily_sales as daily_rows
 from retailflow.operators.sales import conformed_sales_lines as conform_lines
-from retailflow.operators.sales import is_counted, sales_lines
+from retailflow.operators.sales import counted_lines, is_counted, sales_lines
 from retailflow.operators.weekly import weekly_sales_inventory
 from retailflow.plans.context import JobContext
 from retailflow.plans.facts import COUNTED_LINES_SQL, WEEKLY_SALES_INVENTORY_SQL, line_sales
@@ -77,7 +77,7 @@ def chronic_low_stock_runs(spark: SparkSession, raw_folder: str) -> DataFrame:
 def weekly_sales_by_channel(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Weekly quantity and amount per channel, warehouse and item."""
     raw = RawTables(spark, raw_folder)
-    return rep.weekly_sales_by_channel(conform_lines(raw.catalog_sales, raw.web_sales), raw.date_dim)
+    return rep.weekly_sales_by_channel(counted_lines(sales_lines(raw.catalog_sales, raw.web_sales)), raw.date_dim)
 
 
 def weekly_rows_without_inventory(spark: SparkSession, raw_folder: str) -> DataFrame:

@@ -78,7 +78,7 @@ class TableStore:
         self._write(self.spark.createDataFrame([], current.schema), name, "overwrite", ())
 
     # -- writes -----------------------------------------------------------
-    def stage(self, df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    def stage(self, df: DataFrame, label: str, partition_by: Iterable[str] = ()) -> tuple[DataFrame, str]:
         """Materialize ``df`` in the staging area and read it back.
 
         Cuts the lineage, so that the result may overwrite one of its own
@@ -86,9 +86,25 @@ class TableStore:
         Returns the staged DataFrame and its folder.
         """
         folder = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("overwrite").parquet(folder)
+        writer = df.write.mode("overwrite")
+        parts = list(partition_by)
+        if parts:
+            writer = writer.partitionBy(*parts)
+        writer.parquet(folder)
         return self.spark.read.parquet(folder), folder
 
+    @staticmethod
+    def partition_values(df: DataFrame, column: str) -> set[int]:
+        """Integer values of a partition column present in a file-based
+        DataFrame, from its file listing (no Spark job)."""
+        values = set()
+        marker = f"/{column}="
+        for path in df.inputFiles():
+            at = path.find(marker)
+            if at >= 0:
+                values.add(int(path[at + len(marker):].split("/", 1)[0]))
+        return values
+
     def replace_table_as(self, df: DataFrame, name: str,
                          partition_by: Iterable[str] = (), staged: bool = False) -> DataFrame:
         """Replace schema and rows with those of ``df``; returns the table.
@@ -96,7 +112,8 @@ class TableStore:
         ``df`` is staged first unless the caller says it already is (it must
         then not read the target table).
         """
-        if not staged:
+        if not staged and self.exists(name):
+            # Only an existing table has rows to protect from a failed write.
             df, _ = self.stage(df, name.replace(".", "_"))
         self._write(df, name, "overwrite", partition_by)
         return self.read(name)
@@ -120,8 +137,13 @@ class TableStore:
         """``INSERT INTO name (columns) SELECT ...``: binds by the column list."""
         self._write(df.select(*columns), name, "append", partition_by)
 
+    def write_partition(self, df: DataFrame, name: str, partition_col: str, value) -> None:
+        """Replace one partition with the rows of ``df`` (none leaves it empty)."""
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/{partition_col}={value}")
+        self._known.add(name)
+
     def overwrite_partitions(self, df: DataFrame, name: str, partition_col: str,
-                             touched: Iterable) -> None:
+                             touched: Iterable, present: set | None = None) -> None:
         """Replace exactly the partitions in ``touched`` with the rows of ``df``.
 
         Partitions that receive rows are rewritten by dynamic partition
@@ -130,6 +152,8 @@ class TableStore:
         are never opened.
         """
         touched = sorted(set(touched))
+        if present is None and touched:
+            present = {r[0] for r in df.select(partition_col).distinct().collect()}
         (df.write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(partition_col)
@@ -137,7 +161,6 @@ class TableStore:
         self._known.add(name)
         if not touched:
             return
-        present = {r[0] for r in df.select(partition_col).distinct().collect()}
         data_schema = StructType([f for f in df.schema.fields if f.name != partition_col])
         for value in touched:
             if value not in present:

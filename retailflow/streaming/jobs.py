@@ -30,9 +30,9 @@ SALES_LANDED = "raw.sales_lines_landed"
 
 
 def _by_batch(ctx: JobContext, df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as the partition of its batch id."""
-    ctx.store.overwrite_partitions(df.withColumn(BATCH, F.lit(batch_id).cast("bigint")),
-                                   table, BATCH, [batch_id])
+    """Write one micro-batch's rows as the partition of its batch id; a
+    replay of the batch replaces that partition."""
+    ctx.store.write_partition(df, table, BATCH, batch_id)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> StreamingQuery:
@@ -151,7 +151,7 @@ def customer_batch(ctx: JobContext, mode: str = "literal"):
                 snapshot = ctx.store.read(table, cust_jobs.SNAPSHOT_SCHEMA)
                 merged, clashes = cust_jobs.merge_extract(
                     snapshot, extracts.where(F.col("extract_date") == F.lit(day)), day, mode)
-                ctx.store.overwrite_partitions(clashes, f"{table}_rejects", "extract_date", [day])
+                ctx.store.write_partition(clashes.drop("extract_date"), f"{table}_rejects", "extract_date", day)
                 merged.write.mode("overwrite").parquet(folder)
             ctx.store.replace_table_as(ctx.spark.read.parquet(folder), table, staged=True)
             cust_jobs.rebuild_customer_dimension(ctx, mode)

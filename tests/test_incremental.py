@@ -22,9 +22,7 @@ def _lines_frame(spark, folder):
     from retailflow.sources.raw import RawTables
     raw = RawTables(spark, folder)
     df = I.landed_lines(raw.catalog_sales, raw.web_sales)
-    pdf = df.select("warehouse_sk", "item_sk", "sold_date_sk", "qty",
-                    (df["amt"] * 100).cast("bigint").alias("amt"),
-                    (df["profit"] * 100).cast("bigint").alias("profit"),
+    pdf = df.select("warehouse_sk", "item_sk", "sold_date_sk", "qty", "amt", "profit",
                     "arrival_key", "counted").toPandas()
     return pdf
 
