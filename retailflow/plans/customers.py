@@ -46,7 +46,7 @@ def refresh_customer_history(ctx: JobContext, extract: DataFrame, as_of: dt.date
     table = SNAPSHOT_TABLE[mode]
     merged, clashes = merge_extract(ctx.store.read(table, SNAPSHOT_SCHEMA), extract, as_of, mode)
     staged, _ = ctx.store.stage(merged, f"{table.replace('.', '_')}-{as_of.isoformat()}")
-    ctx.store.replace_table_as(staged, table, staged=True)
+    ctx.store.replace_table_as(staged, table, direct=True)
     ctx.store.append_rows(clashes, f"{table}_rejects", ["extract_date", "c_customer_sk"])
     if rebuild_dimension:
         rebuild_customer_dimension(ctx, mode)
@@ -59,7 +59,7 @@ def rebuild_customer_dimension(ctx: JobContext, mode: str = "literal") -> DataFr
     dim = cust.denormalize_customer(ctx.store.read(SNAPSHOT_TABLE[mode]), raw.customer_address,
                                     raw.customer_demographics, raw.household_demographics,
                                     raw.income_band)
-    return ctx.store.replace_table_as(dim, DIMENSION_TABLE, staged=True)
+    return ctx.store.replace_table_as(dim, DIMENSION_TABLE, direct=True)
 
 
 def replay_extracts(ctx: JobContext, mode: str = "literal", rebuild_dimension: bool = False) -> DataFrame:
@@ -78,7 +78,7 @@ def replay_extracts(ctx: JobContext, mode: str = "literal", rebuild_dimension: b
                                         day, mode)
         snapshot, _ = ctx.store.stage(merged, f"{table.replace('.', '_')}-{day.isoformat()}")
         rejected.append(clashes)
-    ctx.store.replace_table_as(snapshot, table, staged=True)
+    ctx.store.replace_table_as(snapshot, table, direct=True)
     if rejected:
         ctx.store.append_rows(cust.union_all(rejected), f"{table}_rejects",
                               ["extract_date", "c_customer_sk"])

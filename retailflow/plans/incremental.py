@@ -69,13 +69,16 @@ def refresh_facts(ctx: JobContext, lines: DataFrame, first_step_key: int,
     from the marks on and leaves every older partition untouched.
     """
     store = ctx.store
+    if not (store.exists(DAILY_TABLE) and store.exists(WEEKLY_TABLE)):
+        _first_load(ctx, lines, first_step_key, calendar, inventory)
+        return
     daily0, weekly0 = _stored(ctx)
     h1 = high_water_mark(daily0, "sold_date_sk") or 0
     w1 = high_water_mark(weekly0, "sold_wk_sk") or 0
 
     # Daily: days from the mark on are recomputed from the lines the
     # replayed steps count; the rest of the mark's partition is carried over.
-    schedule, _ = store.stage(rf.arrival_schedule(lines, first_step_key, h1), "arrival_schedule")
+    schedule = rf.arrival_schedule(lines, first_step_key, h1)
     fresh = rf.refreshed_lines(lines, schedule, h1).select(
         "warehouse_sk", "item_sk", "sold_date_sk", F.col("qty").alias("quantity"),
         F.col("amt").alias("amt_cents"), F.col("profit").alias("profit_cents"))
@@ -96,7 +99,9 @@ def refresh_facts(ctx: JobContext, lines: DataFrame, first_step_key: int,
                                    F.col("daily_qty").alias("qty"),
                                    double_to_cents("daily_sales_amt").alias("amt"),
                                    double_to_cents("daily_net_profit").alias("profit"))
-    weekly_new = weekly_sales_inventory(sales, calendar, inventory)
+    # Weeks from the weekly mark on hold only days from the mark on (weeks
+    # start on Sunday), so older stock counts are not read.
+    weekly_new = weekly_sales_inventory(sales, calendar, inventory.where(F.col("inv_date_sk") >= F.lit(w1)))
     weekly_part = period_value(w1)
     weekly_keep = weekly0.where((F.col(PERIOD_COLUMN) == weekly_part) & (F.col("sold_wk_sk") < w1))
     weekly_out = (weekly_keep.select(*WEEKLY_SALES_INVENTORY_COLUMNS).unionByName(weekly_new)
@@ -113,6 +118,26 @@ def refresh_facts(ctx: JobContext, lines: DataFrame, first_step_key: int,
                                store.partition_values(weekly_staged, PERIOD_COLUMN))
 
 
+def _first_load(ctx: JobContext, lines: DataFrame, first_step_key: int,
+                calendar: DataFrame, inventory: DataFrame) -> None:
+    """The replayed refresh into empty facts: no stored rows to carry over or
+    protect, so both facts are written straight to their tables."""
+    schedule = rf.arrival_schedule(lines, first_step_key, 0)
+    fresh = rf.refreshed_lines(lines, schedule, 0).select(
+        "warehouse_sk", "item_sk", "sold_date_sk", F.col("qty").alias("quantity"),
+        F.col("amt").alias("amt_cents"), F.col("profit").alias("profit_cents"))
+    daily = daily_fact(attach_sales_week(aggregate_daily(fresh), calendar))
+    ctx.store.replace_table_as(daily.withColumn(PERIOD_COLUMN, period_of("sold_date_sk")), DAILY_TABLE,
+                               partition_by=[PERIOD_COLUMN], direct=True)
+    stored = ctx.store.read(DAILY_TABLE, DAILY_STORED_DDL)
+    sales = stored.select("warehouse_sk", "item_sk", "sold_date_sk", F.col("daily_qty").alias("qty"),
+                          double_to_cents("daily_sales_amt").alias("amt"),
+                          double_to_cents("daily_net_profit").alias("profit"))
+    weekly = weekly_sales_inventory(sales, calendar, inventory)
+    ctx.store.replace_table_as(weekly.withColumn(PERIOD_COLUMN, period_of("sold_wk_sk")), WEEKLY_TABLE,
+                               partition_by=[PERIOD_COLUMN], direct=True)
+
+
 def arrival_keys(lines: DataFrame) -> list[int]:
     """Distinct arrival days, ascending (bounded by the calendar)."""
     return [r[0] for r in lines.select("arrival_key").distinct().orderBy("arrival_key").collect()]

@@ -106,13 +106,14 @@ class TableStore:
         return values
 
     def replace_table_as(self, df: DataFrame, name: str,
-                         partition_by: Iterable[str] = (), staged: bool = False) -> DataFrame:
+                         partition_by: Iterable[str] = (), direct: bool = False) -> DataFrame:
         """Replace schema and rows with those of ``df``; returns the table.
 
-        ``df`` is staged first unless the caller says it already is (it must
-        then not read the target table).
+        ``df`` is staged first when the table exists, unless ``direct`` says
+        that it is already a staged copy or otherwise safe to write straight
+        (it must not read the target table).
         """
-        if not staged and self.exists(name):
+        if not direct and self.exists(name):
             # Only an existing table has rows to protect from a failed write.
             df, _ = self.stage(df, name.replace(".", "_"))
         self._write(df, name, "overwrite", partition_by)

@@ -153,7 +153,7 @@ def customer_batch(ctx: JobContext, mode: str = "literal"):
                     snapshot, extracts.where(F.col("extract_date") == F.lit(day)), day, mode)
                 ctx.store.write_partition(clashes.drop("extract_date"), f"{table}_rejects", "extract_date", day)
                 merged.write.mode("overwrite").parquet(folder)
-            ctx.store.replace_table_as(ctx.spark.read.parquet(folder), table, staged=True)
+            ctx.store.replace_table_as(ctx.spark.read.parquet(folder), table, direct=True)
             cust_jobs.rebuild_customer_dimension(ctx, mode)
     return handle
 
