@@ -35,6 +35,17 @@ def landing_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> D
                         F.decode(F.col("content"), "UTF-8").alias("content"))
 
 
+def read_inventory_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Trusted inventory CSV files read straight into the fixed schema.
+
+    Fields bind by position and the first malformed row fails the read
+    (``FAILFAST``); ``load_inventory`` is the validating path that rejects
+    bad files whole instead.
+    """
+    return (spark.read.schema(INVENTORY_DDL).option("sep", ",").option("header", "false")
+                 .option("mode", "FAILFAST").csv(path))
+
+
 def file_lines(content: str | Column = "content") -> Column:
     """The lines of a file's text: split at LF, CR of CRLF removed, and no
     empty last line after a final line break."""

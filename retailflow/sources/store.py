@@ -169,6 +169,38 @@ class TableStore:
                      .write.mode("overwrite")
                      .parquet(f"{self.path(name)}/{partition_col}={value}"))
 
+    # -- session catalog ------------------------------------------------------
+    def create_namespace(self, namespace: str) -> None:
+        """Create the catalog database for a namespace, located under the root."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{self.root}/{namespace}'")
+
+    def register_table(self, name: str) -> None:
+        """Make a stored table queryable by name in Spark SQL.
+
+        The catalog entry is an external table over the table's folder, so
+        dropping the entry never removes data; partitions are recovered from
+        the folder layout. The catalog is per session: one store per session
+        should register its tables.
+        """
+        namespace, _, table = name.partition(".")
+        self.create_namespace(namespace)
+        self.spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{table}`")
+        self.spark.sql(f"CREATE TABLE `{namespace}`.`{table}` USING parquet LOCATION '{self.path(name)}'")
+        if self._partitioned(name):
+            self.spark.sql(f"ALTER TABLE `{namespace}`.`{table}` RECOVER PARTITIONS")
+
+    def comment_on(self, name: str, text: str, column: str | None = None) -> None:
+        """Describe a registered table, or one of its columns."""
+        namespace, _, table = name.partition(".")
+        quoted = text.replace("\\", "\\\\").replace("'", "\\'")
+        if column is None:
+            self.spark.sql(f"COMMENT ON TABLE `{namespace}`.`{table}` IS '{quoted}'")
+        else:
+            self.spark.sql(f"ALTER TABLE `{namespace}`.`{table}` ALTER COLUMN `{column}` COMMENT '{quoted}'")
+
+    def _partitioned(self, name: str) -> bool:
+        return any("=" in path.rsplit("/", 2)[-2] for path in self.read(name).inputFiles())
+
     def _write(self, df: DataFrame, name: str, mode: str, partition_by: Iterable[str]) -> None:
         writer = df.write.mode(mode)
         parts = list(partition_by)

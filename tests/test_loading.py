@@ -70,3 +70,29 @@ def test_loading_matches_sql(spark, medium):
     assert_same(L.list_landing_files(spark, medium), L.LIST_LANDING_FILES_SQL, medium)
     assert_same(L.rejected_inventory_files(spark, medium), L.REJECTED_INVENTORY_FILES_SQL, medium)
     assert_same(L.load_inventory_csv(spark, medium), L.LOAD_INVENTORY_CSV_SQL, medium)
+
+
+def test_strict_reader(spark, tmp_path):
+    import pytest
+    good = tmp_path / "good"
+    good.mkdir()
+    (good / "a.csv").write_text("2449724,1,1,\n2449724,2,1,7\n")
+    rows = sorted(tuple(r) for r in inv.read_inventory_csv(spark, str(good)).collect())
+    assert rows == [(2449724, 1, 1, None), (2449724, 2, 1, 7)]
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    (bad / "b.csv").write_text("2449724,1,1,x\n")
+    with pytest.raises(Exception):
+        inv.read_inventory_csv(spark, str(bad)).collect()
+
+
+def test_catalog_registration_and_comments(spark, small):
+    ctx = JobContext.open(spark, small, "test-catalog")
+    files = _feed(spark, [("a.csv", "1,1,1,3\n")])
+    L.load_inventory(ctx, files)
+    ctx.store.register_table(L.INVENTORY_TABLE)
+    ctx.store.comment_on(L.INVENTORY_TABLE, "Weekly stock counts, reloaded from CSV")
+    ctx.store.comment_on(L.INVENTORY_TABLE, "Count date's day key", column="inv_date_sk")
+    assert spark.table(L.INVENTORY_TABLE).count() == 1
+    described = {r[0]: r[2] for r in spark.sql(f"DESCRIBE TABLE {L.INVENTORY_TABLE}").collect()}
+    assert described["inv_date_sk"] == "Count date's day key"
