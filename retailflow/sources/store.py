@@ -91,7 +91,8 @@ class TableStore:
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(folder)
-        return self.spark.read.parquet(folder), folder
+        # The known schema also reads back an empty result (no data files).
+        return self.spark.read.schema(df.schema).parquet(folder), folder
 
     @staticmethod
     def partition_values(df: DataFrame, column: str) -> set[int]:
