@@ -89,8 +89,9 @@ def test_corrected_history_laws(spark, medium):
     assert cust.history_anomalies(snap).count() == 0
 
 
-# Worked histories: one strict column (e-mail) or one zero-filled column
-# (birth day) over three runs; "absent" means the customer is not extracted.
+# Worked histories, made up for the test: one strict column (e-mail) or one
+# zero-filled column (birth day) over three runs; "absent" means the customer
+# is not in that extract.
 T1, T2, T3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
 HISTORIES = {
     1: ("strict", ["A", "A", "A"]),
@@ -118,6 +119,7 @@ EXPECTED = {
 
 
 def _extract_row(key: int, kind: str, value):
+    """A made-up customer row; only the compared column varies."""
     row = {c: None for c in CUSTOMER_COLUMNS}
     row.update({KEY: key, "c_customer_id": f"id{key}", "c_first_name": "Ann", "c_last_name": "Lee",
                 "c_salutation": "Ms", "c_preferred_cust_flag": "Y", "c_login": "x",

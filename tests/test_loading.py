@@ -18,6 +18,8 @@ def _feed(spark, files):
 
 
 def test_line_rules(spark):
+    # Made-up files: a clean one, a header, a fifth field, a non-numeric
+    # quantity, and one without a final line break.
     files = _feed(spark, [
         ("good.csv", "2449724,1,1,\n2449724,2,1,5\r\n"),
         ("header.csv", "inv_date_sk,inv_item_sk,inv_warehouse_sk,inv_quantity_on_hand\n1,2,3,4\n"),

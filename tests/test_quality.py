@@ -17,6 +17,7 @@ def _one(df):
 
 
 def test_planted_faults(spark):
+    # Made-up keys with one planted fault per check.
     keys = spark.createDataFrame([(1,), (None,)], "c_customer_sk bigint")
     assert _one(Q.customer_dim_key_not_null(keys)) == (1, False)
     weekly = spark.createDataFrame([(None, 1, 2449719)] * 3, "warehouse_sk bigint, item_sk bigint, sold_wk_sk bigint")
