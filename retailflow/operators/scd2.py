@@ -18,9 +18,9 @@ snapshot in one step. Two step rules exist:
     most one open version per customer, no overlapping ranges, closed rows
     never change.
 
-Both are expressed as joins on the customer key (an anti join for inserts,
-an outer join for closes), so a step costs one shuffle of the snapshot and
-the extract, whatever their size.
+Both are expressed as one window per customer key over the stored versions
+and the extract's row side by side, so a step costs one shuffle and one
+sort of the snapshot, whatever its size; no key pairs versions with versions.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.measures import run_date
@@ -67,14 +67,6 @@ def unique_source_rows(extract: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, clashes
 
 
-def rows_equal_literal(t: DataFrame, s: DataFrame) -> list[Column]:
-    """The literal rule's equality as join conditions, all of them equi-joins."""
-    conds = [t[KEY] == s[KEY]]
-    conds += [t[c] == s[c] for c in STRICT_COLUMNS]
-    conds += [F.coalesce(t[c], F.lit(0)) == F.coalesce(s[c], F.lit(0)) for c in ZERO_FILLED_COLUMNS]
-    return conds
-
-
 def rows_differ_literal(t: DataFrame, s: DataFrame) -> Column:
     """The literal rule's difference: some strict column non-NULL on both sides
     and unequal, or some zero-filled column unequal after NULL as 0."""
@@ -94,38 +86,72 @@ def _versioned(df: DataFrame, start: Column, end: Column) -> DataFrame:
 
 
 def step_literal(snapshot: DataFrame, source: DataFrame, as_of: dt.date) -> DataFrame:
-    """One literal merge of a unique-keyed extract into the snapshot."""
+    """One literal merge of a unique-keyed extract into the snapshot.
+
+    The snapshot and the extract meet in one window per customer key, so a
+    step shuffles and sorts the snapshot once, whatever its size: every
+    stored version sees its key's source row and is closed when it differs
+    from it, and the source row is inserted when no stored version of its
+    key equals it. A key's window holds its versions and at most one source
+    row.
+    """
     stamp = run_date(as_of)
-    t, s = snapshot.alias("t"), source.alias("s")
-    inserts = s.join(t, rows_equal_literal(t, s), "left_anti")
-    src = source.select(*[F.col(c).alias(f"s_{c}") for c in CUSTOMER_COLUMNS]).alias("src")
-    joined = snapshot.join(src, snapshot[KEY] == src[f"s_{KEY}"], "left")
-    differs = rows_differ_literal(_side(joined, ""), _side(joined, "s_"))
-    closed = joined.select(
-        *CUSTOMER_COLUMNS, "start_date",
-        F.when(F.col(f"s_{KEY}").isNotNull() & differs, stamp)
+    both = _side_by_side(snapshot, source)
+    per_key = Window.partitionBy(KEY)
+    src_row = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
+    paired = both.withColumn("s", F.max(F.when(F.col("is_source"), src_row)).over(per_key))
+    row, other = _Side(None, ""), _Side(None, "s.")
+    equal = reduce(lambda a, b: a & b, [F.coalesce(row[c] == other[c], F.lit(False)) for c in STRICT_COLUMNS]
+                   + [F.coalesce(row[c], F.lit(0)) == F.coalesce(other[c], F.lit(0)) for c in ZERO_FILLED_COLUMNS])
+    flagged = paired.withColumn(
+        "matched", F.max(F.when(~F.col("is_source") & equal, F.lit(True))).over(per_key))
+    # Each input row gives at most one output row: a stored version (closed
+    # when it differs from the source) or an inserted source row.
+    is_source = F.col("is_source")
+    kept = flagged.where(~is_source | F.col("matched").isNull())
+    return kept.select(
+        *CUSTOMER_COLUMNS,
+        F.when(is_source, stamp).otherwise(F.col("start_date")).cast("timestamp_ntz").alias("start_date"),
+        F.when(is_source, F.lit(None))
+         .when(F.col("s").isNotNull() & rows_differ_literal(row, other), stamp)
          .otherwise(F.col("end_date")).cast("timestamp_ntz").alias("end_date"))
-    return closed.unionByName(_versioned(inserts, stamp, F.lit(None)))
 
 
 def step_corrected(snapshot: DataFrame, source: DataFrame, as_of: dt.date) -> DataFrame:
-    """One corrected merge: NULL-safe, against open versions only."""
+    """One corrected merge: NULL-safe, against open versions only.
+
+    Like the literal step, one window per customer key: the key's open
+    version is closed and the source row inserted when they differ (or the
+    source row is inserted when there is no open version); closed versions
+    pass through unchanged.
+    """
     stamp = run_date(as_of)
-    history = snapshot.where(F.col("end_date").isNotNull())
-    open_rows = snapshot.where(F.col("end_date").isNull())
-    src = source.select(*[F.col(c).alias(f"s_{c}") for c in CUSTOMER_COLUMNS])
-    joined = open_rows.join(src, open_rows[KEY] == src[f"s_{KEY}"], "full_outer")
-    has_open = F.col(KEY).isNotNull()
-    has_src = F.col(f"s_{KEY}").isNotNull()
-    differs = rows_differ_null_safe(_side(joined, ""), _side(joined, "s_"))
-    kept_open = joined.where(has_open).select(
-        *CUSTOMER_COLUMNS, "start_date",
-        F.when(has_src & differs, stamp).cast("timestamp_ntz").alias("end_date"))
-    new_rows = joined.where(has_src & (~has_open | differs)).select(
-        *[F.col(f"s_{c}").alias(c) for c in CUSTOMER_COLUMNS])
-    return (history.select(*SNAPSHOT_COLUMNS)
-                   .unionByName(kept_open)
-                   .unionByName(_versioned(new_rows, stamp, F.lit(None))))
+    per_key = Window.partitionBy(KEY)
+    values = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
+    is_source = F.col("is_source")
+    is_open = ~is_source & F.col("end_date").isNull()
+    paired = (_side_by_side(snapshot, source)
+              .withColumn("s", F.max(F.when(is_source, values)).over(per_key))
+              .withColumn("o", F.max(F.when(is_open, values)).over(per_key)))
+    row, src, opened = _Side(None, ""), _Side(None, "s."), _Side(None, "o.")
+    open_differs = F.col("s").isNotNull() & rows_differ_null_safe(row, src)
+    insert = F.col("o").isNull() | rows_differ_null_safe(opened, src)
+    kept = paired.where(~is_source | insert)
+    return kept.select(
+        *CUSTOMER_COLUMNS,
+        F.when(is_source, stamp).otherwise(F.col("start_date")).cast("timestamp_ntz").alias("start_date"),
+        F.when(is_source, F.lit(None))
+         .when(is_open & open_differs, stamp)
+         .otherwise(F.col("end_date")).cast("timestamp_ntz").alias("end_date"))
+
+
+def _side_by_side(snapshot: DataFrame, source: DataFrame) -> DataFrame:
+    """Stored versions and source rows in one frame, told apart by ``is_source``."""
+    return (snapshot.select(*SNAPSHOT_COLUMNS, F.lit(False).alias("is_source"))
+                    .unionByName(source.select(*CUSTOMER_COLUMNS,
+                                               F.lit(None).cast("timestamp_ntz").alias("start_date"),
+                                               F.lit(None).cast("timestamp_ntz").alias("end_date"),
+                                               F.lit(True).alias("is_source"))))
 
 
 class _Side:
