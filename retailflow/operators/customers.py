@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailflow.operators.scd2 import KEY, VALUE_COLUMNS, unique_source_rows
+from retailflow.operators.scd2 import KEY, VALUE_COLUMNS
 from retailflow.schemas import (
     ADDRESS_COLUMNS,
     CUSTOMER_COLUMNS,
@@ -129,10 +129,5 @@ def changes_between_extracts(extracts: DataFrame) -> DataFrame:
     return out.where((F.col("change_kind") != "changed") | (F.size("changed_columns") > 0))
 
 
-def source_rows(extract: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Unique rows and clashing keys of one extract (see ``unique_source_rows``)."""
-    return unique_source_rows(extract)
-
-
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

@@ -67,7 +67,7 @@ def unique_source_rows(extract: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, clashes
 
 
-def rows_differ_literal(t: DataFrame, s: DataFrame) -> Column:
+def rows_differ_literal(t: "_Side", s: "_Side") -> Column:
     """The literal rule's difference: some strict column non-NULL on both sides
     and unequal, or some zero-filled column unequal after NULL as 0."""
     parts = [F.coalesce(t[c] != s[c], F.lit(False)) for c in STRICT_COLUMNS]
@@ -75,7 +75,7 @@ def rows_differ_literal(t: DataFrame, s: DataFrame) -> Column:
     return reduce(lambda a, b: a | b, parts)
 
 
-def rows_differ_null_safe(t: DataFrame, s: DataFrame) -> Column:
+def rows_differ_null_safe(t: "_Side", s: "_Side") -> Column:
     """Some of the 17 value columns differ, NULL equal only to NULL."""
     return reduce(lambda a, b: a | b, [~t[c].eqNullSafe(s[c]) for c in VALUE_COLUMNS])
 
@@ -100,7 +100,7 @@ def step_literal(snapshot: DataFrame, source: DataFrame, as_of: dt.date) -> Data
     per_key = Window.partitionBy(KEY)
     src_row = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
     paired = both.withColumn("s", F.max(F.when(F.col("is_source"), src_row)).over(per_key))
-    row, other = _Side(None, ""), _Side(None, "s.")
+    row, other = _Side(""), _Side("s.")
     equal = reduce(lambda a, b: a & b, [F.coalesce(row[c] == other[c], F.lit(False)) for c in STRICT_COLUMNS]
                    + [F.coalesce(row[c], F.lit(0)) == F.coalesce(other[c], F.lit(0)) for c in ZERO_FILLED_COLUMNS])
     flagged = paired.withColumn(
@@ -133,7 +133,7 @@ def step_corrected(snapshot: DataFrame, source: DataFrame, as_of: dt.date) -> Da
     paired = (_side_by_side(snapshot, source)
               .withColumn("s", F.max(F.when(is_source, values)).over(per_key))
               .withColumn("o", F.max(F.when(is_open, values)).over(per_key)))
-    row, src, opened = _Side(None, ""), _Side(None, "s."), _Side(None, "o.")
+    row, src, opened = _Side(""), _Side("s."), _Side("o.")
     open_differs = F.col("s").isNotNull() & rows_differ_null_safe(row, src)
     insert = F.col("o").isNull() | rows_differ_null_safe(opened, src)
     kept = paired.where(~is_source | insert)
@@ -155,19 +155,16 @@ def _side_by_side(snapshot: DataFrame, source: DataFrame) -> DataFrame:
 
 
 class _Side:
-    """Column access with a prefix, so both sides of a joined row compare alike."""
+    """Column access with a prefix (``"s."`` for a struct), so a stored row
+    and a source row compare with the same rule functions."""
 
-    def __init__(self, df: DataFrame, prefix: str):
-        self.df, self.prefix = df, prefix
+    def __init__(self, prefix: str):
+        self.prefix = prefix
 
     def __getitem__(self, name: str) -> Column:
         return F.col(f"{self.prefix}{name}")
 
 
-def _side(df: DataFrame, prefix: str) -> _Side:
-    return _Side(df, prefix)
-
-
 STEPS = {"literal": step_literal, "corrected": step_corrected}
 
 

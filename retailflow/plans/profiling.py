@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.operators import profiling as prof
-from retailflow.plans.context import JobContext
 from retailflow.sources.raw import RAW_COLUMNS, RAW_TABLES, RawTables
 
 # Fact-to-dimension links profiled for coverage: link name -> (table, key column, dimension).
