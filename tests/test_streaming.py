@@ -88,11 +88,21 @@ def test_sales_streams_restart(spark, small, tmp_path):
 
     replay_ctx = JobContext.open(spark, small, "test-stream-replay")
     I.replay_by_arrival(replay_ctx)
-    for table, cols in ((facts.DAILY_TABLE, facts.DAILY_SALES_COLUMNS),
-                        (facts.WEEKLY_TABLE, facts.WEEKLY_SALES_INVENTORY_COLUMNS)):
+    tables = ((facts.DAILY_TABLE, facts.DAILY_SALES_COLUMNS),
+              (facts.WEEKLY_TABLE, facts.WEEKLY_SALES_INVENTORY_COLUMNS))
+    for table, cols in tables:
         assert _multiset(facts_ctx.store.read(table).select(*cols)) == \
             _multiset(replay_ctx.store.read(table).select(*cols))
 
+    # Replaying the first batch after the second changes neither fact.
+    from retailflow.operators.sales import conform_channel
+    first_batch = conform_channel(spark.read.parquet(f"{landing}/catalog_sales-1.parquet"), "catalog").unionByName(
+        conform_channel(spark.read.parquet(f"{landing}/web_sales-1.parquet"), "web"))
+    before = {t: _multiset(facts_ctx.store.read(t).select(*c)) for t, c in tables}
+    jobs.sales_fact_batch(facts_ctx, raw.date_dim, raw.inventory)(first_batch, 0)
+    for table, cols in tables:
+        assert _multiset(facts_ctx.store.read(table).select(*cols)) == before[table]
+
 
 def test_customer_stream_restart_and_replay(spark, small, tmp_path):
     extracts = spark.read.parquet(f"{small}/customer_extract.parquet")
