@@ -80,12 +80,19 @@ def utc_day_key(ts: str | Column) -> Column:
 
 
 def run_date(as_of: dt.date | dt.datetime | None = None) -> Column:
-    """The run's date as a midnight ``timestamp_ntz``: the given day or today."""
+    """The run's date as a midnight ``timestamp_ntz``: the given day or today.
+
+    Built from a date, so no time zone takes part."""
     if as_of is None:
         return F.current_date().cast("timestamp_ntz")
     if isinstance(as_of, dt.datetime):
         as_of = as_of.date()
-    return F.lit(dt.datetime(as_of.year, as_of.month, as_of.day)).cast("timestamp_ntz")
+    return F.lit(as_of.isoformat()).cast("date").cast("timestamp_ntz")
+
+
+def wall_clock(instant: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal with exactly this wall-clock time."""
+    return F.lit(instant.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def is_zero(count: str | Column) -> Column:

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailflow.functions.measures import wall_clock
 from retailflow.operators.scd2 import KEY, VALUE_COLUMNS
 from retailflow.schemas import (
     ADDRESS_COLUMNS,
@@ -61,7 +62,7 @@ def history_anomalies(snapshot: DataFrame) -> DataFrame:
     end seen so far (a NULL end counts as unbounded). The window runs per
     customer, over that customer's versions only.
     """
-    far = F.lit(dt.datetime(9999, 12, 31)).cast("timestamp_ntz")
+    far = wall_clock(dt.datetime(9999, 12, 31))
     ranges = (snapshot.select(KEY, "start_date", F.coalesce("end_date", far).alias("stop"))
                       .where(F.col("start_date") < F.col("stop")))
     before = (Window.partitionBy(KEY).orderBy("start_date", "stop")
@@ -79,7 +80,7 @@ def history_anomalies(snapshot: DataFrame) -> DataFrame:
 
 def versions_as_of(snapshot: DataFrame, instant: dt.datetime) -> DataFrame:
     """The version of each customer valid at ``instant``."""
-    t = F.lit(instant).cast("timestamp_ntz")
+    t = wall_clock(instant)
     valid = (F.col("start_date") <= t) & (F.col("end_date").isNull() | (F.col("end_date") > t))
     return snapshot.where(valid).select(KEY, "c_email_address", "c_current_addr_sk",
                                         "start_date", "end_date")
