@@ -18,13 +18,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PAIR = ["warehouse_sk", "item_sk"]
-FEATURES = ["flag_now", "flag_1", "flag_2", "flag_3", "supply", "log_qty", "log_inv", "qty_trend", "gap_weeks"]
+FEATURES = ["flag_now", "flag_1", "flag_2", "supply", "log_qty", "log_inv", "qty_trend", "gap_weeks",
+            "recent_rows", "recent_flags", "past_flag_rate", "past_rows"]
 WEEK_DAYS = 7
+# Candidate decision thresholds; the one with the best F1 on the training
+# weeks is used.
+THRESHOLDS = [0.05, 0.1, 0.15, 0.2, 0.25, 0.3, 0.35, 0.4, 0.45, 0.5, 0.6, 0.7]
 
 
 def weekly_features(weekly: DataFrame) -> DataFrame:
-    """Features and next-week label for every weekly fact row."""
+    """Features and next-week label for every weekly fact row.
+
+    All windows run per (warehouse, item) pair ordered by week, so a pair's
+    history stays in one partition and holds at most one row per week.
+    """
     order = Window.partitionBy(*PAIR).orderBy("sold_wk_sk")
+    by_days = order.rangeBetween(-8 * WEEK_DAYS, -WEEK_DAYS)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
     flag = F.col("low_stock_flg_wk").cast("double")
 
     def flag_weeks_ago(n: int):
@@ -42,7 +52,6 @@ def weekly_features(weekly: DataFrame) -> DataFrame:
         flag.alias("flag_now"),
         flag_weeks_ago(1).alias("flag_1"),
         flag_weeks_ago(2).alias("flag_2"),
-        flag_weeks_ago(3).alias("flag_3"),
         F.least(F.col("wks_sply").cast("double"), F.lit(10.0)).alias("supply"),
         F.log1p(F.col("sum_qty_wk").cast("double")).alias("log_qty"),
         F.log1p(F.greatest(F.col("inv_qty_wk"), F.lit(0)).cast("double")).alias("log_inv"),
@@ -50,6 +59,10 @@ def weekly_features(weekly: DataFrame) -> DataFrame:
                    - F.log1p(F.greatest(prev_qty, F.lit(0)).cast("double")), F.lit(0.0)).alias("qty_trend"),
         F.coalesce(F.least((F.col("sold_wk_sk") - prev_week) / WEEK_DAYS, F.lit(10.0)),
                    F.lit(10.0)).cast("double").alias("gap_weeks"),
+        (F.count(F.lit(1)).over(by_days) / 8.0).alias("recent_rows"),
+        F.coalesce(F.sum(flag).over(by_days) / 8.0, F.lit(0.0)).alias("recent_flags"),
+        F.coalesce(F.avg(flag).over(before), F.lit(0.0)).alias("past_flag_rate"),
+        F.log1p(F.count(F.lit(1)).over(before).cast("double")).alias("past_rows"),
         F.when(next_week == F.col("sold_wk_sk") + WEEK_DAYS, next_flag).otherwise(F.lit(0.0)).alias("label"),
     )
 
@@ -57,22 +70,48 @@ def weekly_features(weekly: DataFrame) -> DataFrame:
 def fit_low_stock_model(features: DataFrame) -> PipelineModel:
     """Logistic regression of the next-week flag on the features."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="x")
-    model = LogisticRegression(featuresCol="x", labelCol="label", maxIter=50, regParam=0.001)
+    model = LogisticRegression(featuresCol="x", labelCol="label", maxIter=100, regParam=0.001)
     return Pipeline(stages=[assembler, model]).fit(features)
 
 
+def probabilities(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """Each row with the probability that its pair is flagged the next week."""
+    return model.transform(features).withColumn("probability_flag", vector_to_array("probability")[1])
+
+
+def best_threshold(scored: DataFrame) -> float:
+    """The candidate threshold with the best F1 on labelled rows (one
+    aggregate pass; a handful of counts come back)."""
+    counts = scored.agg(*[
+        F.struct(F.sum(((F.col("probability_flag") >= t) & (F.col("label") == 1)).cast("long")).alias("tp"),
+                 F.sum(((F.col("probability_flag") >= t) & (F.col("label") == 0)).cast("long")).alias("fp"),
+                 F.sum(((F.col("probability_flag") < t) & (F.col("label") == 1)).cast("long")).alias("fn"))
+         .alias(f"t{i}") for i, t in enumerate(THRESHOLDS)]).first()
+    best, best_f1 = 0.5, -1.0
+    for i, t in enumerate(THRESHOLDS):
+        c = counts[f"t{i}"]
+        tp, fp, fn = c["tp"] or 0, c["fp"] or 0, c["fn"] or 0
+        f1 = 2 * tp / (2 * tp + fp + fn) if tp else 0.0
+        if f1 > best_f1:
+            best, best_f1 = t, f1
+    return best
+
+
 def score(model: PipelineModel, features: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Probability that each row's pair is flagged the next week."""
-    scored = model.transform(features)
-    p = vector_to_array("probability")[1]
-    return scored.select(*PAIR, "sold_wk_sk", (F.col("sold_wk_sk") + WEEK_DAYS).alias("predicted_wk_sk"),
-                         p.alias("probability"), (p >= threshold).alias("predicted_low_stock"))
+    """Probability and prediction that each row's pair is flagged the next week."""
+    p = F.col("probability_flag")
+    return probabilities(model, features).select(
+        *PAIR, "sold_wk_sk", (F.col("sold_wk_sk") + WEEK_DAYS).alias("predicted_wk_sk"),
+        p.alias("probability"), (p >= threshold).alias("predicted_low_stock"))
 
 
 def predict_next_week(features: DataFrame, latest_week: int) -> DataFrame:
-    """Train on every week before the latest one; score the latest week."""
-    model = fit_low_stock_model(features.where(F.col("sold_wk_sk") < latest_week))
-    return score(model, features.where(F.col("sold_wk_sk") == latest_week))
+    """Train on every week before the latest one (threshold included);
+    score the latest week."""
+    train = features.where(F.col("sold_wk_sk") < latest_week)
+    model = fit_low_stock_model(train)
+    threshold = best_threshold(probabilities(model, train))
+    return score(model, features.where(F.col("sold_wk_sk") == latest_week), threshold)
 
 
 def score_schema(spark) -> DataFrame:

@@ -1,36 +1,42 @@
-"""Low-stock prediction: held-out accuracy against simple baselines."""
+"""Low-stock prediction: held-out ranking and F1 against the persistence rule."""
 
 from __future__ import annotations
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from retailflow.operators import forecast
+from retailflow.operators.weekly import weekly_sales_inventory
 from retailflow.plans import reports
 from retailflow.plans.context import JobContext
 from retailflow.plans.facts import line_sales
-from retailflow.operators.weekly import weekly_sales_inventory
 
 
-def test_held_out_accuracy_beats_baselines(spark, medium):
+def _f1(df, predicted: str) -> float:
+    r = df.agg(F.sum(((F.col(predicted) == 1) & (F.col("label") == 1)).cast("long")).alias("tp"),
+               F.sum(((F.col(predicted) == 1) & (F.col("label") == 0)).cast("long")).alias("fp"),
+               F.sum(((F.col(predicted) == 0) & (F.col("label") == 1)).cast("long")).alias("fn")).first()
+    return 2 * r.tp / (2 * r.tp + r.fp + r.fn)
+
+
+def test_held_out_weeks(spark, medium):
     ctx = JobContext.open(spark, medium, "test-forecast")
     weekly = weekly_sales_inventory(line_sales(ctx), ctx.raw.date_dim, ctx.raw.inventory)
     features, _ = ctx.store.stage(forecast.weekly_features(weekly), "features")
     weeks = sorted(r[0] for r in features.select("sold_wk_sk").distinct().collect())
     cut, last = weeks[int(len(weeks) * 0.75)], weeks[-1]
-    model = forecast.fit_low_stock_model(features.where(F.col("sold_wk_sk") < cut))
-    held = features.where((F.col("sold_wk_sk") >= cut) & (F.col("sold_wk_sk") < last))
-    scored = forecast.score(model, held).join(held.select(*forecast.PAIR, "sold_wk_sk", "label", "flag_now"),
-                                              [*forecast.PAIR, "sold_wk_sk"])
-    stats = scored.agg(
-        F.avg((F.col("predicted_low_stock").cast("double") == F.col("label")).cast("double")).alias("model"),
-        F.avg((F.col("flag_now") == F.col("label")).cast("double")).alias("persistence"),
-        F.avg((F.col("label") == 0).cast("double")).alias("never")).first()
-    assert stats["model"] >= max(stats["persistence"], stats["never"]) - 0.005, stats
+    train = features.where(F.col("sold_wk_sk") < cut)
+    model = forecast.fit_low_stock_model(train)
+    threshold = forecast.best_threshold(forecast.probabilities(model, train))
+    held = forecast.probabilities(model, features.where((F.col("sold_wk_sk") >= cut) & (F.col("sold_wk_sk") < last)))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="probability_flag", labelCol="label").evaluate(held)
+    assert auc > 0.55
+    held = held.withColumn("predicted", (F.col("probability_flag") >= threshold).cast("double"))
+    assert _f1(held, "predicted") > _f1(held, "flag_now")
 
 
 def test_prediction_covers_latest_week(spark, small):
-    out = reports.predict_low_stock_next_week(spark, small)
-    rows = out.collect()
+    rows = reports.predict_low_stock_next_week(spark, small).collect()
     assert rows
     assert len({r["sold_wk_sk"] for r in rows}) == 1
     assert all(0.0 <= r["probability"] <= 1.0 for r in rows)
