@@ -208,3 +208,52 @@ def test_restate_replaces_only_later_days(spark, small, replayed):
         return _sorted(tuple(_norm(v) for v in r) for r in sel.itertuples(index=False))
     assert part(restated, False) == part(daily, False)
     assert part(restated, True) == part(full, True)
+
+
+def _reland_in_order(spark, small, folder):
+    """Copies of the sales tables whose lines land the day after their sale
+    (lines without a sold day land first), so no line lands after a line
+    with a later sold day."""
+    from pyspark.sql import functions as F
+    for table, p in (("catalog_sales", "cs"), ("web_sales", "ws")):
+        df = spark.read.parquet(f"{small}/{table}.parquet")
+        day = F.col(f"{p}_sold_date_sk")
+        landed = F.when(day.isNull(), F.lit(0)).otherwise(day - 2440588 + 1)
+        moved = df.withColumn("loaded_at", F.timestamp_seconds(landed * 86400))
+        moved.write.parquet(f"{folder}/{table}.parquet")
+    for table in ("date_dim", "inventory"):
+        spark.read.parquet(f"{small}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
+
+
+def test_in_order_arrivals_equal_the_full_build(spark, small, tmp_path):
+    from retailflow.plans import facts
+    folder = str(tmp_path)
+    _reland_in_order(spark, small, folder)
+    replayed = I.refresh_daily_sales_by_arrival(spark, folder)
+    full = facts.build_daily_sales(spark, folder)
+    assert _sorted(map(tuple, replayed.collect())) == _sorted(map(tuple, full.collect()))
+    weekly_replayed = I.refresh_weekly_sales_inventory_by_arrival(spark, folder)
+    weekly_full = facts.build_weekly_sales_inventory(spark, folder)
+    assert _sorted(map(tuple, weekly_replayed.collect())) == _sorted(map(tuple, weekly_full.collect()))
+
+
+def test_moving_lines_between_channels_changes_nothing(spark, small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from retailflow.operators.sales import build_daily_sales
+    from retailflow.sources.raw import RAW_COLUMNS
+    cs = spark.read.parquet(f"{small}/catalog_sales.parquet")
+    ws = spark.read.parquet(f"{small}/web_sales.parquet")
+    cal = spark.read.parquet(f"{small}/date_dim.parquet")
+    # Move the catalog lines with an even order number to the web table.
+    moving = cs.where(F.col("cs_order_number") % 2 == 0)
+    def web_column(c):
+        if c == "loaded_at":
+            return F.col(c)
+        if "cs" + c[2:] in moving.columns:
+            return F.col("cs" + c[2:]).alias(c)
+        return F.lit(None).cast("bigint").alias(c)  # web-only keys (page, site)
+    as_web = moving.select(*[web_column(c) for c in RAW_COLUMNS["web_sales"]])
+    before = build_daily_sales(cs, ws, cal).collect()
+    after = build_daily_sales(cs.where(F.col("cs_order_number") % 2 != 0), ws.unionByName(as_web), cal).collect()
+    assert _sorted(map(tuple, before)) == _sorted(map(tuple, after))
