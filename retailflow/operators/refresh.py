@@ -56,13 +56,16 @@ def arrival_schedule(lines: DataFrame, first_step_key: int, stored_mark: int) ->
 
 def refreshed_lines(lines: DataFrame, schedule: DataFrame, stored_mark: int) -> DataFrame:
     """Counted lines that the replayed refresh counts on days from the stored
-    mark on, with the step from which each is visible.
+    mark on.
 
-    The schedule has one row per arrival day and is broadcast.
+    The schedule has one row per arrival day of the run and is broadcast.
+    Lines that landed before the run are on days up to the stored mark, so
+    only those on the mark's own day reach this filter, and they count.
     """
     counted = lines.where(F.col("counted") & (F.col("sold_date_sk") >= F.lit(stored_mark)))
-    joined = counted.join(F.broadcast(schedule), "arrival_key")
-    return joined.where(F.col("sold_date_sk") >= F.col("mark")).drop("mark", "counted")
+    joined = counted.join(F.broadcast(schedule), "arrival_key", "left")
+    mark = F.coalesce(F.col("mark"), F.lit(stored_mark))
+    return joined.where(F.col("sold_date_sk") >= mark).drop("mark", "step", "counted")
 
 
 def missed_lines(lines: DataFrame, schedule: DataFrame) -> DataFrame:

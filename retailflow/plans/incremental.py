@@ -78,7 +78,11 @@ def refresh_facts(ctx: JobContext, lines: DataFrame, first_step_key: int,
 
     # Daily: days from the mark on are recomputed from the lines the
     # replayed steps count; the rest of the mark's partition is carried over.
-    schedule = rf.arrival_schedule(lines, first_step_key, h1)
+    # Only this run's arrival days need a mark; earlier lines count from the
+    # stored mark on. So a refresh reads the new lines and the lines sold
+    # from the mark on, never the whole landing history.
+    run_lines = lines.where(F.col("arrival_key") >= F.lit(first_step_key))
+    schedule = rf.arrival_schedule(run_lines, first_step_key, h1)
     fresh = rf.refreshed_lines(lines, schedule, h1).select(
         "warehouse_sk", "item_sk", "sold_date_sk", F.col("qty").alias("quantity"),
         F.col("amt").alias("amt_cents"), F.col("profit").alias("profit_cents"))

@@ -139,9 +139,15 @@ class TableStore:
         """``INSERT INTO name (columns) SELECT ...``: binds by the column list."""
         self._write(df.select(*columns), name, "append", partition_by)
 
-    def write_partition(self, df: DataFrame, name: str, partition_col: str, value) -> None:
-        """Replace one partition with the rows of ``df`` (none leaves it empty)."""
-        df.write.mode("overwrite").parquet(f"{self.path(name)}/{partition_col}={value}")
+    def write_partition(self, df: DataFrame, name: str, partition_col: str, value,
+                        partition_by: Iterable[str] = ()) -> None:
+        """Replace one partition with the rows of ``df`` (none leaves it empty),
+        optionally partitioned further inside it."""
+        writer = df.write.mode("overwrite")
+        parts = list(partition_by)
+        if parts:
+            writer = writer.partitionBy(*parts)
+        writer.parquet(f"{self.path(name)}/{partition_col}={value}")
         self._known.add(name)
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_col: str,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailflow.functions.measures import utc_day_key
+from retailflow.operators.incremental import PERIOD_COLUMN, period_of
 from retailflow.operators.sales import conform_channel, counted_lines, drop_reason, is_counted
 from retailflow.plans import customers as cust_jobs
 from retailflow.plans.context import JobContext
@@ -98,13 +99,16 @@ def sales_fact_batch(ctx: JobContext, calendar: DataFrame, inventory: DataFrame)
     batch id, and the refresh then finds nothing to change.
     """
     def handle(lines: DataFrame, batch_id: int) -> None:
-        _by_batch(ctx, lines, SALES_LANDED, batch_id)
+        # Landed lines are also partitioned by sold period, so the refresh's
+        # filter on days from the mark on prunes whole folders.
+        ctx.store.write_partition(lines.withColumn(PERIOD_COLUMN, period_of("sold_date_sk")),
+                                  SALES_LANDED, BATCH, batch_id, partition_by=[PERIOD_COLUMN])
         landed = ctx.store.read(SALES_LANDED)
         first = (landed.where(F.col(BATCH) == batch_id)
                        .agg(F.min(utc_day_key("loaded_at"))).first()[0])
         if first is None:
             return
-        refresh_facts(ctx, line_arrivals(landed.drop(BATCH)), first, calendar, inventory)
+        refresh_facts(ctx, line_arrivals(landed.drop(BATCH, PERIOD_COLUMN)), first, calendar, inventory)
     return handle
 
 
@@ -116,7 +120,7 @@ def refresh_sales_facts(ctx: JobContext, catalog: DataFrame, web: DataFrame,
 
 
 def landed_sales_lines(ctx: JobContext) -> DataFrame:
-    return ctx.store.read(SALES_LANDED).drop(BATCH)
+    return ctx.store.read(SALES_LANDED).drop(BATCH, PERIOD_COLUMN)
 
 
 # -- customers -------------------------------------------------------------------------
