@@ -22,13 +22,18 @@ def load_inventory(ctx: JobContext, files: DataFrame) -> DataFrame:
     before the table is touched, so a failure leaves the earlier rows in
     place, and loading the same files twice gives the same table.
     """
-    ctx.store.create_table(INVENTORY_TABLE, INVENTORY_DDL)
-    schema = ctx.store.read(INVENTORY_TABLE).schema
-    table = ctx.store.reload_table(inv.parse_inventory(files), INVENTORY_TABLE, schema)
-    ctx.store.replace_table_as(inv.rejected_files(files), REJECTED_FILES_TABLE)
+    store = ctx.store
+    schema = store.read(INVENTORY_TABLE).schema if store.exists(INVENTORY_TABLE) else _inventory_schema(ctx)
+    table = store.reload_table(inv.parse_inventory(files), INVENTORY_TABLE, schema)
+    store.replace_table_as(inv.rejected_files(files), REJECTED_FILES_TABLE)
     return table
 
 
+def _inventory_schema(ctx: JobContext):
+    """The fixed schema of the raw inventory table."""
+    return ctx.spark.createDataFrame([], INVENTORY_DDL).schema
+
+
 def load_inventory_from_folder(ctx: JobContext, folder: str) -> DataFrame:
     """``load_inventory`` over the CSV files of a landing folder."""
     return load_inventory(ctx, inv.landing_files(ctx.spark, folder))

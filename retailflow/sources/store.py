@@ -120,18 +120,19 @@ class TableStore:
         self._write(df, name, "overwrite", partition_by)
         return self.read(name)
 
-    def reload_table(self, df: DataFrame, name: str, schema: StructType) -> DataFrame:
+    def reload_table(self, df: DataFrame, name: str, schema: StructType | str) -> DataFrame:
         """Replace all rows and keep the table's schema; columns bind by position.
 
-        The rows are staged before the target is touched, so an input that
-        fails to parse leaves the earlier rows in place.
+        The rows are staged before an existing target is touched, so an
+        input that fails to parse leaves the earlier rows in place.
         """
         if len(df.columns) != len(schema.fields):
             raise ValueError(f"{name}: expected {len(schema.fields)} columns, got {len(df.columns)}")
         typed = df.select(*[F.col(src).cast(field.dataType).alias(field.name)
                             for src, field in zip(df.columns, schema.fields)])
-        staged, _ = self.stage(typed, name.replace(".", "_"))
-        self._write(staged, name, "overwrite", ())
+        if self.exists(name):
+            typed, _ = self.stage(typed, name.replace(".", "_"))
+        self._write(typed, name, "overwrite", ())
         return self.read(name)
 
     def append_rows(self, df: DataFrame, name: str, columns: Iterable[str],
