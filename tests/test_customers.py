@@ -169,3 +169,18 @@ def test_dimension_has_45_columns_and_one_row_per_version(spark, medium):
     assert len(dim.columns) == 45
     snap = C.scd2_customer_snapshot(spark, medium)
     assert dim.count() == snap.count()
+
+
+def test_daily_job_one_extract_at_a_time_equals_the_replay(spark, small):
+    from pyspark.sql import functions as F
+
+    from retailflow.plans.context import JobContext
+    ctx = JobContext.open(spark, small, "test-daily-customers")
+    extracts = ctx.raw.customer_extract
+    for day in C.extract_dates(extracts):
+        C.refresh_customer_history(ctx, extracts.where(F.col("extract_date") == F.lit(day)), day)
+        # The dimension is rebuilt after every step, one row per version.
+        assert ctx.store.read(C.DIMENSION_TABLE).count() == ctx.store.read(C.SNAPSHOT_TABLE["literal"]).count()
+    got = rows(tuple(r) for r in ctx.store.read(C.SNAPSHOT_TABLE["literal"]).select(*SNAPSHOT_COLUMNS).collect())
+    want = rows(tuple(r) for r in C.scd2_customer_snapshot(spark, small).collect())
+    assert got == want
