@@ -205,8 +205,7 @@ def restate_daily_sales_since(spark: SparkSession, raw_folder: str) -> DataFrame
 
 
 def late_rows_missed_by_refresh(spark: SparkSession, raw_folder: str) -> DataFrame:
-    """Counted lines that the incremental refresh never counts, per channel,
-    sold day and arrival day."""
+    """Lines the incremental refresh never counts, per channel, sold and arrival day."""
     raw = JobContext.open(spark, raw_folder, "late-missed").raw
     lines = landed_lines(raw.catalog_sales, raw.web_sales)
     first = lines.agg(F.min("arrival_key")).first()[0]
