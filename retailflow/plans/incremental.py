@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.measures import amount_cents, cents, double_to_cents, utc_date, utc_day_key
 from retailflow.operators import refresh as rf
-from retailflow.operators.incremental import PERIOD_COLUMN, high_water_mark, period_of, period_value
+from retailflow.operators.incremental import (
+    PERIOD_COLUMN,
+    partitioned_high_water_mark,
+    period_of,
+    period_value,
+)
 from retailflow.operators.sales import (
     aggregate_daily,
     attach_sales_week,
@@ -73,8 +78,8 @@ def refresh_facts(ctx: JobContext, lines: DataFrame, first_step_key: int,
         _first_load(ctx, lines, first_step_key, calendar, inventory)
         return
     daily0, weekly0 = _stored(ctx)
-    h1 = high_water_mark(daily0, "sold_date_sk") or 0
-    w1 = high_water_mark(weekly0, "sold_wk_sk") or 0
+    h1 = partitioned_high_water_mark(daily0, "sold_date_sk", store.partition_values(daily0, PERIOD_COLUMN)) or 0
+    w1 = partitioned_high_water_mark(weekly0, "sold_wk_sk", store.partition_values(weekly0, PERIOD_COLUMN)) or 0
 
     # Daily: days from the mark on are recomputed from the lines the
     # replayed steps count; the rest of the mark's partition is carried over.

@@ -103,7 +103,9 @@ class TableStore:
         for path in df.inputFiles():
             at = path.find(marker)
             if at >= 0:
-                values.add(int(path[at + len(marker):].split("/", 1)[0]))
+                text = path[at + len(marker):].split("/", 1)[0]
+                if text.lstrip("-").isdigit():  # the NULL partition has a placeholder name
+                    values.add(int(text))
         return values
 
     def replace_table_as(self, df: DataFrame, name: str,
