@@ -22,22 +22,42 @@ DIMENSION_COLUMNS = (CUSTOMER_COLUMNS + ADDRESS_COLUMNS + DEMOGRAPHIC_COLUMNS +
                      + INCOME_BAND_COLUMNS + ["start_date", "end_date"])
 
 
+# NULL lookup ids are spread over this many placeholder keys, so customers
+# without an address or household do not all land in one join partition.
+NULL_ID_SPREAD = 1024
+
+
+def _left_lookup(df: DataFrame, lookup: DataFrame, fk: str, pk: str) -> DataFrame:
+    """Left join on ``fk = pk`` where a NULL ``fk`` cannot pile up in one task.
+
+    A NULL id is replaced, for the join only, by one of ``NULL_ID_SPREAD``
+    negative placeholders chosen by hashing the version's identity. The
+    extra condition on the original id keeps a placeholder from ever
+    matching, so the result equals the plain left join.
+    """
+    spread = F.coalesce(F.col(fk), -(F.pmod(F.xxhash64(KEY, "start_date"), F.lit(NULL_ID_SPREAD)) + 1))
+    keyed = df.withColumn("__join_id", spread)
+    cond = [keyed["__join_id"] == lookup[pk], keyed[fk].isNotNull()]
+    return keyed.join(lookup, cond, "left").drop("__join_id")
+
+
 def denormalize_customer(snapshot: DataFrame, addresses: DataFrame, demographics: DataFrame,
                          households: DataFrame, bands: DataFrame) -> DataFrame:
     """Every customer version widened with today's lookup rows (45 columns).
 
     Four left joins on the version's current ids; the income band is reached
     through the household. A NULL or unknown id gives NULL lookup columns.
-    The planner picks broadcast or shuffle joins from the lookups' sizes.
+    The planner picks broadcast or shuffle joins from the lookups' sizes; in
+    a shuffle join, NULL ids are spread instead of sharing one partition.
     """
     ca = addresses.select("ca_address_sk", *ADDRESS_COLUMNS)
     cd = demographics.select("cd_demo_sk", *DEMOGRAPHIC_COLUMNS)
     hd = households.select("hd_demo_sk", *HOUSEHOLD_COLUMNS)
     ib = bands.select("ib_income_band_sk", *INCOME_BAND_COLUMNS)
-    wide = (snapshot.join(ca, snapshot["c_current_addr_sk"] == ca["ca_address_sk"], "left")
-                    .join(cd, snapshot["c_current_cdemo_sk"] == cd["cd_demo_sk"], "left")
-                    .join(hd, snapshot["c_current_hdemo_sk"] == hd["hd_demo_sk"], "left")
-                    .join(ib, F.col("hd_income_band_sk") == ib["ib_income_band_sk"], "left"))
+    wide = _left_lookup(snapshot, ca, "c_current_addr_sk", "ca_address_sk")
+    wide = _left_lookup(wide, cd, "c_current_cdemo_sk", "cd_demo_sk")
+    wide = _left_lookup(wide, hd, "c_current_hdemo_sk", "hd_demo_sk")
+    wide = _left_lookup(wide, ib, "hd_income_band_sk", "ib_income_band_sk")
     return wide.select(*DIMENSION_COLUMNS)
 
 

@@ -184,3 +184,21 @@ def test_daily_job_one_extract_at_a_time_equals_the_replay(spark, small):
     got = rows(tuple(r) for r in ctx.store.read(C.SNAPSHOT_TABLE["literal"]).select(*SNAPSHOT_COLUMNS).collect())
     want = rows(tuple(r) for r in C.scd2_customer_snapshot(spark, small).collect())
     assert got == want
+
+
+def test_dimension_equals_plain_left_joins(spark, medium):
+    from retailflow.operators.customers import DIMENSION_COLUMNS, denormalize_customer
+    snap = C.scd2_customer_snapshot(spark, medium)
+    ca, cd, hd, ib = (spark.read.parquet(f"{medium}/{t}.parquet") for t in
+                      ("customer_address", "customer_demographics", "household_demographics", "income_band"))
+    plain = (snap.join(ca, snap.c_current_addr_sk == ca.ca_address_sk, "left")
+                 .join(cd, snap.c_current_cdemo_sk == cd.cd_demo_sk, "left")
+                 .join(hd, snap.c_current_hdemo_sk == hd.hd_demo_sk, "left")
+                 .join(ib, hd.hd_income_band_sk == ib.ib_income_band_sk, "left")).select(*DIMENSION_COLUMNS)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # force shuffle joins
+        got = rows(tuple(r) for r in denormalize_customer(snap, ca, cd, hd, ib).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == rows(tuple(r) for r in plain.collect())
