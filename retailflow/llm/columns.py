@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailflow.session import new_run_root
@@ -39,3 +39,17 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     path = new_run_root(spark, label)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def running_sum(rows: DataFrame, group: str, value: Column, order: Sequence[str], name: str) -> DataFrame:
+    """Sum ``value`` over the earlier rows of the group, as column ``name``.
+
+    ``range`` numbers the group's ranges in order and is dropped. Rows are summed
+    within a range, ranges over their totals, so a large group needs no large task.
+    """
+    totals = rows.groupBy(group, "range").agg(F.sum(value).alias("in_range"))
+    earlier = Window.partitionBy(group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(group, "range", F.coalesce(F.sum("in_range").over(earlier), F.lit(0)).alias("range_start"))
+    within = Window.partitionBy(group, "range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.join(starts, [group, "range"])
+            .withColumn(name, F.col("range_start") + F.coalesce(F.sum(value).over(within), F.lit(0))).drop("range_start", "range"))

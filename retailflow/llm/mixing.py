@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailflow.llm.columns import NOT_SPACE, SPACE, stored, words
+from retailflow.llm.columns import NOT_SPACE, SPACE, running_sum, stored, words
 
 WEIGHTS = (5.0, 2.0, 1.0)
 #: Words in a block.
@@ -65,17 +65,6 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return levels.withColumn("target", F.least(full, F.coalesce(bearable, F.lit(float("inf"))) * F.col("weight")))
 
 
-def _ranged_sum(rows: DataFrame, value: Column, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Running sum of ``value`` before each row, per source_id over ``range`` and ``order``."""
-    totals = rows.groupBy("source_id", "range").agg(F.sum(value).alias("in_range"))
-    earlier = Window.partitionBy("source_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("source_id", "range", F.coalesce(F.sum("in_range").over(earlier), F.lit(0)).alias("start"))
-    within = (Window.partitionBy("source_id", "range").orderBy(*order)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    return (rows.join(starts, ["source_id", "range"])
-            .withColumn(name, F.col("start") + F.coalesce(F.sum(value).over(within), F.lit(0))).drop("start", "range"))
-
-
 def schedule(sources: DataFrame, block: int = BLOCK) -> DataFrame:
     """The mix's slots: slot, source_id, pass, block and the words [first, last) taken of the source."""
     size, target = F.col("source_size"), F.round("target").cast("long")
@@ -99,7 +88,7 @@ def schedule(sources: DataFrame, block: int = BLOCK) -> DataFrame:
     placed = (points.withColumn("cell", F.floor(F.col("point") * CELLS)).join(cells, "cell")
               .where("point >= lo and point < hi")
               .select("slot", "source_id", "source_size", "take", "blocks", F.floor(F.col("slot") / RANGE).alias("range")))
-    ranked = _ranged_sum(placed, F.lit(1), ["slot"], "rank")
+    ranked = running_sum(placed, "source_id", F.lit(1), ["slot"], "rank")
     turn, block_no = F.floor(F.col("rank") / F.col("blocks")), F.col("rank") % F.col("blocks")
     taken_before = turn * F.col("source_size") + block_no * block
     last = F.least((block_no + 1) * block, F.col("source_size"), block_no * block + F.col("take") - taken_before)
@@ -129,7 +118,7 @@ def mix(documents: DataFrame, size: Column, source: str = "source", key: str = "
             .join(small.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
             .select("row", "source_id", "size", "hash",
                     F.floor(chance * F.ceil(F.col("documents") / RANGE)).alias("range")))
-    placed = _ranged_sum(rows, F.col("size"), ["hash", "size", "row"], "at").where("size > 0")
+    placed = running_sum(rows, "source_id", F.col("size"), ["hash", "size", "row"], "at").where("size > 0")
     pieces = placed.withColumn("block", F.explode(F.sequence(
         F.floor(F.col("at") / block), F.floor((F.col("at") + F.col("size") - 1) / block))))
     overlap = F.least(F.col("at") + F.col("size"), "last") - F.greatest("at", "first")

@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm import mixing, quality, secret_scan, urls
+from retailflow.llm import (
+    mixing,
+    near_text,
+    near_vectors,
+    packing,
+    quality,
+    secret_scan,
+    urls,
+    web_archive,
+)
 from retailflow.llm.columns import words
 
 
@@ -51,3 +62,28 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality.judge(_table(spark, folder, "documents").select("doc_id", "text"))
     return judged.select("document.doc_id", *(F.col("counts")[c].alias(c) for c in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")), "base_failed", "kept")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's tokens lie in training sequences of 2048 tokens."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    packed = packing.pack(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return packed.select("document.doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its archive record tells it, after writing and reading the archive."""
+    records = web_archive.archived(_table(spark, folder, "pages"))
+    return records.select(F.when(F.col("record_id") != "", F.col("record_id")).cast("long").alias("page_id"),
+                          "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share four fifths of their word pairs."""
+    found = near_text.near_duplicates(_table(spark, folder, "documents"), shingle=2, similar=80)
+    return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"), "kept")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of embeddings with a cosine of 0.93 or more, within each label."""
+    return near_vectors.near_duplicates(_table(spark, folder, "embeddings"), similar=0.93)
