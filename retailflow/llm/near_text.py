@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from retailflow.llm.columns import stored
 from retailflow.llm.components import components
+from retailflow.llm.rolling import BASE, Stretches, mix
 
 #: Trees, minima in a label, and minima that neighbours must share.
 TREES, DEPTH, SHARED = 24, 8, 4
@@ -28,30 +29,10 @@ NEIGHBOURS = 4
 SHINGLE, SIMILAR = 5, 80
 
 _RANDOM = np.random.default_rng(20240229)
-_BYTE = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
 _ODD = _RANDOM.integers(0, 1 << 32, TREES * DEPTH, dtype=np.uint32) | np.uint32(1)
 _FLIP = _RANDOM.integers(0, 1 << 32, TREES * DEPTH, dtype=np.uint32)
-_BASE = 0x9E3779B97F4A7C15 | 1
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True
-_powers: dict[str, np.ndarray] = {}
-
-
-def _power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number and of its inverse, modulo 2**64."""
-    if len(_powers.get("up", ())) <= length:
-        size = 1 << max(16, int(length).bit_length())
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            table = np.full(size, base, dtype=np.uint64)
-            table[0] = 1
-            _powers[name] = np.multiply.accumulate(table)
-    return _powers["up"], _powers["down"]
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -61,13 +42,11 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.empty(0, dtype=np.uint64)
-    up, down = _power_tables(len(data))
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(_BYTE[data] * up[:len(data)], dtype=np.uint64)))
-    words = _mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    words = Stretches(data)(starts, ends)
     count = max(1, len(words) - size + 1)
     joined = np.zeros(count, dtype=np.uint64)
     for i in range(min(size, len(words))):
-        joined = _mix(joined * np.uint64(_BASE) + words[i:i + count])
+        joined = mix(joined * BASE + words[i:i + count])
     return np.unique(joined)
 
 
@@ -92,7 +71,7 @@ def sketches(documents: DataFrame, size: int, text: str, key: str) -> DataFrame:
             rows = []
             for body in batch:
                 found = shingles(body, size)
-                digest = [int(x.sum(dtype=np.uint64).astype(np.int64)) for x in (found, _mix(found))]
+                digest = [int(x.sum(dtype=np.uint64).astype(np.int64)) for x in (found, mix(found))]
                 rows.append((len(found), *digest, labels(found).astype(">u4").tobytes() if len(found) else None))
             yield pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "labels"])
 

@@ -13,6 +13,7 @@ from retailflow.llm import (
     near_vectors,
     packing,
     quality,
+    repeats,
     secret_scan,
     urls,
     web_archive,
@@ -87,3 +88,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of embeddings with a cosine of 0.93 or more, within each label."""
     return near_vectors.near_duplicates(_table(spark, folder, "embeddings"), similar=0.93)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that occurred before."""
+    cut = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("document.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
