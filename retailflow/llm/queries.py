@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.llm import (
+    articles,
     mixing,
     near_text,
     near_vectors,
@@ -94,3 +95,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes that occurred before."""
     cut = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("document.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    found = articles.extract(_table(spark, folder, "pages"))
+    return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
