@@ -18,6 +18,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,7 +33,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._known: set[str] = set()
+        # Schemas of the tables this store has written: an empty table has no file to tell it.
+        self._schemas: dict[str, StructType] = {}
 
     # -- naming -----------------------------------------------------------
     def path(self, name: str) -> str:
@@ -42,18 +44,23 @@ class TableStore:
         return f"{self.root}/{namespace}/{table}"
 
     def exists(self, name: str) -> bool:
-        if name in self._known:
+        """Whether the table's folder exists. A table that exists but can't be read
+        is an error, never an absent table: a merge would overwrite its rows."""
+        if name in self._schemas:
             return True
         try:
             self.spark.read.parquet(self.path(name)).schema
-        except Exception:  # the folder does not exist yet
-            return False
-        self._known.add(name)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return False
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # the folder holds no rows yet
+                raise
         return True
 
     # -- reads ------------------------------------------------------------
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a table; an absent table reads as empty when a schema is given."""
+        schema = schema if schema is not None else self._schemas.get(name)
         if self.exists(name):
             reader = self.spark.read
             if schema is not None:
@@ -151,7 +158,6 @@ class TableStore:
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(f"{self.path(name)}/{partition_col}={value}")
-        self._known.add(name)
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_col: str,
                              touched: Iterable, present: set | None = None) -> None:
@@ -169,7 +175,7 @@ class TableStore:
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(partition_col)
            .parquet(self.path(name)))
-        self._known.add(name)
+        self._schemas[name] = df.schema
         if not touched:
             return
         data_schema = StructType([f for f in df.schema.fields if f.name != partition_col])
@@ -217,4 +223,5 @@ class TableStore:
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(name))
-        self._known.add(name)
+        if mode == "overwrite":
+            self._schemas[name] = df.schema

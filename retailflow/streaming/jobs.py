@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -134,8 +135,10 @@ def _committed(ctx: JobContext, folder: str) -> bool:
     try:
         ctx.spark.read.text(f"{folder}/_SUCCESS").count()
         return True
-    except Exception:  # no marker: the step was never staged or did not finish
-        return False
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False  # no marker: the step was never staged or did not finish
 
 
 def customer_batch(ctx: JobContext, mode: str = "literal"):
