@@ -61,19 +61,20 @@ def list_landing_files(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 _FEED_LINES_SQL = r"""
 WITH parts AS (
-    SELECT file_path, modified_at, content, string_split(content, chr(10)) AS p FROM inventory_feed
+    SELECT file_path, modified_at, content, string_split(replace(content, chr(13) || chr(10), chr(10)), chr(10)) AS p FROM inventory_feed
 ),
 files AS (
     SELECT file_path, modified_at, content,
            CASE WHEN p[len(p)] = '' THEN p[1:len(p) - 1] ELSE p END AS lines FROM parts
 ),
 numbered AS (
-    SELECT file_path, regexp_replace(unnest(lines), '\r$', '') AS line,
+    SELECT file_path, unnest(lines) AS line,
            generate_subscripts(lines, 1) AS n
     FROM files
 ),
 checked AS (
-    SELECT *, regexp_full_match(line, '-?[0-9]{1,18},-?[0-9]{1,18},-?[0-9]{1,18},(-?[0-9]{1,18})?') AS ok
+    SELECT *, regexp_full_match(line, '-?[0-9]+,-?[0-9]+,-?[0-9]+,(-?[0-9]+)?')
+              AND len(list_filter(string_split(line, ','), lambda f: f <> '' AND TRY_CAST(f AS BIGINT) IS NULL)) = 0 AS ok
     FROM numbered
 )
 """

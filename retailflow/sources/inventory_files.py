@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 
 from retailflow.schemas import INVENTORY_DDL
 
-# An integer field: optional minus sign and up to 18 digits, so that every
-# accepted value fits in a 64-bit column.
-INTEGER = r"-?[0-9]{1,18}"
-VALID_LINE = rf"^{INTEGER},{INTEGER},{INTEGER},({INTEGER})?$"
+# An integer field: optional minus sign and digits. Values must also fit a 64-bit column.
+INTEGER = r"-?[0-9]+"
+VALID_LINE = rf"\A{INTEGER},{INTEGER},{INTEGER},({INTEGER})?\z"
 INVENTORY_COLUMNS = [c.split()[0] for c in INVENTORY_DDL.split(", ")]
 
 
@@ -47,12 +46,16 @@ def read_inventory_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def file_lines(content: str | Column = "content") -> Column:
-    """The lines of a file's text: split at LF, CR of CRLF removed, and no
-    empty last line after a final line break."""
+    """The lines of a file's text: split at LF, one CR before an LF removed, and
+    no empty last line after a final line break."""
     text = F.col(content) if isinstance(content, str) else content
-    parts = F.split(text, "\n", -1)
-    trimmed = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return F.transform(trimmed, lambda line: F.regexp_replace(line, "\r$", ""))
+    parts = F.split(F.regexp_replace(text, "\r\n", "\n"), "\n", -1)
+    return F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+
+
+def _valid_line(line: Column) -> Column:
+    fits = F.forall(F.split(line, ",", -1), lambda field: (field == "") | field.try_cast("bigint").isNotNull())
+    return line.rlike(VALID_LINE) & fits
 
 
 def with_line_checks(files: DataFrame) -> DataFrame:
@@ -60,7 +63,7 @@ def with_line_checks(files: DataFrame) -> DataFrame:
     and ``reason`` to each file row, without exploding the lines."""
     lines = file_lines("content")
     checked = files.withColumn("lines", lines)
-    valid = F.transform(F.col("lines"), lambda line: line.rlike(VALID_LINE))
+    valid = F.transform(F.col("lines"), _valid_line)
     position = F.array_position(valid, F.lit(False))
     bad_line = F.get(F.col("lines"), (position - 1).cast("int"))
     reason = F.when(F.size(F.split(bad_line, ",", -1)) != 4, F.lit("field_count")).otherwise(F.lit("not_integer"))

@@ -98,3 +98,18 @@ def test_catalog_registration_and_comments(spark, small):
     assert spark.table(L.INVENTORY_TABLE).count() == 1
     described = {r[0]: r[2] for r in spark.sql(f"DESCRIBE TABLE {L.INVENTORY_TABLE}").collect()}
     assert described["inv_date_sk"] == "Count date's day key"
+
+
+def test_line_ends_and_long_numbers(spark):
+    # Made-up files, each with one line at the edge of the rules.
+    files = _feed(spark, [
+        ("long.csv", "2449724,1234567890123456789,1,5\n"),
+        ("padded.csv", "0000000000000000002449724,1,1,5\n"),
+        ("too_long.csv", "2449724,1,1,9999999999999999999\n"),
+        ("bare_cr.csv", "2449724,1,1,5\r"),
+        ("two_cr.csv", "2449724,1,1,5\r\r\n"),
+        ("next_line.csv", "2449724,1,1,5\u0085\n"),
+    ])
+    assert {r.file_path for r in inv.rejected_files(files).collect()} == {
+        "too_long.csv", "bare_cr.csv", "two_cr.csv", "next_line.csv"}
+    assert sorted(r[1] for r in inv.parse_inventory(files).collect()) == [1, 1234567890123456789]
