@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Parquet files named ``<table>*.parquet`` in ``folder``, as a stream.
+    """The table as a stream: files named ``<table>*.parquet`` in ``folder``, or the
+    part files of folders with such names.
 
     The schema is taken from the files present when the stream starts;
     new files are picked up oldest first.
     """
-    pattern = f"{table}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    files = f"{folder}/{table}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(files).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(files)
 
 
 def csv_file_stream(spark: SparkSession, folder: str, pattern: str = "*.csv",

@@ -120,3 +120,13 @@ def test_customer_stream_restart_and_replay(spark, small, tmp_path):
     jobs.customer_batch(ctx)(extracts.where(F.col("extract_date") >= dates[3]), 1)
     assert _multiset(ctx.store.read(table).select(*C.SNAPSHOT_COLUMNS)) == got
     assert ctx.store.read(C.DIMENSION_TABLE).count() == len(got)
+
+
+def test_table_of_part_files_is_streamed(spark, tmp_path):
+    from retailflow.streaming.sources import table_stream
+
+    spark.range(10).repartition(3).write.parquet(f"{tmp_path}/numbers.parquet")
+    query = (table_stream(spark, str(tmp_path), "numbers").writeStream.format("memory").queryName("numbers_seen")
+             .option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.table("numbers_seen").count() == 10
