@@ -115,13 +115,20 @@ def features(page: Page, vocabulary: dict[str, int]) -> np.ndarray:
     table[:, 5] = letters / elements
     table[:, 6] = stops / np.maximum(count, 1)
     table[:, 7] = letters / np.maximum(count, 1)
-    for at, node in enumerate(nodes[1:], 1):
-        beside = nodes[node.parent].children
-        before = nodes[beside[node.index - 1]].tag if node.index else ""
-        table[at, :3] = node.depth, node.index / len(beside), len(beside)
-        table[at, 8] = before == node.tag
-        table[at, len(NUMBERS) + known:] = np.maximum(table[node.parent, len(NUMBERS):len(NUMBERS) + known],
-                                                      table[node.parent, len(NUMBERS) + known:])
-        own = [vocabulary[token] for token in node.tokens if token in vocabulary]
-        table[at, [len(NUMBERS) + token for token in own]] = 1
+    own = [(at, vocabulary[token]) for at, node in enumerate(nodes) for token in node.tokens if token in vocabulary]
+    if own:
+        rows, tokens = zip(*own)
+        table[rows, np.add(tokens, len(NUMBERS))] = 1
+    for at, node in enumerate(nodes):
+        beside = node.children
+        if not beside:
+            continue
+        # What the parent has itself or above it holds for all its children.
+        table[beside, len(NUMBERS) + known:] = np.maximum(table[at, len(NUMBERS):len(NUMBERS) + known],
+                                                          table[at, len(NUMBERS) + known:])
+        tags = [nodes[child].tag for child in beside]
+        table[beside, 0] = nodes[beside[0]].depth
+        table[beside, 1] = np.arange(len(beside)) / len(beside)
+        table[beside, 2] = len(beside)
+        table[beside[1:], 8] = [a == b for a, b in zip(tags, tags[1:])]
     return table
