@@ -79,6 +79,11 @@ def utc_day_key(ts: str | Column) -> Column:
     return (F.floor(F.unix_micros(col(ts)) / F.lit(86_400_000_000)) + F.lit(EPOCH_DAY_KEY)).cast("bigint")
 
 
+def utc_day_start(key: int) -> Column:
+    """The instant at which the UTC day of a day key starts."""
+    return F.timestamp_seconds(F.lit((key - EPOCH_DAY_KEY) * 86_400))
+
+
 def run_date(as_of: dt.date | dt.datetime | None = None) -> Column:
     """The run's date as a midnight ``timestamp_ntz``: the given day or today.
 

@@ -30,7 +30,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def arrival_schedule(lines: DataFrame, first_step_key: int, stored_mark: int) -> DataFrame:
     """One row per arrival day: ``arrival_key``, ``step`` and ``mark``.
 
@@ -41,19 +40,31 @@ def arrival_schedule(lines: DataFrame, first_step_key: int, stored_mark: int) ->
     in force when the day's step runs. The table has one row per arrival day,
     so the ordered window over it is small whatever the data volume.
     """
-    per_day = lines.groupBy("arrival_key").agg(
-        F.max(F.when(F.col("counted"), F.col("sold_date_sk"))).alias("day_max"))
-    earlier = Window.orderBy("arrival_key").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = arrival_maxima(lines)
     in_run = F.col("arrival_key") >= F.lit(first_step_key)
     steps = Window.orderBy("arrival_key")
-    return (per_day
-            .withColumn("mark", F.greatest(F.lit(stored_mark).cast("bigint"),
-                                           F.coalesce(F.max("day_max").over(earlier), F.lit(0)).cast("bigint")))
+    return (marks_per_arrival(per_day, stored_mark)
             .withColumn("step", F.when(in_run, F.sum(F.when(in_run, 1).otherwise(0)).over(steps))
                                   .otherwise(F.lit(0)).cast("int"))
             .select("arrival_key", "step", "mark"))
 
 
+def arrival_maxima(lines: DataFrame) -> DataFrame:
+    """The largest counted sold day (``day_max``) per arrival day."""
+    return lines.groupBy("arrival_key").agg(
+        F.max(F.when(F.col("counted"), F.col("sold_date_sk"))).alias("day_max"))
+
+
+def marks_per_arrival(maxima: DataFrame, stored_mark: int = 0) -> DataFrame:
+    """``arrival_key`` and the daily ``mark`` in force when that day's refresh runs.
+
+    ``maxima`` has one row per arrival day, whatever the data volume."""
+    earlier = Window.orderBy("arrival_key").rowsBetween(Window.unboundedPreceding, -1)
+    return maxima.select("arrival_key", F.greatest(
+        F.lit(stored_mark).cast("bigint"),
+        F.coalesce(F.max("day_max").over(earlier), F.lit(0)).cast("bigint")).alias("mark"))
+
+
 def refreshed_lines(lines: DataFrame, schedule: DataFrame, stored_mark: int) -> DataFrame:
     """Counted lines that the replayed refresh counts on days from the stored
     mark on.
@@ -65,7 +76,7 @@ def refreshed_lines(lines: DataFrame, schedule: DataFrame, stored_mark: int) ->
     counted = lines.where(F.col("counted") & (F.col("sold_date_sk") >= F.lit(stored_mark)))
     joined = counted.join(F.broadcast(schedule), "arrival_key", "left")
     mark = F.coalesce(F.col("mark"), F.lit(stored_mark))
-    return joined.where(F.col("sold_date_sk") >= mark).drop("mark", "step", "counted")
+    return joined.where(F.col("sold_date_sk") >= mark).drop("mark", "step", "counted", "loaded_at")
 
 
 def missed_lines(lines: DataFrame, schedule: DataFrame) -> DataFrame:

@@ -7,12 +7,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.functions.measures import amount_cents, cents, double_to_cents, utc_date, utc_day_key
+from retailflow.functions.measures import (
+    amount_cents,
+    cents,
+    double_to_cents,
+    utc_date,
+    utc_day_key,
+    utc_day_start,
+)
 from retailflow.operators import refresh as rf
 from retailflow.operators.incremental import (
     PERIOD_COLUMN,
     partitioned_high_water_mark,
     period_of,
+    period_start,
     period_value,
 )
 from retailflow.operators.sales import (
@@ -56,6 +64,7 @@ def line_arrivals(lines: DataFrame) -> DataFrame:
         cents("net_profit").alias("profit"),
         utc_day_key("loaded_at").alias("arrival_key"),
         utc_date("loaded_at").alias("arrival_date"),
+        "loaded_at",
         is_counted().alias("counted"))
 
 
@@ -86,7 +95,8 @@ def refresh_facts(ctx: JobContext, lines: DataFrame, first_step_key: int,
     # Only this run's arrival days need a mark; earlier lines count from the
     # stored mark on. So a refresh reads the new lines and the lines sold
     # from the mark on, never the whole landing history.
-    run_lines = lines.where(F.col("arrival_key") >= F.lit(first_step_key))
+    # Both filters are on stored columns, so the scan can skip row groups.
+    run_lines = lines.where(F.col("loaded_at") >= utc_day_start(first_step_key))
     schedule = rf.arrival_schedule(run_lines, first_step_key, h1)
     fresh = rf.refreshed_lines(lines, schedule, h1).select(
         "warehouse_sk", "item_sk", "sold_date_sk", F.col("qty").alias("quantity"),
@@ -147,6 +157,36 @@ def _first_load(ctx: JobContext, lines: DataFrame, first_step_key: int,
                                partition_by=[PERIOD_COLUMN], direct=True)
 
 
+def rebuild_facts_since(ctx: JobContext, lines: DataFrame, marks: DataFrame, first_day: int,
+                        calendar: DataFrame, inventory: DataFrame) -> None:
+    """Rewrite both facts from the storage period of ``first_day`` on, as the
+    day-by-day refresh of everything landed so far leaves them.
+
+    ``lines`` are the landed lines of those periods, and ``marks`` the daily
+    mark of every arrival day so far (``marks_per_arrival``). No stored row is
+    read, so a run that was cut off while it wrote is mended by running again.
+    """
+    store = ctx.store
+    start = period_start(period_value(first_day))
+    fresh = rf.refreshed_lines(lines, marks, start).select(
+        "warehouse_sk", "item_sk", "sold_date_sk", F.col("qty").alias("quantity"),
+        F.col("amt").alias("amt_cents"), F.col("profit").alias("profit_cents"))
+    daily = daily_fact(attach_sales_week(aggregate_daily(fresh), calendar))
+    daily, _ = store.stage(daily.withColumn(PERIOD_COLUMN, period_of("sold_date_sk")), "daily_refresh",
+                           partition_by=[PERIOD_COLUMN])
+    sales = daily.select("warehouse_sk", "item_sk", "sold_date_sk", F.col("daily_qty").alias("qty"),
+                         double_to_cents("daily_sales_amt").alias("amt"),
+                         double_to_cents("daily_net_profit").alias("profit"))
+    # Periods hold whole weeks, so no earlier stock count belongs to these weeks.
+    weekly = weekly_sales_inventory(sales, calendar, inventory.where(F.col("inv_date_sk") >= F.lit(start)))
+    weekly, _ = store.stage(weekly.withColumn(PERIOD_COLUMN, period_of("sold_wk_sk")), "weekly_refresh",
+                            partition_by=[PERIOD_COLUMN])
+    for table, ddl, rows in ((DAILY_TABLE, DAILY_STORED_DDL, daily), (WEEKLY_TABLE, WEEKLY_STORED_DDL, weekly)):
+        stored = store.partition_values(store.read(table, ddl), PERIOD_COLUMN)
+        store.overwrite_partitions(rows, table, PERIOD_COLUMN, {p for p in stored if p >= period_value(first_day)},
+                                   store.partition_values(rows, PERIOD_COLUMN))
+
+
 def arrival_keys(lines: DataFrame) -> list[int]:
     """Distinct arrival days, ascending (bounded by the calendar)."""
     return [r[0] for r in lines.select("arrival_key").distinct().orderBy("arrival_key").collect()]

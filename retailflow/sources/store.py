@@ -19,7 +19,7 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -93,11 +93,7 @@ class TableStore:
         Returns the staged DataFrame and its folder.
         """
         folder = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("overwrite")
-        parts = list(partition_by)
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(folder)
+        self._writer(df, "overwrite", partition_by).parquet(folder)
         # The known schema also reads back an empty result (no data files).
         return self.spark.read.schema(df.schema).parquet(folder), folder
 
@@ -153,11 +149,7 @@ class TableStore:
                         partition_by: Iterable[str] = ()) -> None:
         """Replace one partition with the rows of ``df`` (none leaves it empty),
         optionally partitioned further inside it."""
-        writer = df.write.mode("overwrite")
-        parts = list(partition_by)
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(f"{self.path(name)}/{partition_col}={value}")
+        self._writer(df, "overwrite", partition_by).parquet(f"{self.path(name)}/{partition_col}={value}")
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_col: str,
                              touched: Iterable, present: set | None = None) -> None:
@@ -218,10 +210,15 @@ class TableStore:
         return any("=" in path.rsplit("/", 2)[-2] for path in self.read(name).inputFiles())
 
     def _write(self, df: DataFrame, name: str, mode: str, partition_by: Iterable[str]) -> None:
-        writer = df.write.mode(mode)
-        parts = list(partition_by)
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(self.path(name))
+        self._writer(df, mode, partition_by).parquet(self.path(name))
         if mode == "overwrite":
             self._schemas[name] = df.schema
+
+    @staticmethod
+    def _writer(df: DataFrame, mode: str, partition_by: Iterable[str]) -> DataFrameWriter:
+        """A writer that leaves few, well-sized files per partition: rows of one
+        partition value meet in one task, and adaptive execution splits large ones."""
+        parts = list(partition_by)
+        if not parts:
+            return df.write.mode(mode)
+        return df.hint("rebalance", *[F.col(c) for c in parts]).write.mode(mode).partitionBy(*parts)

@@ -9,18 +9,20 @@ restart resumes after the last committed batch.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
-from retailflow.functions.measures import utc_day_key
-from retailflow.operators.incremental import PERIOD_COLUMN, period_of
+from retailflow.operators.incremental import PERIOD_COLUMN, period_of, period_value
+from retailflow.operators.refresh import arrival_maxima, marks_per_arrival
 from retailflow.operators.sales import conform_channel, counted_lines, drop_reason, is_counted
 from retailflow.plans import customers as cust_jobs
 from retailflow.plans.context import JobContext
-from retailflow.plans.incremental import line_arrivals, refresh_facts
+from retailflow.plans.incremental import line_arrivals, rebuild_facts_since
 from retailflow.sources import inventory_files as inv
 
 BATCH = "batch_id"
@@ -29,6 +31,9 @@ INVENTORY_QUARANTINE = "raw.inventory_quarantine"
 SALES_CLEAN = "raw.sales_clean"
 SALES_QUARANTINE = "raw.sales_quarantine"
 SALES_LANDED = "raw.sales_lines_landed"
+SALES_ARRIVALS = "raw.sales_arrivals"
+EXTRACTS_LANDED = "raw.customer_extracts_landed"
+EXTRACT_DIGESTS = "raw.customer_extract_digests"
 
 
 def _by_batch(ctx: JobContext, df: DataFrame, table: str, batch_id: int) -> None:
@@ -92,30 +97,38 @@ def quarantine_sales(ctx: JobContext, catalog: DataFrame, web: DataFrame) -> Str
 # -- sales facts ----------------------------------------------------------------------
 
 def sales_fact_batch(ctx: JobContext, calendar: DataFrame, inventory: DataFrame):
-    """The per-batch handler: land the batch's lines, then refresh the daily
-    and weekly facts once per arrival day of the batch.
-
-    A batch must hold whole arrival days (the landing writes a day's rows
-    together). A replayed batch lands the same rows again under its own
-    batch id, and the refresh then finds nothing to change.
+    """The per-batch handler: land the batch's lines, then bring the daily and
+    weekly facts to what one refresh per whole arrival day would leave.
+
+    A day's lines may come in several batches, late or repeated. The largest
+    counted sold day of each arrival day is kept in a small table, so the
+    refresh restarts from the mark that held before the batch's earliest
+    arrival day and rewrites the periods from there on. A replayed batch
+    lands the same lines again under its own batch id and changes nothing.
     """
     def handle(lines: DataFrame, batch_id: int) -> None:
-        # Landed lines are also partitioned by sold period, so the refresh's
-        # filter on days from the mark on prunes whole folders.
-        ctx.store.write_partition(lines.withColumn(PERIOD_COLUMN, period_of("sold_date_sk")),
-                                  SALES_LANDED, BATCH, batch_id, partition_by=[PERIOD_COLUMN])
-        landed = ctx.store.read(SALES_LANDED)
-        first = (landed.where(F.col(BATCH) == batch_id)
-                       .agg(F.min(utc_day_key("loaded_at"))).first()[0])
+        store = ctx.store
+        # Landed lines are also partitioned by sold period, so the refresh
+        # opens only the folders of the periods that it rewrites.
+        lines = lines.withColumn(PERIOD_COLUMN, period_of("sold_date_sk"))
+        store.write_partition(lines, SALES_LANDED, BATCH, batch_id, partition_by=[PERIOD_COLUMN])
+        landed = store.read(SALES_LANDED, StructType([*lines.schema.fields, StructField(BATCH, LongType())]))
+        new = line_arrivals(landed.where(F.col(BATCH) == batch_id))
+        _by_batch(ctx, arrival_maxima(new), SALES_ARRIVALS, batch_id)
+        arrivals = store.read(SALES_ARRIVALS, f"arrival_key bigint, day_max bigint, {BATCH} bigint")
+        first = arrivals.where(F.col(BATCH) == batch_id).agg(F.min("arrival_key")).first()[0]
         if first is None:
             return
-        refresh_facts(ctx, line_arrivals(landed.drop(BATCH, PERIOD_COLUMN)), first, calendar, inventory)
+        marks = marks_per_arrival(arrivals.groupBy("arrival_key").agg(F.max("day_max").alias("day_max")))
+        mark = marks.where(F.col("arrival_key") == first).first()["mark"]
+        open_lines = landed.where(F.col(PERIOD_COLUMN) >= period_value(mark))
+        rebuild_facts_since(ctx, line_arrivals(open_lines), marks, mark, calendar, inventory)
     return handle
 
 
 def refresh_sales_facts(ctx: JobContext, catalog: DataFrame, web: DataFrame,
                         calendar: DataFrame, inventory: DataFrame) -> StreamingQuery:
-    """Refresh the facts from both sales streams, whole arrival days per batch."""
+    """Refresh the facts from both sales streams, however their files split the days."""
     lines = conform_channel(catalog, "catalog").unionByName(conform_channel(web, "web"))
     return _run(lines, sales_fact_batch(ctx, calendar, inventory), checkpoint_path(ctx, "sales_facts"))
 
@@ -126,8 +139,10 @@ def landed_sales_lines(ctx: JobContext) -> DataFrame:
 
 # -- customers -------------------------------------------------------------------------
 
-def step_folder(ctx: JobContext, mode: str, day: dt.date) -> str:
-    return f"{ctx.store.root}/_steps/{cust_jobs.SNAPSHOT_TABLE[mode]}/extract_date={day.isoformat()}"
+def step_folder(ctx: JobContext, mode: str, day: dt.date, inputs: str) -> str:
+    """Where the snapshot after one extract date is staged. ``inputs`` identifies
+    the rows of this and all earlier dates, so a changed date gets a new folder."""
+    return f"{ctx.store.root}/_steps/{cust_jobs.SNAPSHOT_TABLE[mode]}/{day.isoformat()}-{inputs}"
 
 
 def _committed(ctx: JobContext, folder: str) -> bool:
@@ -141,30 +156,60 @@ def _committed(ctx: JobContext, folder: str) -> bool:
         return False  # no marker: the step was never staged or did not finish
 
 
+def _extract_digests(ctx: JobContext, landed: DataFrame, days: list[dt.date]) -> list[tuple[dt.date, str]]:
+    """Each landed extract date with a digest of its distinct rows, ascending.
+    Only the dates in ``days`` are read; the others keep their stored digest."""
+    values = [c for c in landed.columns if c not in (BATCH, "extract_date")]
+    for day in days:
+        rows = landed.where(F.col("extract_date") == F.lit(day)).select(*values).distinct()
+        # The hash skips NULLs, so it also takes where they are.
+        row_hash = F.xxhash64(*values, *[F.col(c).isNull() for c in values])
+        digest = rows.agg(F.concat_ws("-", F.count(F.lit(1)), F.bit_xor(row_hash)).alias("digest"))
+        ctx.store.write_partition(digest, EXTRACT_DIGESTS, "extract_date", day)
+    digests = ctx.store.read(EXTRACT_DIGESTS, "digest string, extract_date date")
+    return [(r["extract_date"], r["digest"]) for r in digests.orderBy("extract_date").collect()]
+
+
 def customer_batch(ctx: JobContext, mode: str = "literal"):
-    """The per-batch handler: apply each extract date of the batch in order.
+    """The per-batch handler: apply the landed extract dates in order.
 
-    Each date's merged snapshot is staged under its extract date before the
-    snapshot table is replaced from it; a replayed date reuses its staged
-    result instead of merging again, so it neither adds nor restamps rows.
+    A date's rows may come in several batches, late or repeated. Each date's
+    merged snapshot is staged under a name that identifies all extract rows
+    up to it: dates whose rows are unchanged are reused, and the steps from
+    the earliest changed date on are merged again.
     """
     table = cust_jobs.SNAPSHOT_TABLE[mode]
+    snapshot_schema = cust_jobs.SNAPSHOT_SCHEMA
+
+    def publish(folder: str) -> None:
+        ctx.store.replace_table_as(ctx.spark.read.schema(snapshot_schema).parquet(folder), table, direct=True)
+        cust_jobs.rebuild_customer_dimension(ctx, mode)
 
     def handle(extracts: DataFrame, batch_id: int) -> None:
-        days = [r[0] for r in extracts.select("extract_date").distinct().orderBy("extract_date").collect()]
-        for day in days:
-            folder = step_folder(ctx, mode, day)
+        # The history that the store held before the first batch, if any.
+        folder = f"{ctx.store.root}/_steps/{table}/start"
+        if not _committed(ctx, folder):
+            ctx.store.read(table, snapshot_schema).write.mode("overwrite").parquet(folder)
+        ctx.store.write_partition(extracts, EXTRACTS_LANDED, BATCH, batch_id, partition_by=["extract_date"])
+        landed = ctx.store.read(EXTRACTS_LANDED, StructType([*extracts.schema.fields, StructField(BATCH, LongType())]))
+        days = cust_jobs.extract_dates(landed.where(F.col(BATCH) == batch_id))
+        inputs, published = "", None
+        for day, digest in _extract_digests(ctx, landed, days):
+            inputs = hashlib.sha256(f"{inputs} {day} {digest}".encode()).hexdigest()[:16]
+            before, folder = folder, step_folder(ctx, mode, day, inputs)
             if not _committed(ctx, folder):
-                snapshot = ctx.store.read(table, cust_jobs.SNAPSHOT_SCHEMA)
                 merged, clashes = cust_jobs.merge_extract(
-                    snapshot, extracts.where(F.col("extract_date") == F.lit(day)), day, mode)
+                    ctx.spark.read.schema(snapshot_schema).parquet(before),
+                    landed.where(F.col("extract_date") == F.lit(day)), day, mode)
                 ctx.store.write_partition(clashes.drop("extract_date"), f"{table}_rejects", "extract_date", day)
                 merged.write.mode("overwrite").parquet(folder)
-            ctx.store.replace_table_as(ctx.spark.read.parquet(folder), table, direct=True)
-            cust_jobs.rebuild_customer_dimension(ctx, mode)
+                publish(folder)
+                published = folder
+        if published != folder:  # an earlier run may have stopped between staging and publishing
+            publish(folder)
     return handle
 
 
 def refresh_customers(ctx: JobContext, extracts: DataFrame, mode: str = "literal") -> StreamingQuery:
-    """Apply customer extracts as they land, each extract date once, in order."""
+    """Apply customer extracts as they land, in date order however their files split the dates."""
     return _run(extracts, customer_batch(ctx, mode), checkpoint_path(ctx, f"customers_{mode}"))

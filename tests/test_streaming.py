@@ -130,3 +130,38 @@ def test_table_of_part_files_is_streamed(spark, tmp_path):
              .option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     assert spark.table("numbers_seen").count() == 10
+
+
+def test_sales_days_split_over_batches_out_of_order(spark, small):
+    from retailflow.operators.sales import conform_channel
+
+    cs, ws, cut = _split_by_arrival(spark, small)
+    arrival = utc_day_key("loaded_at")
+    catalog, web = conform_channel(cs, "catalog"), conform_channel(ws, "web")
+    ctx = JobContext.open(spark, small, "test-stream-split-days")
+    handle = jobs.sales_fact_batch(ctx, ctx.raw.date_dim, ctx.raw.inventory)
+    batches = [web.where(arrival >= cut), catalog.where(arrival < cut), catalog.where(arrival >= cut),
+               web.where(arrival < cut)]
+    for batch_id, lines in enumerate(batches):
+        handle(lines, batch_id)
+    replay = JobContext.open(spark, small, "test-stream-split-days-replay")
+    I.replay_by_arrival(replay)
+    for table, cols in ((facts.DAILY_TABLE, facts.DAILY_SALES_COLUMNS),
+                        (facts.WEEKLY_TABLE, facts.WEEKLY_SALES_INVENTORY_COLUMNS)):
+        assert _multiset(ctx.store.read(table).select(*cols)) == _multiset(replay.store.read(table).select(*cols))
+
+
+def test_customer_dates_split_out_of_order_and_delivered_again(spark, small):
+    extracts = spark.read.parquet(f"{small}/customer_extract.parquet")
+    dates = C.extract_dates(extracts)
+    day, key = F.col("extract_date"), F.col("c_customer_sk")
+    ctx = JobContext.open(spark, small, "test-stream-split-extracts")
+    handle = jobs.customer_batch(ctx)
+    handle(extracts.where((day == dates[1]) & (key % 2 == 0)), 0)
+    handle(extracts.where(day.isin(dates[0], dates[2])), 1)
+    handle(extracts.where((day > dates[2]) | ((day == dates[1]) & (key % 2 == 1))), 2)
+    want = _multiset(C.scd2_customer_snapshot(spark, small))
+    table = C.SNAPSHOT_TABLE["literal"]
+    assert _multiset(ctx.store.read(table).select(*C.SNAPSHOT_COLUMNS)) == want
+    handle(extracts.where(day == dates[0]), 3)
+    assert _multiset(ctx.store.read(table).select(*C.SNAPSHOT_COLUMNS)) == want
