@@ -50,20 +50,21 @@ SNAPSHOT_SCHEMA = CUSTOMER_SNAPSHOT_DDL
 SNAPSHOT_COLUMNS = CUSTOMER_COLUMNS + ["start_date", "end_date"]
 
 
-def unique_source_rows(extract: DataFrame) -> tuple[DataFrame, DataFrame]:
+def unique_source_rows(extract: DataFrame, *by: str) -> tuple[DataFrame, DataFrame]:
     """Split one extract into usable rows and clashing keys.
 
     Exact repeats count once. A key with two different rows is left out (and
     returned as a clash): a merge cannot tell which row is right. The
     smallest and largest row per key are compared; they are equal exactly
     when all of the key's rows are equal. This is one aggregation with O(1)
-    state per key, so a key repeated many times costs no memory.
+    state per key, so a key repeated many times costs no memory. With ``by``
+    (``"extract_date"``) many extracts are split at once, each on its own.
     """
     row = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
-    per_key = extract.groupBy(KEY).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
+    per_key = extract.groupBy(*by, KEY).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
     same = F.col("lo").eqNullSafe(F.col("hi"))
-    clean = per_key.where(same).select(KEY, "lo.*").select(*CUSTOMER_COLUMNS)
-    clashes = per_key.where(~same).select(KEY)
+    clean = per_key.where(same).select(*by, KEY, "lo.*").select(*by, *CUSTOMER_COLUMNS)
+    clashes = per_key.where(~same).select(*by, KEY)
     return clean, clashes
 
 
@@ -145,6 +146,43 @@ def step_corrected(snapshot: DataFrame, source: DataFrame, as_of: dt.date) -> Da
          .otherwise(F.col("end_date")).cast("timestamp_ntz").alias("end_date"))
 
 
+def replay_literal(source: DataFrame) -> DataFrame:
+    """All literal merges of ``source`` (usable rows with their ``extract_date``)
+    from an empty snapshot, in one pass.
+
+    A source row equals a stored version exactly when an earlier row of its key
+    had the same values, so the first of equal rows starts a version, and a row
+    with a NULL in a strict column always does. A version ends on the last later
+    date whose row differs from it. A key's window holds its distinct rows, at
+    most one per extract.
+    """
+    same_values = [*STRICT_COLUMNS, *[F.coalesce(F.col(c), F.lit(0)) for c in ZERO_FILLED_COLUMNS]]
+    equals_nothing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in STRICT_COLUMNS])
+    distinct = source.groupBy(*CUSTOMER_COLUMNS).agg(F.collect_set("extract_date").alias("days"))
+    rows = distinct.select(
+        "*", F.min(F.array_min("days")).over(Window.partitionBy(KEY, *same_values)).alias("first_day"),
+        F.collect_list(F.struct(*VALUE_COLUMNS, F.array_max("days").alias("last_day")))
+         .over(Window.partitionBy(KEY)).alias("key_rows"))
+    # Of rows that are equal but for NULL against 0, the one seen first starts the version.
+    starts = F.when(equals_nothing, F.col("days")).otherwise(
+        F.filter("days", lambda day: day == F.col("first_day")))
+    later = F.array_max(F.transform(
+        F.filter("key_rows", lambda other: rows_differ_literal(_Side(""), other)), lambda other: other["last_day"]))
+    versions = rows.select(*CUSTOMER_COLUMNS, later.alias("ended"), F.explode(starts).alias("started"))
+    return _versioned(versions, F.col("started"), F.when(F.col("ended") > F.col("started"), F.col("ended")))
+
+
+def replay_corrected(source: DataFrame) -> DataFrame:
+    """All corrected merges of ``source`` from an empty snapshot, in one pass: a row
+    that differs from its key's previous one starts a version and ends the last."""
+    in_order = Window.partitionBy(KEY).orderBy("extract_date")
+    values = F.struct(*VALUE_COLUMNS)
+    changes = (source.withColumn("previous", F.lag(values).over(in_order))
+                     .where(F.col("previous").isNull() | rows_differ_null_safe(_Side(""), _Side("previous."))))
+    versions = changes.withColumn("ended", F.lead("extract_date").over(in_order))
+    return _versioned(versions, F.col("extract_date"), F.col("ended"))
+
+
 def _side_by_side(snapshot: DataFrame, source: DataFrame) -> DataFrame:
     """Stored versions and source rows in one frame, told apart by ``is_source``."""
     return (snapshot.select(*SNAPSHOT_COLUMNS, F.lit(False).alias("is_source"))
@@ -166,6 +204,7 @@ class _Side:
 
 
 STEPS = {"literal": step_literal, "corrected": step_corrected}
+REPLAYS = {"literal": replay_literal, "corrected": replay_corrected}
 
 
 def empty_snapshot(spark) -> DataFrame:

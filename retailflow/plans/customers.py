@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.operators import customers as cust
-from retailflow.operators.scd2 import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, STEPS, unique_source_rows
+from retailflow.operators.scd2 import REPLAYS, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, STEPS, unique_source_rows
 from retailflow.plans.context import JobContext
 from retailflow.sources.raw import RawTables
 
@@ -63,25 +63,17 @@ def rebuild_customer_dimension(ctx: JobContext, mode: str = "literal") -> DataFr
 
 
 def replay_extracts(ctx: JobContext, mode: str = "literal", rebuild_dimension: bool = False) -> DataFrame:
-    """Apply every extract in date order, from an empty snapshot.
+    """Rebuild the snapshot from every extract, as one merge per date from an
+    empty snapshot would leave it, and list the keys that clashed.
 
-    Each step's result is staged (which also cuts the lineage between
-    steps); the snapshot table and the rejected keys are written once, from
-    the last staged step, and the dimension is rebuilt from that table.
+    All dates are merged in one pass per customer, so the cost grows with the
+    extracts' rows and not with dates times history.
     """
-    extracts = ctx.raw.customer_extract
     table = SNAPSHOT_TABLE[mode]
-    snapshot = ctx.store.read(table, SNAPSHOT_SCHEMA)
-    rejected = []
-    for day in extract_dates(extracts):
-        merged, clashes = merge_extract(snapshot, extracts.where(F.col("extract_date") == F.lit(day)),
-                                        day, mode)
-        snapshot, _ = ctx.store.stage(merged, f"{table.replace('.', '_')}-{day.isoformat()}")
-        rejected.append(clashes)
-    ctx.store.replace_table_as(snapshot, table, direct=True)
-    if rejected:
-        ctx.store.append_rows(cust.union_all(rejected), f"{table}_rejects",
-                              ["extract_date", "c_customer_sk"])
+    dated = ctx.raw.customer_extract.where(F.col("extract_date").isNotNull())
+    source, clashes = unique_source_rows(dated, "extract_date")
+    ctx.store.replace_table_as(REPLAYS[mode](source).select(*SNAPSHOT_COLUMNS), table)
+    ctx.store.replace_table_as(clashes, f"{table}_rejects")
     if rebuild_dimension:
         rebuild_customer_dimension(ctx, mode)
     return ctx.store.read(table, SNAPSHOT_SCHEMA)
