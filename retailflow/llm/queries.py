@@ -37,7 +37,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 URL_RULES = (
     urls.UrlRule("allow", "org/"),
     urls.UrlRule("block", "example.org/es/"),
-    urls.UrlRule("allow", "example.org/en/1"),
+    urls.UrlRule("block", "example.org/en/1"),
     urls.UrlRule("allow", "com/fr/"),
     urls.UrlRule("block", "com/de/"),
 )
