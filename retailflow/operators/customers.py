@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,6 +127,8 @@ def changes_between_extracts(extracts: DataFrame) -> DataFrame:
     pairs = (dates.select("extract_date",
                           F.lag("extract_date").over(Window.orderBy("extract_date")).alias("prev_date"))
                   .where(F.col("prev_date").isNotNull()))
+    # One row per extract date, so customers are not shuffled on a handful of dates.
+    pairs = F.broadcast(pairs)
     later = (rows.join(pairs.select("extract_date"), "extract_date")
                  .select("extract_date", KEY, F.col("v").alias("new"), F.col("clean").alias("new_clean")))
     earlier = (rows.withColumnRenamed("extract_date", "prev_date")
@@ -148,7 +148,3 @@ def changes_between_extracts(extracts: DataFrame) -> DataFrame:
         F.when(F.col("old").isNotNull() & F.col("new").isNotNull(), changed).otherwise(empty)
          .alias("changed_columns"))
     return out.where((F.col("change_kind") != "changed") | (F.size("changed_columns") > 0))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from retailflow.operators import customers as cust
 from retailflow.operators.scd2 import REPLAYS, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, STEPS, unique_source_rows
 from retailflow.plans.context import JobContext
+from retailflow.schemas import CUSTOMER_COLUMNS
 from retailflow.sources.raw import RawTables
 
 SNAPSHOT_TABLE = {"literal": "intermediate.customer_snapshot",
@@ -106,6 +107,21 @@ def build_customer_dimension(spark: SparkSession, raw_folder: str) -> DataFrame:
     return _dimension(spark, raw_folder, "customer-dim")
 
 
+def customer_dimension_step(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """One nightly step: merge the latest extract into the stored history and
+    rebuild the dimension; returns the history."""
+    ctx = JobContext.open(spark, raw_folder, "customer-step")
+    history = ctx.raw.read("stored_customer_snapshot").select(
+        *CUSTOMER_COLUMNS, *[F.col(c).cast("timestamp_ntz").alias(c) for c in ("start_date", "end_date")])
+    stored = ctx.store.replace_table_as(history, SNAPSHOT_TABLE["literal"])
+    extracts = ctx.raw.customer_extract
+    tonight = extracts.agg(F.max("extract_date")).first()[0]
+    if tonight is None:
+        rebuild_customer_dimension(ctx)
+        return stored
+    return refresh_customer_history(ctx, extracts.where(F.col("extract_date") == F.lit(tonight)), tonight)
+
+
 def current_customer_versions(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Open versions of the customer dimension."""
     return cust.current_versions(_dimension(spark, raw_folder, "current-customers"))
@@ -185,3 +201,46 @@ c AS (
 )
 SELECT * FROM c WHERE change_kind <> 'changed' OR len(changed_columns) > 0
 """
+
+CUSTOMER_DIMENSION_STEP_SQL = """
+WITH tonight AS (
+    SELECT * FROM customer_extract WHERE extract_date = (SELECT MAX(extract_date) FROM customer_extract)
+),
+source AS (
+    SELECT * FROM (SELECT DISTINCT * FROM tonight)
+    QUALIFY COUNT(*) OVER (PARTITION BY c_customer_sk) = 1
+),
+compared AS (
+    SELECT t.*, s.extract_date AS as_of,
+           t.c_salutation = s.c_salutation AND t.c_preferred_cust_flag = s.c_preferred_cust_flag
+           AND t.c_login = s.c_login AND t.c_first_name = s.c_first_name
+           AND t.c_current_addr_sk = s.c_current_addr_sk AND t.c_last_name = s.c_last_name
+           AND t.c_customer_id = s.c_customer_id AND t.c_birth_country = s.c_birth_country
+           AND t.c_email_address = s.c_email_address AS strict_equal,
+           COALESCE(t.c_first_sales_date_sk, 0) = COALESCE(s.c_first_sales_date_sk, 0)
+           AND COALESCE(t.c_current_cdemo_sk, 0) = COALESCE(s.c_current_cdemo_sk, 0)
+           AND COALESCE(t.c_current_hdemo_sk, 0) = COALESCE(s.c_current_hdemo_sk, 0)
+           AND COALESCE(t.c_last_review_date_sk, 0) = COALESCE(s.c_last_review_date_sk, 0)
+           AND COALESCE(t.c_birth_month, 0) = COALESCE(s.c_birth_month, 0)
+           AND COALESCE(t.c_birth_year, 0) = COALESCE(s.c_birth_year, 0)
+           AND COALESCE(t.c_birth_day, 0) = COALESCE(s.c_birth_day, 0)
+           AND COALESCE(t.c_first_shipto_date_sk, 0) = COALESCE(s.c_first_shipto_date_sk, 0) AS filled_equal
+    FROM stored_customer_snapshot t LEFT JOIN source s USING (c_customer_sk)
+)
+-- With a NULL among the strict columns rows are never equal, and differ only if another column does.
+SELECT c_salutation, c_preferred_cust_flag, c_first_sales_date_sk, c_customer_sk, c_login, c_current_cdemo_sk,
+       c_first_name, c_current_hdemo_sk, c_current_addr_sk, c_last_name, c_customer_id, c_last_review_date_sk,
+       c_birth_month, c_birth_country, c_birth_year, c_birth_day, c_email_address, c_first_shipto_date_sk,
+       CAST(start_date AS TIMESTAMP) AS start_date,
+       CAST(CASE WHEN as_of IS NOT NULL AND (strict_equal IS FALSE OR NOT filled_equal) THEN as_of
+                 ELSE end_date END AS TIMESTAMP) AS end_date
+FROM compared
+UNION ALL
+SELECT c_salutation, c_preferred_cust_flag, c_first_sales_date_sk, c_customer_sk, c_login, c_current_cdemo_sk,
+       c_first_name, c_current_hdemo_sk, c_current_addr_sk, c_last_name, c_customer_id, c_last_review_date_sk,
+       c_birth_month, c_birth_country, c_birth_year, c_birth_day, c_email_address, c_first_shipto_date_sk,
+       CAST(extract_date AS TIMESTAMP), NULL
+FROM source s
+WHERE NOT EXISTS (SELECT 1 FROM compared t
+                  WHERE t.c_customer_sk = s.c_customer_sk AND t.strict_equal AND t.filled_equal)
+"""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from retailflow.functions.measures import double_to_cents
 from retailflow.operators.incremental import PERIOD_COLUMN, period_of
 from retailflow.operators.sales import conformed_sales_lines as conform_lines
 from retailflow.operators.sales import build_daily_sales as daily_sales_rows
@@ -55,6 +57,19 @@ def build_weekly_table(ctx: JobContext, snapshots: str = "all") -> DataFrame:
     return write_weekly(ctx, weekly_rows(line_sales(ctx), raw.date_dim, raw.inventory, snapshots))
 
 
+def daily_sales(daily: DataFrame) -> DataFrame:
+    """Rows of the daily fact, in exact cents, as inputs to the weekly sums."""
+    return daily.select("warehouse_sk", "item_sk", "sold_date_sk", F.col("daily_qty").alias("qty"),
+                        double_to_cents("daily_sales_amt").alias("amt"),
+                        double_to_cents("daily_net_profit").alias("profit"))
+
+
+def build_both_facts(ctx: JobContext) -> None:
+    """First full load of the daily fact, then of the weekly fact from it."""
+    daily = build_daily_sales_table(ctx)
+    write_weekly(ctx, weekly_rows(daily_sales(daily), ctx.raw.date_dim, ctx.raw.inventory))
+
+
 # -- query entry points: (spark, folder of raw tables) -> DataFrame ----------
 
 def conformed_sales_lines(spark: SparkSession, raw_folder: str) -> DataFrame:

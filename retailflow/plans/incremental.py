@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from retailflow.functions.measures import (
     amount_cents,
     cents,
-    double_to_cents,
     utc_date,
     utc_day_key,
     utc_day_start,
@@ -33,7 +32,7 @@ from retailflow.operators.sales import (
 )
 from retailflow.operators.weekly import weekly_sales_inventory
 from retailflow.plans.context import JobContext
-from retailflow.plans.facts import DAILY_TABLE, WEEKLY_TABLE
+from retailflow.plans.facts import DAILY_TABLE, WEEKLY_TABLE, daily_sales
 from retailflow.schemas import (
     DAILY_SALES_COLUMNS,
     DAILY_SALES_DDL,
@@ -114,10 +113,7 @@ def refresh_facts(ctx: JobContext, lines: DataFrame, first_step_key: int,
                           & (F.col(PERIOD_COLUMN) >= period_value(w1)))
     daily_from_mark = frozen.select(*DAILY_SALES_COLUMNS).unionByName(
         daily_staged.where(F.col("sold_date_sk") >= h1).select(*DAILY_SALES_COLUMNS))
-    sales = daily_from_mark.select("warehouse_sk", "item_sk", "sold_date_sk",
-                                   F.col("daily_qty").alias("qty"),
-                                   double_to_cents("daily_sales_amt").alias("amt"),
-                                   double_to_cents("daily_net_profit").alias("profit"))
+    sales = daily_sales(daily_from_mark)
     # Weeks from the weekly mark on hold only days from the mark on (weeks
     # start on Sunday), so older stock counts are not read.
     weekly_new = weekly_sales_inventory(sales, calendar, inventory.where(F.col("inv_date_sk") >= F.lit(w1)))
@@ -149,9 +145,7 @@ def _first_load(ctx: JobContext, lines: DataFrame, first_step_key: int,
     ctx.store.replace_table_as(daily.withColumn(PERIOD_COLUMN, period_of("sold_date_sk")), DAILY_TABLE,
                                partition_by=[PERIOD_COLUMN], direct=True)
     stored = ctx.store.read(DAILY_TABLE, DAILY_STORED_DDL)
-    sales = stored.select("warehouse_sk", "item_sk", "sold_date_sk", F.col("daily_qty").alias("qty"),
-                          double_to_cents("daily_sales_amt").alias("amt"),
-                          double_to_cents("daily_net_profit").alias("profit"))
+    sales = daily_sales(stored)
     weekly = weekly_sales_inventory(sales, calendar, inventory)
     ctx.store.replace_table_as(weekly.withColumn(PERIOD_COLUMN, period_of("sold_wk_sk")), WEEKLY_TABLE,
                                partition_by=[PERIOD_COLUMN], direct=True)
@@ -174,9 +168,7 @@ def rebuild_facts_since(ctx: JobContext, lines: DataFrame, marks: DataFrame, fir
     daily = daily_fact(attach_sales_week(aggregate_daily(fresh), calendar))
     daily, _ = store.stage(daily.withColumn(PERIOD_COLUMN, period_of("sold_date_sk")), "daily_refresh",
                            partition_by=[PERIOD_COLUMN])
-    sales = daily.select("warehouse_sk", "item_sk", "sold_date_sk", F.col("daily_qty").alias("qty"),
-                         double_to_cents("daily_sales_amt").alias("amt"),
-                         double_to_cents("daily_net_profit").alias("profit"))
+    sales = daily_sales(daily)
     # Periods hold whole weeks, so no earlier stock count belongs to these weeks.
     weekly = weekly_sales_inventory(sales, calendar, inventory.where(F.col("inv_date_sk") >= F.lit(start)))
     weekly, _ = store.stage(weekly.withColumn(PERIOD_COLUMN, period_of("sold_wk_sk")), "weekly_refresh",

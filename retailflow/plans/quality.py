@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from retailflow.operators import quality as q
 from retailflow.plans import customers as cust_jobs
 from retailflow.plans.context import JobContext
-from retailflow.plans.facts import WEEKLY_SALES_INVENTORY_SQL, WEEKLY_TABLE, build_weekly_table
+from retailflow.plans.facts import WEEKLY_SALES_INVENTORY_SQL, WEEKLY_TABLE, build_both_facts, build_weekly_table
 from retailflow.sources.raw import RawTables
 
 WEEKLY_KEY = ["warehouse_sk", "item_sk", "sold_wk_sk"]
@@ -34,8 +34,8 @@ def customer_cdemo_in_demographics(customers: DataFrame, demographics: DataFrame
 
 
 def run_quality_checks(ctx: JobContext) -> DataFrame:
-    """Build the weekly fact and the customer dimension, then check both."""
-    build_weekly_table(ctx)
+    """Build both facts and the customer dimension, then check them."""
+    build_both_facts(ctx)
     cust_jobs.replay_extracts(ctx, "literal", rebuild_dimension=True)
     raw, store = ctx.raw, ctx.store
     checks = [

@@ -164,6 +164,10 @@ def test_customer_changes_match_sql(spark, medium):
     assert_same(C.customer_changes_between_extracts(spark, medium), C.CUSTOMER_CHANGES_SQL, medium)
 
 
+def test_nightly_step_on_the_stored_history_matches_sql(spark, medium):
+    assert assert_same(C.customer_dimension_step(spark, medium), C.CUSTOMER_DIMENSION_STEP_SQL, medium)
+
+
 def test_dimension_has_45_columns_and_one_row_per_version(spark, medium):
     dim = C.build_customer_dimension(spark, medium)
     assert len(dim.columns) == 45

@@ -43,3 +43,11 @@ def test_create_and_truncate(spark):
     assert store.read("raw.t").count() == 3
     store.truncate_table("raw.t")
     assert store.read("raw.t").count() == 0
+
+
+def test_partitions_get_few_files_whatever_the_number_of_tasks(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = spark.range(0, 4000, 1, 40).selectExpr("id", "id % 10 AS period")
+    table = store.replace_table_as(rows, "raw.numbers", partition_by=["period"])
+    assert table.count() == 4000
+    assert len(table.inputFiles()) <= 20
