@@ -39,15 +39,13 @@ def refresh_customer_history(ctx: JobContext, extract: DataFrame, as_of: dt.date
     """The daily job: merge one extract into the stored snapshot, then rebuild
     the customer dimension from it.
 
-    The new snapshot is computed from the stored one and written to a staging
-    folder first; the snapshot table is replaced from the staged copy, which
-    is kept until that write has succeeded. Keys that clash within the
-    extract are appended to ``<snapshot>_rejects``.
+    The new snapshot is a new version of the table, committed together with the
+    extract's date. Keys that clash within the extract are appended to
+    ``<snapshot>_rejects``.
     """
     table = SNAPSHOT_TABLE[mode]
     merged, clashes = merge_extract(ctx.store.read(table, SNAPSHOT_SCHEMA), extract, as_of, mode)
-    staged, _ = ctx.store.stage(merged, f"{table.replace('.', '_')}-{as_of.isoformat()}")
-    ctx.store.replace_table_as(staged, table, direct=True)
+    ctx.store.replace_table_as(merged, table, upto=as_of.isoformat())
     ctx.store.append_rows(clashes, f"{table}_rejects", ["extract_date", "c_customer_sk"])
     if rebuild_dimension:
         rebuild_customer_dimension(ctx, mode)
@@ -60,7 +58,7 @@ def rebuild_customer_dimension(ctx: JobContext, mode: str = "literal") -> DataFr
     dim = cust.denormalize_customer(ctx.store.read(SNAPSHOT_TABLE[mode]), raw.customer_address,
                                     raw.customer_demographics, raw.household_demographics,
                                     raw.income_band)
-    return ctx.store.replace_table_as(dim, DIMENSION_TABLE, direct=True)
+    return ctx.store.replace_table_as(dim, DIMENSION_TABLE)
 
 
 def replay_extracts(ctx: JobContext, mode: str = "literal", rebuild_dimension: bool = False) -> DataFrame:

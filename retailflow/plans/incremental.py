@@ -72,17 +72,19 @@ def _stored(ctx: JobContext) -> tuple[DataFrame, DataFrame]:
             ctx.store.read(WEEKLY_TABLE, WEEKLY_STORED_DDL))
 
 
-def refresh_facts(ctx: JobContext, lines: DataFrame, first_step_key: int,
-                  calendar: DataFrame, inventory: DataFrame) -> None:
+def refresh_facts(ctx: JobContext, lines: DataFrame, first_step_key: int | None,
+                  calendar: DataFrame, inventory: DataFrame, weekly: bool = True) -> None:
     """Apply the daily and then the weekly refresh once per arrival day from
-    ``first_step_key`` on, against the stored facts.
+    ``first_step_key`` on, against the stored facts. Without a first step, all
+    lines landed since the last refresh form a single step. ``weekly=False``
+    leaves the weekly fact as it is.
 
     ``lines`` are all sales lines landed so far (``landed_lines``). Reads
     both high-water marks from the stored tables, rewrites the partitions
     from the marks on and leaves every older partition untouched.
     """
     store = ctx.store
-    if not (store.exists(DAILY_TABLE) and store.exists(WEEKLY_TABLE)):
+    if first_step_key is not None and not (store.exists(DAILY_TABLE) and store.exists(WEEKLY_TABLE)):
         _first_load(ctx, lines, first_step_key, calendar, inventory)
         return
     daily0, weekly0 = _stored(ctx)
@@ -95,9 +97,12 @@ def refresh_facts(ctx: JobContext, lines: DataFrame, first_step_key: int,
     # stored mark on. So a refresh reads the new lines and the lines sold
     # from the mark on, never the whole landing history.
     # Both filters are on stored columns, so the scan can skip row groups.
-    run_lines = lines.where(F.col("loaded_at") >= utc_day_start(first_step_key))
-    schedule = rf.arrival_schedule(run_lines, first_step_key, h1)
-    fresh = rf.refreshed_lines(lines, schedule, h1).select(
+    if first_step_key is None:
+        counted = lines.where(F.col("counted") & (F.col("sold_date_sk") >= F.lit(h1)))
+    else:
+        run_lines = lines.where(F.col("loaded_at") >= utc_day_start(first_step_key))
+        counted = rf.refreshed_lines(lines, rf.arrival_schedule(run_lines, first_step_key, h1), h1)
+    fresh = counted.select(
         "warehouse_sk", "item_sk", "sold_date_sk", F.col("qty").alias("quantity"),
         F.col("amt").alias("amt_cents"), F.col("profit").alias("profit_cents"))
     daily_new = daily_fact(attach_sales_week(aggregate_daily(fresh), calendar))
@@ -106,6 +111,13 @@ def refresh_facts(ctx: JobContext, lines: DataFrame, first_step_key: int,
     daily_out = (daily_keep.select(*DAILY_SALES_COLUMNS).unionByName(daily_new)
                            .withColumn(PERIOD_COLUMN, period_of("sold_date_sk")))
     daily_staged, _ = store.stage(daily_out, "daily_refresh", partition_by=[PERIOD_COLUMN])
+    # The marks are the largest keys stored, so the mark's partition is the
+    # only stored one that a refresh rewrites.
+    touched_daily = {daily_part} if h1 else set()
+    if not weekly:
+        store.overwrite_partitions(daily_staged, DAILY_TABLE, PERIOD_COLUMN, touched_daily,
+                                   store.partition_values(daily_staged, PERIOD_COLUMN))
+        return
 
     # Weekly: weeks from the weekly mark on, over the refreshed daily rows
     # (stored rows below the daily mark, staged rows from it on).
@@ -123,9 +135,6 @@ def refresh_facts(ctx: JobContext, lines: DataFrame, first_step_key: int,
                              .withColumn(PERIOD_COLUMN, period_of("sold_wk_sk")))
     weekly_staged, _ = store.stage(weekly_out, "weekly_refresh", partition_by=[PERIOD_COLUMN])
 
-    # The marks are the largest keys stored, so the mark's partition is the
-    # only stored one that a refresh rewrites.
-    touched_daily = {daily_part} if h1 else set()
     touched_weekly = {weekly_part} if w1 else set()
     store.overwrite_partitions(daily_staged, DAILY_TABLE, PERIOD_COLUMN, touched_daily,
                                store.partition_values(daily_staged, PERIOD_COLUMN))
@@ -143,12 +152,12 @@ def _first_load(ctx: JobContext, lines: DataFrame, first_step_key: int,
         F.col("amt").alias("amt_cents"), F.col("profit").alias("profit_cents"))
     daily = daily_fact(attach_sales_week(aggregate_daily(fresh), calendar))
     ctx.store.replace_table_as(daily.withColumn(PERIOD_COLUMN, period_of("sold_date_sk")), DAILY_TABLE,
-                               partition_by=[PERIOD_COLUMN], direct=True)
+                               partition_by=[PERIOD_COLUMN])
     stored = ctx.store.read(DAILY_TABLE, DAILY_STORED_DDL)
     sales = daily_sales(stored)
     weekly = weekly_sales_inventory(sales, calendar, inventory)
     ctx.store.replace_table_as(weekly.withColumn(PERIOD_COLUMN, period_of("sold_wk_sk")), WEEKLY_TABLE,
-                               partition_by=[PERIOD_COLUMN], direct=True)
+                               partition_by=[PERIOD_COLUMN])
 
 
 def rebuild_facts_since(ctx: JobContext, lines: DataFrame, marks: DataFrame, first_day: int,

@@ -37,6 +37,11 @@ def run_quality_checks(ctx: JobContext) -> DataFrame:
     """Build both facts and the customer dimension, then check them."""
     build_both_facts(ctx)
     cust_jobs.replay_extracts(ctx, "literal", rebuild_dimension=True)
+    return stored_table_checks(ctx)
+
+
+def stored_table_checks(ctx: JobContext) -> DataFrame:
+    """The four assertions on the tables as they are stored."""
     raw, store = ctx.raw, ctx.store
     checks = [
         customer_dim_key_not_null(store.read(cust_jobs.DIMENSION_TABLE)),

@@ -5,9 +5,10 @@ The retail model keeps three layers: ``raw`` (landed data), ``intermediate``
 and the customer dimension). Plain Parquet has no row-level ``DELETE`` or
 ``MERGE``, so every change is expressed as a write:
 
-* full replacement goes through a staging copy first, so that a failed
-  computation never leaves the target half-written and a table can be rebuilt
-  from its own earlier rows;
+* full replacement writes a new version of the table to a folder of its own and
+  then appends one row to the table's version log. Until that row is there, readers
+  see the earlier version, so a run that is cut off loses nothing, and a table can
+  be rebuilt from its own earlier rows;
 * period-wise replacement uses dynamic partition overwrite, which rewrites
   only the partitions that the new rows touch and leaves all others as they
   are on disk.
@@ -19,29 +20,55 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # The three layers of the retail model.
 NAMESPACES = ("raw", "intermediate", "analytics")
+# One row per replacement: its number, the new folder, and what the rows cover.
+VERSION_DDL = "number bigint, folder string, upto string"
 
 
 class TableStore:
-    """Named Parquet tables below ``root`` (a folder every executor can reach)."""
+    """Named Parquet tables below ``root`` (a folder every executor can reach).
+
+    Open a store for each run: it remembers the versions that it has written. Earlier
+    versions stay on disk until the folder's retention policy removes them.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         # Schemas of the tables this store has written: an empty table has no file to tell it.
         self._schemas: dict[str, StructType] = {}
+        self._versions: dict[str, Row] = {}
 
     # -- naming -----------------------------------------------------------
     def path(self, name: str) -> str:
+        """The folder of the table's current version."""
         namespace, _, table = name.partition(".")
         if not table:
             raise ValueError(f"expected namespace.table, got {name!r}")
-        return f"{self.root}/{namespace}/{table}"
+        version = self._version(name)
+        return f"{self.root}/{namespace}/{version['folder'] if version else table}"
+
+    def upto(self, name: str) -> str | None:
+        """What the table's last replacement said that its rows cover."""
+        version = self._version(name)
+        return version["upto"] if version else None
+
+    def _version(self, name: str) -> Row | None:
+        """The last committed replacement; None for a table that was never replaced."""
+        if name in self._versions:
+            return self._versions[name]
+        try:
+            log = self.spark.read.schema(VERSION_DDL).parquet(f"{self.root}/_versions/{name}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        return log.orderBy(F.desc("number")).first()
 
     def exists(self, name: str) -> bool:
         """Whether the table's folder exists. A table that exists but can't be read
@@ -51,7 +78,7 @@ class TableStore:
         try:
             self.spark.read.parquet(self.path(name)).schema
         except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
+            if error.getCondition() == "PATH_NOT_FOUND" and self._version(name) is None:
                 return False
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # the folder holds no rows yet
                 raise
@@ -77,19 +104,19 @@ class TableStore:
         if self.exists(name) and not replace:
             return
         empty = self.spark.createDataFrame([], schema)
-        self._write(empty, name, "overwrite", partition_by)
+        self._replace(empty, name, partition_by)
 
     def truncate_table(self, name: str) -> None:
         """Remove every row and keep the schema."""
         current = self.read(name)
-        self._write(self.spark.createDataFrame([], current.schema), name, "overwrite", ())
+        self._replace(self.spark.createDataFrame([], current.schema), name)
 
     # -- writes -----------------------------------------------------------
     def stage(self, df: DataFrame, label: str, partition_by: Iterable[str] = ()) -> tuple[DataFrame, str]:
         """Materialize ``df`` in the staging area and read it back.
 
-        Cuts the lineage, so that the result may overwrite one of its own
-        inputs, and keeps a copy that survives a failed write of the target.
+        Cuts the lineage, so that the result may overwrite partitions that it
+        was read from, and keeps a copy that survives a failed write of them.
         Returns the staged DataFrame and its folder.
         """
         folder = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
@@ -111,39 +138,28 @@ class TableStore:
                     values.add(int(text))
         return values
 
-    def replace_table_as(self, df: DataFrame, name: str,
-                         partition_by: Iterable[str] = (), direct: bool = False) -> DataFrame:
-        """Replace schema and rows with those of ``df``; returns the table.
-
-        ``df`` is staged first when the table exists, unless ``direct`` says
-        that it is already a staged copy or otherwise safe to write straight
-        (it must not read the target table).
-        """
-        if not direct and self.exists(name):
-            # Only an existing table has rows to protect from a failed write.
-            df, _ = self.stage(df, name.replace(".", "_"))
-        self._write(df, name, "overwrite", partition_by)
+    def replace_table_as(self, df: DataFrame, name: str, partition_by: Iterable[str] = (),
+                         upto: str | None = None) -> DataFrame:
+        """Replace schema and rows with those of ``df``, which may read the table
+        itself; returns the table. ``upto`` is committed with the rows."""
+        self._replace(df, name, partition_by, upto)
         return self.read(name)
 
     def reload_table(self, df: DataFrame, name: str, schema: StructType | str) -> DataFrame:
         """Replace all rows and keep the table's schema; columns bind by position.
 
-        The rows are staged before an existing target is touched, so an
-        input that fails to parse leaves the earlier rows in place.
+        An input that fails to parse leaves the earlier rows in place.
         """
         if len(df.columns) != len(schema.fields):
             raise ValueError(f"{name}: expected {len(schema.fields)} columns, got {len(df.columns)}")
         typed = df.select(*[F.col(src).cast(field.dataType).alias(field.name)
                             for src, field in zip(df.columns, schema.fields)])
-        if self.exists(name):
-            typed, _ = self.stage(typed, name.replace(".", "_"))
-        self._write(typed, name, "overwrite", ())
-        return self.read(name)
+        return self.replace_table_as(typed, name)
 
     def append_rows(self, df: DataFrame, name: str, columns: Iterable[str],
                     partition_by: Iterable[str] = ()) -> None:
         """``INSERT INTO name (columns) SELECT ...``: binds by the column list."""
-        self._write(df.select(*columns), name, "append", partition_by)
+        self._writer(df.select(*columns), "append", partition_by).parquet(self.path(name))
 
     def write_partition(self, df: DataFrame, name: str, partition_col: str, value,
                         partition_by: Iterable[str] = ()) -> None:
@@ -187,7 +203,7 @@ class TableStore:
 
         The catalog entry is an external table over the table's folder, so
         dropping the entry never removes data; partitions are recovered from
-        the folder layout. The catalog is per session: one store per session
+        the folder layout. Register again after a replacement. The catalog is per session: one store per session
         should register its tables.
         """
         namespace, _, table = name.partition(".")
@@ -209,10 +225,17 @@ class TableStore:
     def _partitioned(self, name: str) -> bool:
         return any("=" in path.rsplit("/", 2)[-2] for path in self.read(name).inputFiles())
 
-    def _write(self, df: DataFrame, name: str, mode: str, partition_by: Iterable[str]) -> None:
-        self._writer(df, mode, partition_by).parquet(self.path(name))
-        if mode == "overwrite":
-            self._schemas[name] = df.schema
+    def _replace(self, df: DataFrame, name: str, partition_by: Iterable[str] = (), upto: str | None = None) -> None:
+        namespace, _, table = name.partition(".")
+        before = self._version(name)
+        version = Row(number=before["number"] + 1 if before else 0, folder=f"{table}-{uuid.uuid4().hex[:12]}", upto=upto)
+        self._writer(df, "errorifexists", partition_by).parquet(f"{self.root}/{namespace}/{version['folder']}")
+        entry = self.spark.range(0, 1, 1, 1).select(
+            F.lit(version["number"]).cast("bigint").alias("number"), F.lit(version["folder"]).alias("folder"),
+            F.lit(upto).cast("string").alias("upto"))
+        entry.write.mode("append").parquet(f"{self.root}/_versions/{name}")
+        self._versions[name] = version
+        self._schemas[name] = df.schema
 
     @staticmethod
     def _writer(df: DataFrame, mode: str, partition_by: Iterable[str]) -> DataFrameWriter:

@@ -182,7 +182,7 @@ def customer_batch(ctx: JobContext, mode: str = "literal"):
     snapshot_schema = cust_jobs.SNAPSHOT_SCHEMA
 
     def publish(folder: str) -> None:
-        ctx.store.replace_table_as(ctx.spark.read.schema(snapshot_schema).parquet(folder), table, direct=True)
+        ctx.store.replace_table_as(ctx.spark.read.schema(snapshot_schema).parquet(folder), table)
         cust_jobs.rebuild_customer_dimension(ctx, mode)
 
     def handle(extracts: DataFrame, batch_id: int) -> None:

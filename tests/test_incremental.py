@@ -47,8 +47,9 @@ def _weekly_rows(daily, cal, starts, inv, mark):
     return g[g["sum_qty_wk"] > 0]
 
 
-def model_replay(lines: pd.DataFrame, calendar: pd.DataFrame, inventory: pd.DataFrame):
-    """Literal model: one daily and one weekly refresh per arrival day."""
+def model_steps(lines: pd.DataFrame, calendar: pd.DataFrame, inventory: pd.DataFrame, steps):
+    """Literal model: both facts after the daily and weekly refresh of each step, which sees
+    the lines landed up to its day."""
     cal = calendar.rename(columns={"d_date_sk": "sold_date_sk", "wk_num": "sold_wk_num", "yr_num": "sold_yr_num"})
     starts = cal[cal["day_of_wk_num"] == 0][["sold_yr_num", "sold_wk_num", "sold_date_sk"]].rename(
         columns={"sold_date_sk": "sold_wk_sk"})
@@ -61,7 +62,7 @@ def model_replay(lines: pd.DataFrame, calendar: pd.DataFrame, inventory: pd.Data
     counted = lines[lines["counted"]]
     daily = pd.DataFrame(columns=KEYS + ["sold_date_sk", "qty", "amt", "profit", "sold_wk_num", "sold_yr_num"])
     weekly = pd.DataFrame(columns=["sold_wk_sk"])
-    for b in sorted(lines["arrival_key"].unique()):
+    for b in steps:
         visible = counted[counted["arrival_key"] <= b]
         h = daily["sold_date_sk"].max() if len(daily) else 0
         daily = daily[daily["sold_date_sk"] != h]
@@ -74,7 +75,7 @@ def model_replay(lines: pd.DataFrame, calendar: pd.DataFrame, inventory: pd.Data
         weekly = weekly[weekly["sold_wk_sk"] != w]
         fresh = _weekly_rows(daily, cal, starts, inv, w)
         weekly = pd.concat([weekly, fresh], ignore_index=True) if len(weekly) else fresh
-    return daily, weekly
+        yield daily, weekly
 
 
 def _sorted(rows):
@@ -101,7 +102,8 @@ def model(spark, small):
     lines = _lines_frame(spark, small)
     cal = spark.read.parquet(f"{small}/date_dim.parquet").toPandas()
     inv = spark.read.parquet(f"{small}/inventory.parquet").toPandas()
-    return model_replay(lines, cal, inv)
+    *_, last = model_steps(lines, cal, inv, sorted(lines["arrival_key"].unique()))
+    return last
 
 
 def test_daily_replay_matches_model(replayed, model):

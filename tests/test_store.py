@@ -19,7 +19,7 @@ def test_absent_table_reads_as_empty(spark):
 def test_damaged_table_is_an_error(spark):
     root = new_run_root(spark, "store")
     TableStore(spark, root).replace_table_as(spark.range(5).coalesce(1), "raw.t")
-    for path in glob.glob(root.removeprefix("file:") + "/raw/t/*.parquet"):
+    for path in glob.glob(root.removeprefix("file:") + "/raw/t*/*.parquet"):
         with open(path, "wb") as file:
             file.write(b"made up for the test: not a Parquet file")
     with pytest.raises(Exception):
@@ -51,3 +51,23 @@ def test_partitions_get_few_files_whatever_the_number_of_tasks(spark, tmp_path):
     table = store.replace_table_as(rows, "raw.numbers", partition_by=["period"])
     assert table.count() == 4000
     assert len(table.inputFiles()) <= 20
+
+
+def test_a_write_that_fails_leaves_the_earlier_rows(spark):
+    root = new_run_root(spark, "store")
+    store = TableStore(spark, root)
+    store.replace_table_as(spark.range(5), "raw.t", upto="monday")
+    failing = spark.range(9).selectExpr("IF(id = 8, raise_error('made up for the test'), id) AS id")
+    with pytest.raises(Exception):
+        store.replace_table_as(failing, "raw.t", upto="tuesday")
+    for reader in (store, TableStore(spark, root)):
+        assert reader.read("raw.t").count() == 5
+        assert reader.upto("raw.t") == "monday"
+
+
+def test_a_table_can_be_rebuilt_from_its_own_rows(spark):
+    root = new_run_root(spark, "store")
+    store = TableStore(spark, root)
+    store.replace_table_as(spark.range(5), "raw.t")
+    store.replace_table_as(store.read("raw.t").where("id > 2"), "raw.t")
+    assert TableStore(spark, root).read("raw.t").count() == 2
