@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.measures import wall_clock
+from retailflow.operators.lookups import left_lookup
 from retailflow.operators.scd2 import KEY, VALUE_COLUMNS
 from retailflow.schemas import (
     ADDRESS_COLUMNS,
@@ -20,25 +21,6 @@ DIMENSION_COLUMNS = (CUSTOMER_COLUMNS + ADDRESS_COLUMNS + DEMOGRAPHIC_COLUMNS +
                      + INCOME_BAND_COLUMNS + ["start_date", "end_date"])
 
 
-# NULL lookup ids are spread over this many placeholder keys, so customers
-# without an address or household do not all land in one join partition.
-NULL_ID_SPREAD = 1024
-
-
-def _left_lookup(df: DataFrame, lookup: DataFrame, fk: str, pk: str) -> DataFrame:
-    """Left join on ``fk = pk`` where a NULL ``fk`` cannot pile up in one task.
-
-    A NULL id is replaced, for the join only, by one of ``NULL_ID_SPREAD``
-    negative placeholders chosen by hashing the version's identity. The
-    extra condition on the original id keeps a placeholder from ever
-    matching, so the result equals the plain left join.
-    """
-    spread = F.coalesce(F.col(fk), -(F.pmod(F.xxhash64(KEY, "start_date"), F.lit(NULL_ID_SPREAD)) + 1))
-    keyed = df.withColumn("__join_id", spread)
-    cond = [keyed["__join_id"] == lookup[pk], keyed[fk].isNotNull()]
-    return keyed.join(lookup, cond, "left").drop("__join_id")
-
-
 def denormalize_customer(snapshot: DataFrame, addresses: DataFrame, demographics: DataFrame,
                          households: DataFrame, bands: DataFrame) -> DataFrame:
     """Every customer version widened with today's lookup rows (45 columns).
@@ -52,10 +34,10 @@ def denormalize_customer(snapshot: DataFrame, addresses: DataFrame, demographics
     cd = demographics.select("cd_demo_sk", *DEMOGRAPHIC_COLUMNS)
     hd = households.select("hd_demo_sk", *HOUSEHOLD_COLUMNS)
     ib = bands.select("ib_income_band_sk", *INCOME_BAND_COLUMNS)
-    wide = _left_lookup(snapshot, ca, "c_current_addr_sk", "ca_address_sk")
-    wide = _left_lookup(wide, cd, "c_current_cdemo_sk", "cd_demo_sk")
-    wide = _left_lookup(wide, hd, "c_current_hdemo_sk", "hd_demo_sk")
-    wide = _left_lookup(wide, ib, "hd_income_band_sk", "ib_income_band_sk")
+    wide = left_lookup(snapshot, ca, "c_current_addr_sk", "ca_address_sk", [KEY, "start_date"])
+    wide = left_lookup(wide, cd, "c_current_cdemo_sk", "cd_demo_sk", [KEY, "start_date"])
+    wide = left_lookup(wide, hd, "c_current_hdemo_sk", "hd_demo_sk", [KEY, "start_date"])
+    wide = left_lookup(wide, ib, "hd_income_band_sk", "ib_income_band_sk", [KEY, "start_date"])
     return wide.select(*DIMENSION_COLUMNS)
 
 

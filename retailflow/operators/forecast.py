@@ -1,11 +1,10 @@
 """Next-week low-stock prediction from the weekly fact.
 
-Each (warehouse, item, week) row gets features from its own week and the
-pair's previous weeks (a window per pair, ordered by week, so a pair's
-history stays in one partition and is at most the calendar's weeks long),
-and a label: whether the pair is flagged low on stock in the next calendar
-week (no row next week means not flagged). A logistic regression, trained
-with Spark ML over all labelled rows, scores the rows of the latest week.
+Each (warehouse, item) pair gets a row for every calendar week from its first
+sale on. In a week without sales the row carries the pair's latest sales and
+stock forward, so a pair that paused is judged like any other. The label says
+whether the pair is flagged low on stock in the next calendar week. A logistic
+regression, trained with Spark ML over all labelled rows, scores the latest week.
 """
 
 from __future__ import annotations
@@ -19,52 +18,49 @@ from pyspark.sql import functions as F
 
 PAIR = ["warehouse_sk", "item_sk"]
 FEATURES = ["flag_now", "flag_1", "flag_2", "supply", "log_qty", "log_inv", "qty_trend", "gap_weeks",
-            "recent_rows", "recent_flags", "past_flag_rate", "past_rows"]
+            "recent_rows", "recent_flags", "past_flag_rate", "past_rows", "weeks_since"]
 WEEK_DAYS = 7
 # Candidate decision thresholds; the one with the best F1 on the training
 # weeks is used.
 THRESHOLDS = [0.05, 0.1, 0.15, 0.2, 0.25, 0.3, 0.35, 0.4, 0.45, 0.5, 0.6, 0.7]
 
 
-def weekly_features(weekly: DataFrame) -> DataFrame:
-    """Features and next-week label for every weekly fact row.
+def weekly_features(weekly: DataFrame, latest_week: int) -> DataFrame:
+    """Features and next-week label of every pair and week up to ``latest_week``.
 
     All windows run per (warehouse, item) pair ordered by week, so a pair's
-    history stays in one partition and holds at most one row per week.
+    history stays in one partition and holds at most one row per calendar week.
     """
     order = Window.partitionBy(*PAIR).orderBy("sold_wk_sk")
-    by_days = order.rangeBetween(-8 * WEEK_DAYS, -WEEK_DAYS)
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    flag = F.col("low_stock_flg_wk").cast("double")
-
-    def flag_weeks_ago(n: int):
-        # The flag n calendar weeks back, 0 when the pair had no row then.
-        back = F.lag("sold_wk_sk", n).over(order)
-        value = F.lag(flag, n).over(order)
-        return F.when(back == F.col("sold_wk_sk") - n * WEEK_DAYS, value).otherwise(F.lit(0.0))
-
-    next_week = F.lead("sold_wk_sk").over(order)
-    next_flag = F.lead(flag).over(order)
-    prev_qty = F.lag("sum_qty_wk").over(order)
-    prev_week = F.lag("sold_wk_sk").over(order)
-    return weekly.select(
-        *PAIR, "sold_wk_sk",
-        flag.alias("flag_now"),
-        flag_weeks_ago(1).alias("flag_1"),
-        flag_weeks_ago(2).alias("flag_2"),
+    quantity = F.log1p(F.greatest("sum_qty_wk", F.lit(0)).cast("double"))
+    next_sale = F.lead("sold_wk_sk").over(order)
+    sales = weekly.select(
+        *PAIR, F.col("sold_wk_sk").alias("sale_week"),
+        F.col("low_stock_flg_wk").cast("double").alias("flag"),
         F.least(F.col("wks_sply").cast("double"), F.lit(10.0)).alias("supply"),
-        F.log1p(F.col("sum_qty_wk").cast("double")).alias("log_qty"),
-        F.log1p(F.greatest(F.col("inv_qty_wk"), F.lit(0)).cast("double")).alias("log_inv"),
-        F.coalesce(F.log1p(F.col("sum_qty_wk").cast("double"))
-                   - F.log1p(F.greatest(prev_qty, F.lit(0)).cast("double")), F.lit(0.0)).alias("qty_trend"),
-        F.coalesce(F.least((F.col("sold_wk_sk") - prev_week) / WEEK_DAYS, F.lit(10.0)),
-                   F.lit(10.0)).cast("double").alias("gap_weeks"),
-        (F.count(F.lit(1)).over(by_days) / 8.0).alias("recent_rows"),
-        F.coalesce(F.sum(flag).over(by_days) / 8.0, F.lit(0.0)).alias("recent_flags"),
-        F.coalesce(F.avg(flag).over(before), F.lit(0.0)).alias("past_flag_rate"),
-        F.log1p(F.count(F.lit(1)).over(before).cast("double")).alias("past_rows"),
-        F.when(next_week == F.col("sold_wk_sk") + WEEK_DAYS, next_flag).otherwise(F.lit(0.0)).alias("label"),
-    )
+        quantity.alias("log_qty"),
+        F.log1p(F.greatest("inv_qty_wk", F.lit(0)).cast("double")).alias("log_inv"),
+        F.coalesce(quantity - F.lag(quantity).over(order), F.lit(0.0)).alias("qty_trend"),
+        F.coalesce(F.least((F.col("sold_wk_sk") - F.lag("sold_wk_sk").over(order)) / WEEK_DAYS, F.lit(10.0)),
+                   F.lit(10.0)).alias("gap_weeks"),
+        F.greatest("sold_wk_sk", F.coalesce(next_sale - WEEK_DAYS, F.lit(latest_week))).alias("until"))
+    weeks = sales.withColumn("sold_wk_sk", F.explode(F.sequence("sale_week", "until", F.lit(WEEK_DAYS).cast("bigint"))))
+    sold = F.col("sold_wk_sk") == F.col("sale_week")
+    weeks = weeks.select("*", sold.cast("double").alias("sold"), F.when(sold, F.col("flag")).otherwise(0.0).alias("flag_now"))
+
+    recent, before = order.rowsBetween(-8, -1), order.rowsBetween(Window.unboundedPreceding, -1)
+    total = lambda column, frame: F.coalesce(F.sum(column).over(frame), F.lit(0.0))
+    return weeks.select(
+        *PAIR, "sold_wk_sk", "flag_now",
+        F.lag("flag_now", 1, 0.0).over(order).alias("flag_1"),
+        F.lag("flag_now", 2, 0.0).over(order).alias("flag_2"),
+        "supply", "log_qty", "log_inv", "qty_trend", "gap_weeks",
+        F.log1p((F.col("sold_wk_sk") - F.col("sale_week")) / WEEK_DAYS).alias("weeks_since"),
+        (total("sold", recent) / 8.0).alias("recent_rows"),
+        (total("flag_now", recent) / 8.0).alias("recent_flags"),
+        (total("flag_now", before) / F.greatest(total("sold", before), F.lit(1.0))).alias("past_flag_rate"),
+        F.log1p(total("sold", before)).alias("past_rows"),
+        F.lead("flag_now", 1, 0.0).over(order).alias("label"))
 
 
 def fit_low_stock_model(features: DataFrame) -> PipelineModel:

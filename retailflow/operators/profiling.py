@@ -101,23 +101,16 @@ def relationship_coverage(key_rows: DataFrame, link_dimension: dict[str, str],
     )
 
 
-def probe_relationship_sample(key_rows: DataFrame, link_dimension: dict[str, str],
-                              dimension_keys: dict[str, DataFrame], n: int = 5) -> DataFrame:
+def probe_relationship_sample(links: dict[str, tuple[DataFrame, DataFrame]], n: int = 5) -> DataFrame:
     """Up to ``n`` fact rows per link whose key exists in the dimension.
 
-    Works on ``(link, key, rows)`` counts: the smallest matching keys are
-    kept per link (a group-limited window, so each map task forwards at most
-    ``n`` keys per link), then each key is repeated for its rows up to ``n``.
+    ``links`` maps a link to two one-column tables, the fact's and the dimension's
+    keys. Each link is a semi join under a limit, so tasks stop at ``n`` matches.
     """
-    dims = dimension_key_table(dimension_keys)
-    matched = _with_dimension(key_rows, link_dimension).join(dims, ["dim", "key"], "left_semi")
-    by_key = Window.partitionBy("link").orderBy("key")
-    first = matched.withColumn("r", F.row_number().over(by_key)).where(F.col("r") <= n)
-    repeated = first.select("link", "key", F.explode(F.sequence(
-        F.lit(1), F.least(F.col("rows"), F.lit(n)).cast("int"))).alias("copy"))
-    order = Window.partitionBy("link").orderBy("key", "copy")
-    return (repeated.withColumn("r", F.row_number().over(order)).where(F.col("r") <= n)
-                    .select("link", F.col("key").alias("key_value")))
+    key = lambda table: table.select(F.col(table.columns[0]).cast("bigint").alias("key_value"))
+    return reduce(DataFrame.unionByName, [
+        key(fact).join(key(dimension), "key_value", "left_semi").limit(n).select(F.lit(link).alias("link"), "key_value")
+        for link, (fact, dimension) in links.items()])
 
 
 def null_counts(tables: dict[str, DataFrame]) -> DataFrame:

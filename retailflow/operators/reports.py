@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.measures import amount_cents, cents_to_double, utc_date, utc_day_key, zero_if_null
+from retailflow.operators.lookups import left_lookup
 from retailflow.operators.sales import drop_reason, is_counted
 
 
@@ -24,9 +25,14 @@ def invalid_sales_lines(lines: DataFrame) -> DataFrame:
 
 def duplicate_deliveries(table: DataFrame, channel: str, order_col: str, item_col: str) -> DataFrame:
     """Groups of rows equal in every column but ``loaded_at`` (NULL equals NULL)
-    with more than one row: copies and distinct load times."""
+    with more than one row: copies and distinct load times.
+
+    Only a 64-bit hash of every row is shuffled at first; whole rows are grouped
+    only where a hash occurs twice."""
     keys = [c for c in table.columns if c != "loaded_at"]
-    grouped = table.groupBy(*keys).agg(
+    hashed = table.withColumn("row_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("row_hash").count().where(F.col("count") > 1)
+    grouped = hashed.join(repeated, "row_hash", "left_semi").groupBy(*keys).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("loaded_at").alias("loads"))
     return (grouped.where(F.col("copies") > 1)
@@ -75,10 +81,12 @@ def low_stock_items(weekly: DataFrame, warehouses: DataFrame, items: DataFrame,
                     calendar: DataFrame) -> DataFrame:
     """Flagged weekly rows with warehouse name, product name and week start date."""
     flagged = weekly.where(F.col("low_stock_flg_wk"))
-    wh = warehouses.select(F.col("w_warehouse_sk").alias("warehouse_sk"), "w_warehouse_name")
+    wh = warehouses.select("w_warehouse_sk", "w_warehouse_name")
     it = items.select(F.col("i_item_sk").alias("item_sk"), "i_product_name")
     cal = calendar.select(F.col("d_date_sk").alias("sold_wk_sk"), F.col("cal_dt").alias("week_start"))
-    return (flagged.join(wh, "warehouse_sk", "left").join(it, "item_sk", "left")
+    # Rows without a warehouse have no stock and are all flagged.
+    named = left_lookup(flagged, wh, "warehouse_sk", "w_warehouse_sk", ["item_sk", "sold_wk_sk"])
+    return (named.join(it, "item_sk", "left")
                    .join(cal, "sold_wk_sk", "left")
                    .select("warehouse_sk", "w_warehouse_name", "item_sk", "i_product_name",
                            "sold_wk_sk", "week_start", "sum_qty_wk", "inv_qty_wk", "wks_sply"))

@@ -95,8 +95,9 @@ def relationship_coverage(spark: SparkSession, raw_folder: str) -> DataFrame:
 def probe_relationship_sample(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Up to five matching key values per fact-to-dimension link."""
     raw = RawTables(spark, raw_folder)
-    link_dim = {link: dim for link, (_, _, dim) in FACT_LINKS.items()}
-    return prof.probe_relationship_sample(_link_key_rows(raw), link_dim, _dimension_frames(raw), 5)
+    dimensions = _dimension_frames(raw)
+    return prof.probe_relationship_sample({
+        link: (raw.read(table).select(column), dimensions[dim]) for link, (table, column, dim) in FACT_LINKS.items()})
 
 
 def inventory_snapshot_multiplicity(spark: SparkSession, raw_folder: str) -> DataFrame:

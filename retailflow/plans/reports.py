@@ -280,10 +280,11 @@ def predict_low_stock_next_week(spark: SparkSession, raw_folder: str) -> DataFra
     """Pairs predicted to be flagged low on stock in the week after the latest."""
     from retailflow.operators import forecast
     ctx = _ctx(spark, raw_folder, "low-stock-forecast")
-    features, _ = ctx.store.stage(forecast.weekly_features(_weekly(ctx)), "low_stock_features")
-    latest = features.agg(F.max("sold_wk_sk")).first()[0]
+    weekly, _ = ctx.store.stage(_weekly(ctx), "weekly")
+    latest = weekly.agg(F.max("sold_wk_sk")).first()[0]
     if latest is None:
         return forecast.score_schema(spark)
+    features, _ = ctx.store.stage(forecast.weekly_features(weekly, latest), "low_stock_features")
     return forecast.predict_next_week(features, latest)
 
 

@@ -78,6 +78,12 @@ def model_steps(lines: pd.DataFrame, calendar: pd.DataFrame, inventory: pd.DataF
         yield daily, weekly
 
 
+def model_replay(lines: pd.DataFrame, calendar: pd.DataFrame, inventory: pd.DataFrame):
+    """The facts after one step per arrival day."""
+    *_, last = model_steps(lines, calendar, inventory, sorted(lines["arrival_key"].unique()))
+    return last
+
+
 def _sorted(rows):
     return sorted(rows, key=repr)
 
@@ -102,8 +108,7 @@ def model(spark, small):
     lines = _lines_frame(spark, small)
     cal = spark.read.parquet(f"{small}/date_dim.parquet").toPandas()
     inv = spark.read.parquet(f"{small}/inventory.parquet").toPandas()
-    *_, last = model_steps(lines, cal, inv, sorted(lines["arrival_key"].unique()))
-    return last
+    return model_replay(lines, cal, inv)
 
 
 def test_daily_replay_matches_model(replayed, model):

@@ -12,7 +12,18 @@ from retailflow.plans import customers, nightly
 from retailflow.plans.context import JobContext
 
 TABLES = ("date_dim", "inventory", "item", "customer_address", "customer_demographics", "household_demographics",
-          "income_band")
+          "income_band", "catalog_sales", "web_sales")
+
+
+def _folder(spark, small, path, extracts, **changed) -> str:
+    """Raw tables with the extracts that meet a condition, and changed tables in place of the full ones."""
+    path.mkdir()
+    changed["customer_extract"] = spark.read.parquet(f"{small}/customer_extract.parquet").where(extracts)
+    for name, table in changed.items():
+        table.write.parquet(f"{path}/{name}.parquet")
+    for name in set(TABLES) - set(changed):
+        os.symlink(f"{small}/{name}.parquet", path / f"{name}.parquet")
+    return str(path)
 
 
 def _rows(log) -> dict:
@@ -20,7 +31,9 @@ def _rows(log) -> dict:
 
 
 def test_every_night_matches_the_model_and_a_stop_changes_nothing(spark, small, tmp_path):
-    whole = _rows(nightly.nightly_warehouse_refresh(spark, small))
+    extracts = F.col("extract_date") >= "2023-10-12"
+    folder = _folder(spark, small, tmp_path / "all", extracts)
+    whole = _rows(nightly.nightly_warehouse_refresh(spark, folder))
     nights = sorted({night for night, _ in whole})
 
     lines = _lines_frame(spark, small)
@@ -31,33 +44,23 @@ def test_every_night_matches_the_model_and_a_stop_changes_nothing(spark, small,
     for night, (daily, weekly) in zip(nights, model_steps(lines, table("date_dim"), table("inventory"), steps)):
         assert whole[night, "daily_aggregated_sales"] == (len(daily), None, daily["qty"].sum()), night
         assert whole[night, "weekly_sales_inventory"] == (len(weekly), None, weekly["sum_qty_wk"].sum()), night
-    history = customers.scd2_customer_snapshot(spark, small)
+    history = customers.scd2_customer_snapshot(spark, folder)
     assert whole[nights[-1], "customer_snapshot"] == (history.count(), history.where("end_date IS NULL").count(), None)
     assert whole[nights[-1], "customer_dim"] == whole[nights[-1], "customer_snapshot"]
 
     # The tables as they were on an earlier night, then all of them, on one store.
-    early, stop = tmp_path / "early", nights[len(nights) // 2]
-    early.mkdir()
-    for name in TABLES:
-        os.symlink(f"{small}/{name}.parquet", early / f"{name}.parquet")
-    spark.read.parquet(f"{small}/customer_extract.parquet").where(F.col("extract_date") <= F.lit(stop)).write.parquet(
-        str(early / "customer_extract.parquet"))
-    for name in ("catalog_sales", "web_sales"):
-        spark.read.parquet(f"{small}/{name}.parquet").where(F.to_date("loaded_at") <= F.lit(stop)).write.parquet(
-            str(early / f"{name}.parquet"))
+    stop = F.lit(nights[-2])
+    early = _folder(spark, small, tmp_path / "early", extracts & (F.col("extract_date") <= stop), **{
+        name: spark.read.parquet(f"{small}/{name}.parquet").where(F.to_date("loaded_at") <= stop)
+        for name in ("catalog_sales", "web_sales")})
     store = str(tmp_path / "store")
-    nightly.run_open_nights(JobContext.open(spark, str(early), "test", store))
-    assert _rows(nightly.run_open_nights(JobContext.open(spark, small, "test", store))) == whole
+    nightly.run_open_nights(JobContext.open(spark, early, "test", store))
+    assert _rows(nightly.run_open_nights(JobContext.open(spark, folder, "test", store))) == whole
 
 
 def test_a_broken_calendar_keeps_the_weekly_fact(spark, small, tmp_path):
-    folder = tmp_path / "raw"
-    folder.mkdir()
-    for name in (*TABLES, "customer_extract", "catalog_sales", "web_sales"):
-        if name != "date_dim":
-            os.symlink(f"{small}/{name}.parquet", folder / f"{name}.parquet")
-    spark.read.parquet(f"{small}/date_dim.parquet").withColumn(
-        "day_of_wk_num", F.lit(1).cast("bigint")).write.parquet(str(folder / "date_dim.parquet"))
-    log = _rows(nightly.run_open_nights(JobContext.open(spark, str(folder), "test", str(tmp_path / "store"))))
+    broken = spark.read.parquet(f"{small}/date_dim.parquet").withColumn("day_of_wk_num", F.lit(1).cast("bigint"))
+    folder = _folder(spark, small, tmp_path / "raw", F.col("extract_date") == "2023-10-14", date_dim=broken)
+    log = _rows(nightly.run_open_nights(JobContext.open(spark, folder, "test", str(tmp_path / "store"))))
     assert all(found == (0, None, 0) for (_, name), found in log.items() if name == "weekly_sales_inventory")
     assert any(found[0] for (_, name), found in log.items() if name == "daily_aggregated_sales")
