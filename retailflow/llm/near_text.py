@@ -4,8 +4,9 @@ A signature is dealt to several trees; a tree's label is a short list of minima.
 each tree the labels are sorted, and texts with the longest common prefix stand next
 to each other. Where few texts share a prefix, neighbours need only that prefix in
 common; dense regions are told apart by the deeper part of the label, so the depth
-follows the region. Equal shingle sets are merged before, and every link is confirmed
-on the full sets.
+follows the region. Where more texts share a prefix than have neighbours, each is also
+compared with the most typical of them, and then with all that are still apart from it.
+Equal shingle sets are merged before, and every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.llm.columns import stored
@@ -120,6 +121,60 @@ def neighbours(sets: DataFrame) -> DataFrame:
     return ordered.mapInPandas(pairs, "a bigint, b bigint").distinct()
 
 
+def crowds(sets: DataFrame) -> DataFrame:
+    """(bucket, row, hub): the texts that share a prefix in some tree with more
+    texts than have neighbours.
+
+    The hub is the bucket's most typical text, the one that shares most prefixes with others.
+    An original shares them with nearly all its edited copies, however little these have in
+    common with each other.
+    """
+    prefix = lambda t: F.xxhash64(t, F.substring("labels", t * (4 * DEPTH) + 1, F.lit(4 * SHARED)))
+    members = sets.select("row", F.explode(F.transform(
+        F.sequence(F.lit(0), F.lit(TREES - 1)), prefix)).alias("bucket"))
+    wide = members.groupBy("bucket").agg(F.count("*").alias("width")).where(F.col("width") > NEIGHBOURS + 1)
+    crowded = stored(members.join(wide, "bucket"), "near-crowds")
+    typical = crowded.groupBy("row").agg(F.sum("width").alias("shared"))
+    hubs = crowded.join(typical, "row").groupBy("bucket").agg(F.max(F.struct("shared", "row")).alias("hub"))
+    return stored(crowded.join(hubs, "bucket").select("bucket", "row", "hub"), "near-hubs")
+
+
+def apart(crowded: DataFrame, joined: DataFrame, texts: DataFrame, size: int, similar: int) -> DataFrame:
+    """All pairs (a, b) of crowded texts in different components that can be similar enough.
+
+    Shingles are ordered from the rarest. Two similar texts share one among the first of
+    both, early enough that what follows it can make up the overlap; nothing else is left out.
+    """
+    @F.pandas_udf("array<bigint>")
+    def hashes(column: pd.Series) -> pd.Series:
+        return pd.Series([shingles(text, size).astype(np.int64) for text in column], dtype=object)
+
+    placed = stored(crowded.select("bucket", "row").join(joined.withColumnRenamed("node", "row"), "row", "left")
+                    .withColumn("component", F.coalesce("component", "row")), "near-placed")
+    mixed = lambda key, frame: frame.groupBy(key).agg(
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select(key)
+    rows = placed.join(mixed("bucket", placed), "bucket").select("row", "component").distinct()
+    held = stored(texts.join(rows, "row").select("row", "component", hashes("text").alias("shingles"))
+                  .select("row", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "near-shingles")
+    shared = held.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    of_row = Window.partitionBy("row")
+    # Shingles of one text alone come first in the order, and match nothing.
+    early = stored(held.join(shared, "shingle")
+                   .withColumn("after", F.count("*").over(of_row) - F.row_number().over(of_row.orderBy("texts", "shingle")))
+                   .where((F.col("after") + 1) * 100 >= similar * F.col("n")).drop("texts"), "near-early")
+    # Components are paired first, so that texts of one component never meet.
+    early = early.join(mixed("shingle", early), "shingle")
+    groups = early.select("shingle", "component").distinct()
+    side = lambda name: early.select("shingle", F.col("component").alias(f"of_{name}"), F.col("row").alias(name),
+                                     F.col("n").alias(f"n_{name}"), F.col("after").alias(f"after_{name}"))
+    group = lambda name: groups.select("shingle", F.col("component").alias(f"of_{name}"))
+    overlap = F.least("after_a", "after_b") + 1
+    return (group("a").join(group("b"), "shingle").where("of_a < of_b")
+            .join(side("a"), ["shingle", "of_a"]).join(side("b"), ["shingle", "of_b"])
+            .where((100 + similar) * overlap >= similar * (F.col("n_a") + F.col("n_b")))
+            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+
+
 def confirm(pairs: DataFrame, texts: DataFrame, size: int, similar: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     @F.pandas_udf("boolean")
@@ -155,18 +210,27 @@ def _components(documents: DataFrame, text: str, key: str, shingle: int, similar
     entry = F.struct(F.col("key").isNull().alias("unnamed"), "key", "row")
     sets = stored(found.where("n_shingles > 0").groupBy(*same).agg(F.min("row").alias("node"), F.min(entry).alias("first")),
                   "near-sets")
-    candidates = stored(neighbours(found.select("row", "labels").join(sets.select(F.col("node").alias("row")), "row")),
-                        "near-candidates")
+    nodes = found.select("row", "labels").join(sets.select(F.col("node").alias("row")), "row")
+    crowded = crowds(nodes)
+    to_hub = crowded.where("row != hub.row").select(
+        F.greatest("row", "hub.row").alias("a"), F.least("row", "hub.row").alias("b"))
+    candidates = stored(neighbours(nodes).union(to_hub).distinct(), "near-candidates")
     texts = found.select("row", F.col("document")[text].alias("text"))
-    # One candidate for each text settles most links; of the others, only those between
-    # different components can change anything.
-    tried = stored(candidates.groupBy("a").agg(F.min("b").alias("b")), "near-tried")
+    # One neighbour and the most typical hub of each text settle most links; of the others,
+    # only those between different components can change anything.
+    best = crowded.groupBy("row").agg(F.max("hub").alias("hub")).where("row != hub.row").select(
+        F.greatest("row", "hub.row").alias("a"), F.least("row", "hub.row").alias("b"))
+    tried = stored(candidates.groupBy("a").agg(F.min("b").alias("b")).union(best).distinct(), "near-tried")
     links = stored(confirm(tried, texts, shingle, similar), "near-links")
     joined = components(links)
     part = lambda name: joined.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
     left = (candidates.join(tried, ["a", "b"], "left_anti").join(part("a"), "a", "left").join(part("b"), "b", "left")
             .where(~F.col("of_a").eqNullSafe(F.col("of_b")) | F.col("of_a").isNull()).select("a", "b"))
-    joined = components(links.union(confirm(left, texts, shingle, similar)))
+    links = stored(links.union(confirm(left, texts, shingle, similar)), "near-links")
+    joined = components(links)
+    rest = stored(apart(crowded, joined, texts, shingle, similar).join(candidates, ["a", "b"], "left_anti"), "near-rest")
+    if not rest.isEmpty():
+        joined = components(links.union(confirm(rest, texts, shingle, similar)))
 
     of = sets.join(joined, "node", "left").select(*same, "first", F.coalesce("component", "node").alias("component"))
     heads = of.groupBy("component").agg(F.min("first").alias("first"))

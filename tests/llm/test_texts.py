@@ -108,6 +108,41 @@ def test_near_duplicates(documents, nothing, rows):
     assert near_text.near_duplicates(nothing).count() == 0
 
 
+def test_edited_copies_of_one_text(spark):
+    """Made-up copies that are each near the original, which stands in their middle, and not near each other."""
+    rng = random.Random(1)
+    original = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+    texts = [list(original) for _ in range(2001)]
+    for copy in texts[:1000] + texts[1001:]:
+        for at in rng.sample(range(300), 15):
+            copy[at] = f"x{rng.randrange(10**9)}"
+    table = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id bigint, text string")
+    assert [row.doc_id for row in near_text.near_duplicates(table, shingle=2).where("kept").collect()] == [0]
+
+
+def test_crowded_texts_without_hub(spark):
+    """Made-up pairs of near copies among many texts that share most, but not enough, with all others."""
+    rng = random.Random(2)
+    common, texts = [f"w{i}" for i in range(300)], []
+    for _ in range(150):
+        text = list(common)
+        for at in rng.sample(range(300), 24):
+            text[at] = f"x{rng.randrange(10**9)}"
+        other = list(text)
+        for at in rng.sample(range(300), 14):
+            other[at] = f"y{rng.randrange(10**9)}"
+        texts += [text, other]
+    order = rng.sample(range(300), 300)
+    sets = [near_text.shingles(" ".join(texts[i]), 2) for i in order]
+    table = spark.createDataFrame([(i, " ".join(texts[at])) for i, at in enumerate(order)], "row bigint, text string")
+    crowded = table.selectExpr("1L as bucket", "row", "row as hub")
+    alone = table.selectExpr("row as node", "row as component")
+    found = {(r.a, r.b) for r in near_text.apart(crowded, alone, table, 2, 80).collect()}
+    wanted = {(a, b) for a in range(300) for b in range(a)
+              if 100 * (both := len(np.intersect1d(sets[a], sets[b]))) >= 80 * (len(sets[a]) + len(sets[b]) - both)}
+    assert len(wanted) > 50 and wanted <= found and len(found) < 300 * 299 // 2
+
+
 def test_repeated_passages(documents, nothing, rows):
     seen, expected = set(), []
     for key, text, *_ in sorted(rows, key=lambda r: (r[0] is None, r[0])):
