@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.llm.columns import stored
@@ -21,8 +21,10 @@ from retailflow.llm.components import components
 
 #: The rotations are learnt on at most so many vectors, chosen by a hash; all are indexed.
 SAMPLE = 20_000
-#: Codes per vector, each with a rotation of its own.
+#: Codes per vector at least, each with a rotation of its own. So many also tell how near two vectors are.
 CODES = 3
+#: Expected share of links right at the threshold that no table finds, for any number of vectors.
+MISSED = 0.001
 ITERATIONS = 30
 
 
@@ -87,13 +89,17 @@ def _links(nodes: DataFrame, dimensions: int, count: int, similar: float) -> Dat
     sample = np.stack(sample.to_numpy()).astype(np.float64)
     sample /= np.abs(sample).max(axis=1, keepdims=True)
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
-    projections = learn_rotations(sample)
-    bits = projections.shape[2]
+    bits = min(64, *sample.shape)
     # Longer keys for more vectors, so that a table's buckets stay as small.
     width = min(bits, max(6, math.ceil(math.log2(count + 1)) - 4), 24)
     # Codes may differ by the expected number of bits and five deviations.
     turn = math.acos(min(1.0, similar)) / math.pi
     radius = math.ceil(bits * turn + 5 * math.sqrt(bits * turn * (1 - turn)))
+    # Longer keys agree less often, so they need more tables, and these more codes.
+    agree = (1 - turn) ** width + width * turn * (1 - turn) ** (width - 1)
+    needed = math.ceil(math.log(MISSED) / math.log1p(-agree)) if agree < 1 else 1
+    codes = max(CODES, math.ceil(needed * width / bits))
+    projections = learn_rotations(sample, codes)
 
     @F.pandas_udf("array<bigint>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -105,9 +111,17 @@ def _links(nodes: DataFrame, dimensions: int, count: int, similar: float) -> Dat
 
     coded = stored(nodes.select("node", "label", encode("vector").alias("codes")), "vector-codes")
     mask = (1 << width) - 1
-    tables = [(code, start) for code in range(CODES) for start in range(0, bits - width + 1, width)]
-    keys = F.array(*(F.shiftrightunsigned(F.col("codes")[code], start).bitwiseAND(F.lit(mask)) for code, start in tables))
-    index = coded.select("label", "node", "codes", F.posexplode(keys).alias("table", "bucket"))
+
+    def stretch(start: int) -> Column:
+        """``width`` bits of all codes in a row; a stretch may go on in the next code."""
+        code, at = divmod(start, bits)
+        value = F.shiftrightunsigned(F.col("codes")[code], at)
+        if at + width > bits:
+            value = value.bitwiseOR(F.shiftleft(F.col("codes")[code + 1], bits - at))
+        return value.bitwiseAND(F.lit(mask))
+
+    keys = F.array(*map(stretch, range(0, codes * bits - width + 1, width)))
+    index = coded.select("label", "node", F.slice("codes", 1, CODES).alias("codes"), F.posexplode(keys).alias("table", "bucket"))
     flips = F.array(*(F.lit(flip).cast("bigint") for flip in [0, *(1 << i for i in range(width))]))
     probes = index.withColumn("bucket", F.explode(F.transform(flips, lambda flip: F.col("bucket").bitwiseXOR(flip))))
     apart = F.least(*(F.bit_count(F.col("x.codes")[c].bitwiseXOR(F.col("y.codes")[c])) for c in range(CODES)))

@@ -9,6 +9,7 @@ import zipfile
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from retailflow.llm import articles, near_vectors, urls, web_archive
 from retailflow.llm.dom import Page
@@ -68,6 +69,21 @@ def test_article_text_rules(spark):
     assert found == {1: "A title & more\nFirst bold text of the story. It goes on for a while.\nSecond part of it.", 2: "", 3: "", 4: ""}
 
 
+@pytest.mark.parametrize("width", [22, 24])
+def test_vector_links_with_long_keys(spark, width):
+    """Pairs right above the threshold are found with the keys of a table of many millions of vectors."""
+    rng = np.random.default_rng(4)
+    one, other = rng.normal(size=(2, 1500, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    near = 0.931 * one + np.sqrt(1 - 0.931 ** 2) * other
+    rows = [(i, 0, v.tolist()) for i, v in enumerate(np.concatenate([one, near]))]
+    nodes = spark.createDataFrame(rows, "node bigint, label int, vector array<double>")
+    found = near_vectors._links(nodes, 64, 2 ** (width + 4) - 1, 0.93)
+    assert found.where("a = b + 1500").count() >= 0.99 * 1500
+
+
 def test_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(60, 32))
