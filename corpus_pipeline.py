@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of all documents in sequences of 2048."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    packed = packing.pack(docs.select("doc_id", "source", "text"), ranks)
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packed = packing.pack(docs.select("doc_id", "source", "text"), tokenizer)
     return packed.select("document.*", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 

@@ -10,7 +10,7 @@ up their place by their rank among the pieces of their length.
 
 from __future__ import annotations
 
-import base64
+import re
 import zlib
 from array import array
 from collections import Counter, defaultdict
@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tiktoken import Encoding
+from tokenizers import Tokenizer
 
 from retailflow.llm.columns import running_sum, stored
 
@@ -31,15 +31,35 @@ RANGE = 2048
 
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
-#: How the byte-level vocabulary splits text before merging bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A byte-level vocabulary never joins a visible ASCII character with a blank after it,
+#: and what stands on one side has no effect on the other.
+BREAK = re.compile(r"(?<=[!-~])(?= )")
+#: Stretches of text whose ids are remembered, and the longest of them.
+REMEMBERED, SHORT = 300_000, 64
 
 
-def read_tokenizer(ranks_file: str) -> Encoding:
-    """A byte-level BPE vocabulary from its rank file; names of special tokens are ordinary text."""
-    with open(ranks_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+class Ids(dict):
+    """The token ids of stretches of text, as bytes of 32-bit numbers.
+
+    ``tokenizer_file`` describes a byte-level BPE tokenizer. Its special tokens are
+    recognised within texts; none are added.
+    """
+
+    def __init__(self, tokenizer_file: str):
+        super().__init__()
+        self._tokenizer = Tokenizer.from_file(tokenizer_file)
+
+    def __missing__(self, stretch: str) -> bytes:
+        ids = array("I", self._tokenizer.encode(stretch, add_special_tokens=False).ids).tobytes()
+        if len(stretch) <= SHORT:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[stretch] = ids
+        return ids
+
+    def of(self, text: str) -> bytes:
+        """The ids of a whole text; words that came before are looked up."""
+        return b"".join(map(self.__getitem__, BREAK.split(text)))
 
 
 def cut(ids: bytes, length: int) -> list[dict]:
@@ -51,15 +71,14 @@ def cut(ids: bytes, length: int) -> list[dict]:
             for i, (a, b) in enumerate(zip(starts, ends))]
 
 
-def tokenised_pieces(documents: DataFrame, ranks_file: str, text: str = "text", length: int = LENGTH,
+def tokenised_pieces(documents: DataFrame, tokenizer_file: str, text: str = "text", length: int = LENGTH,
                      end: int = END) -> DataFrame:
     """One row per piece: ``document`` (the other columns) and piece, start, length, ids_crc32."""
     @F.pandas_udf(PIECES)
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = read_tokenizer(ranks_file)
+        ids, last = Ids(tokenizer_file), array("I", [end]).tobytes()
         for batch in batches:
-            ids = (array("I", [*tokenizer.encode_ordinary(body), end]).tobytes() for body in batch)
-            yield pd.Series([cut(part, length) for part in ids], dtype=object)
+            yield pd.Series([cut(ids.of(body) + last, length) for body in batch], dtype=object)
 
     others = [c for c in documents.columns if c != text]
     return (documents.select(F.struct(*others).alias("document"),
@@ -144,7 +163,7 @@ def places(combinations: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, i
     return rows
 
 
-def pack(documents: DataFrame, ranks_file: str, text: str = "text", length: int = LENGTH,
+def pack(documents: DataFrame, tokenizer_file: str, text: str = "text", length: int = LENGTH,
          end: int = END) -> DataFrame:
     """One row per piece: ``document`` (all columns but the text), piece, start, length,
     ids_crc32, sequence_id and offset.
@@ -152,7 +171,7 @@ def pack(documents: DataFrame, ranks_file: str, text: str = "text", length: int
     A NULL or empty text is a piece with the end token alone. Repeated rows are
     packed as separate documents.
     """
-    pieces = stored(tokenised_pieces(documents, ranks_file, text, length, end)
+    pieces = stored(tokenised_pieces(documents, tokenizer_file, text, length, end)
                     .withColumn("row", F.monotonically_increasing_id()), "pack-pieces")
     lengths = pieces.groupBy("length").count()  # at most `length` rows, also on the driver
     table = places(plan({row["length"]: row["count"] for row in lengths.collect()}, length))

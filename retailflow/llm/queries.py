@@ -69,7 +69,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document's tokens lie in training sequences of 2048 tokens."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    packed = packing.pack(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    packed = packing.pack(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return packed.select("document.doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 

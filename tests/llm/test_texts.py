@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from retailflow.llm import mixing, near_text, packing, quality, repeats, secret_scan
 from retailflow.llm.columns import words
@@ -181,17 +182,28 @@ def test_mandatory_trigrams():
 
 
 def test_packing(documents, nothing, rows):
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    tokenizer = packing.read_tokenizer(ranks)
-    packed = packing.pack(documents.select("doc_id", "text"), ranks, length=64).select("document.doc_id", "*").toPandas()
-    assert packed["length"].sum() == sum(len(tokenizer.encode_ordinary(row[1] or "")) + 1 for row in rows)
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(file)
+    packed = packing.pack(documents.select("doc_id", "text"), file, length=64).select("document.doc_id", "*").toPandas()
+    assert packed["length"].sum() == sum(len(tokenizer.encode(row[1] or "", add_special_tokens=False).ids) + 1 for row in rows)
     filled = 0
     for _, sequence in packed.sort_values("offset").groupby("sequence_id"):
         assert (sequence["offset"].to_numpy() == np.cumsum(sequence["length"]) - sequence["length"]).all()
         assert sequence["length"].sum() <= 64
         filled += 1
     assert filled <= 1.02 * packed["length"].sum() / 64 + 1
-    assert packing.pack(nothing.select("doc_id", "text"), ranks).count() == 0
+    assert packing.pack(nothing.select("doc_id", "text"), file).count() == 0
+
+
+def test_token_ids():
+    """Made-up texts: special tokens, blanks of all kinds, and a very long run of blanks."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, ids, rng = Tokenizer.from_file(file), packing.Ids(file), random.Random(11)
+    parts = ["<|endoftext|>", " ", "  ", "\n", "\t ", "\xa0", "\u2003", "\x1c", "\x85", "it's", "'ll", "don", "42", "\u0663", "é", "e\u0301", "語", "...", "_", "🙂", "\0"]
+    texts = ["a <|endoftext|> b", "", "a" + " " * 1_100_000 + "b", *("".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(5000))]
+    for text in texts:
+        assert np.frombuffer(ids.of(text), dtype=np.uint32).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(ids.of(texts[0]), dtype=np.uint32).tolist() == [64, 220, 50256, 275]
 
 
 def test_plan_uses_every_length_once():
