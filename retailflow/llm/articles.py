@@ -122,7 +122,9 @@ def main_texts(pages: list[str], trees: Trees, vocabulary: dict[str, int]) -> li
     tables = [features(page, vocabulary) for page in parsed]
     scores = np.split(trees.score(np.concatenate(tables)), np.cumsum(list(map(len, tables)))[:-1])
     chosen = map(decode, parsed, scores)
-    return ["\n".join(text for node, text, _ in page.blocks if node and kept[node]) for page, kept in zip(parsed, chosen)]
+    # Text outside all elements counts like text directly in the body, unless it is a mere sign left by broken markup.
+    return ["\n".join(text for node, text, _ in page.blocks if kept[node] and (node or any(map(str.isalnum, text))))
+            for page, kept in zip(parsed, chosen)]
 
 
 def extract(pages: DataFrame, html: str = "html") -> DataFrame:

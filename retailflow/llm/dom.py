@@ -13,6 +13,8 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd ma
                    "sub sup time tt u var label".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("script style noscript template head title svg iframe object select option textarea button".split())
+# What a page's head can hold; anything else ends it, also without its closing tag.
+HEAD = frozenset("base link meta title style script noscript template".split())
 # An opening tag on the left ends an open element on the right.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 
@@ -56,7 +58,13 @@ class Page(HTMLParser):
         self._hidden -= sum(tag in UNSEEN for tag, _ in self._open[at:])
         del self._open[at:]
 
+    def _end_head(self) -> None:
+        if self._open[-1][0] == "head":
+            self._pop(len(self._open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in HEAD:
+            self._end_head()
         if tag == "br":
             self._text.append(" ")
         elif tag == "a":
@@ -94,6 +102,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self._end_head()
         if not self._hidden:
             self._text.append(data)
             self._linked += self._links * len(data)

@@ -69,6 +69,17 @@ def test_article_text_rules(spark):
     assert found == {1: "A title & more\nFirst bold text of the story. It goes on for a while.\nSecond part of it.", 2: "", 3: "", 4: ""}
 
 
+def test_articles_without_optional_tags():
+    trees, vocabulary = articles.fit_trees()
+    story = "<h1>A title</h1><p>First text of the story. It goes on for a while.<p>Second part of it, which is as long."
+    wanted = "A title\nFirst text of the story. It goes on for a while.\nSecond part of it, which is as long."
+    pages = [f"<html><head><title>t</title><meta charset=utf-8>\n<body><article>{story}</article>",
+             f"<head><title>t</title><article>{story}</article>",
+             "A bare <b>fragment</b> of text.", "<head><title>t</title>Text right after the title."]
+    assert articles.main_texts(pages, trees, vocabulary) == [
+        wanted, wanted, "A bare fragment of text.", "Text right after the title."]
+
+
 @pytest.mark.parametrize("width", [22, 24])
 def test_vector_links_with_long_keys(spark, width):
     """Pairs right above the threshold are found with the keys of a table of many millions of vectors."""
