@@ -1,9 +1,8 @@
-"""Secret scan: a trigram index picks the texts that each regular expression reads.
+"""Secret scan: trigrams pick the texts that each regular expression reads.
 
 From each expression follow the trigrams that any match must hold, as a Boolean
-query: every group of alternatives needs one of them, with all its trigrams. The
-index is a bitmap per trigram over the documents. The queries combine bitmaps, and
-only texts that pass are searched. Expressions without a mandatory trigram, such as
+query: every group of alternatives needs one of them, with all its trigrams. Each
+text is tested for the trigrams, and only texts that pass the query are searched. Expressions without a mandatory trigram, such as
 a run of hex digits, search every text.
 
 All steps are built-in column expressions within one scan, without a shuffle.
