@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 
 from retailflow.llm import (
     articles,
+    factorisation,
+    filter_audit,
     mixing,
     near_text,
     near_vectors,
     packing,
+    prefix_trie,
     quality,
     repeats,
     secret_scan,
     urls,
     web_archive,
 )
-from retailflow.llm.columns import words
+from retailflow.llm.columns import stored, words
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,3 +104,41 @@ def article_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page, without what surrounds it."""
     found = articles.extract(_table(spark, folder, "pages"))
     return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of all conversations, where each begins with up to five turns of the first of its hundred."""
+    name = F.col("conv_id")
+    head = F.crc32(name.cast("string").cast("binary")) % 6
+    return prefix_trie.prefix_trie(_table(spark, folder, "conversations"), name - name % 100, head, longest=5)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How good every document is by a classifier that has seen the labels of two thirds of them."""
+    documents = _table(spark, folder, "documents").select(
+        "doc_id", "text", "n_chars", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False)).alias("held_out"))
+    labelled = documents.where("not held_out").join(_table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
+    machine = factorisation.learn(labelled, "quality", metadata=["n_chars"])
+    score = factorisation.score(documents, machine, metadata=["n_chars"])
+    return (documents.select("doc_id", "held_out", score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source, in every order, and which good or toxic documents go."""
+    text, labels = F.coalesce("text", F.lit("")), _table(spark, folder, "labels")
+    marked = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    split = _table(spark, folder, "documents").select("doc_id", F.coalesce("source", F.lit("")).alias("part"), text.alias("text"),
+                                                      words(F.col("text")).alias("words"))
+    measured = split.select(
+        "doc_id", "part", F.sha2("text", 256).alias("content"), F.size("words").alias("n_words"),
+        F.size(F.array_distinct("words")).alias("n_distinct"), F.regexp_count("text", F.lit("[A-Z]")).alias("n_upper"),
+        F.length("text").alias("n_chars"), F.col("text").rlike("[#$%&*|]").alias("has_symbol"))
+    documents = stored(measured.join(marked, "doc_id", "left").select(
+        F.monotonically_increasing_id().alias("row"), "*", F.col("quality").eqNullSafe(1).alias("good_lost"),
+        F.col("toxic").eqNullSafe(1).alias("toxic_lost")), "measured")
+    failing = filter_audit.failing_rows(documents, {
+        "A": F.col("n_words") < 50, "B": 100 * F.col("n_distinct") < 65 * F.col("n_words"),
+        "C": 100 * F.col("n_upper") > 5 * F.col("n_chars"), "D": F.col("has_symbol")})
+    failing["E"] = filter_audit.repeated_rows(documents, "content", "doc_id")
+    return filter_audit.audit(documents, failing, "part", ["good_lost", "toxic_lost"])
