@@ -25,6 +25,8 @@ from retailflow.llm.columns import stored
 
 #: Buckets for words, and steps of each measure.
 BUCKETS, STEPS = 1 << 15, 24
+#: How much all words of a text count, where its structure counts 1.
+WORDS = 0.4
 #: Bytes of a text that are split into words at a time.
 BLOCK = 1 << 20
 #: Labelled texts that the machine is fitted on, at most.
@@ -79,12 +81,12 @@ def features(text: str | None, metadata: Sequence[float | None] = ()) -> tuple[n
     structure = BUCKETS + np.arange(len(steps)) * (STEPS + 1) + steps
     buckets = np.unique([zlib.crc32(word) % BUCKETS for word in found]).astype(np.int64)
     at = np.concatenate([buckets, structure])
-    values = np.full(len(at), 1 / math.sqrt(max(1, len(buckets))), dtype=np.float32)
+    values = np.full(len(at), WORDS / math.sqrt(max(1, len(buckets))), dtype=np.float32)
     values[len(buckets):] = 1 / math.sqrt(len(steps))
     return at, values
 
 
-def fit(texts: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, width: int = 8, rounds: int = 12,
+def fit(texts: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, width: int = 8, steps: int = 800,
         batch: int = 64, rate: float = 0.1, shrink: float = 1e-5) -> Machine:
     """Fit by gradient steps whose length adapts to each weight. Without texts every score is one half."""
     random = np.random.default_rng(7)
@@ -93,10 +95,9 @@ def fit(texts: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, widt
     seen_weights, seen_vectors = np.full(count, 1e-6, dtype=np.float32), np.full((count, width), 1e-6, dtype=np.float32)
     share = (labels.sum() + 1) / (len(labels) + 2)
     machine = Machine(float(np.log(share / (1 - share))), weights, vectors)
-    for _ in range(rounds):
-        for some in np.array_split(random.permutation(len(texts)), -(-len(texts) // batch) or 1):
-            if not len(some):
-                continue
+    batches = -(-len(texts) // batch)
+    for _ in range(-(-steps // batches) if batches else 0):
+        for some in np.array_split(random.permutation(len(texts)), batches):
             sizes = np.array([len(texts[i][0]) for i in some])
             at, values = (np.concatenate([texts[i][part] for i in some]) for part in (0, 1))
             margins, sums = machine.margins(at, values, np.cumsum(sizes) - sizes)
