@@ -112,19 +112,20 @@ def fit(texts: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, widt
     return machine
 
 
-def learn(documents: DataFrame, label: str, text: str = "text", metadata: Sequence[str] = (), sample: int = SAMPLE) -> Machine:
-    """Fit on the documents whose label is 0 or 1: on all, or on ``sample`` of them chosen by a hash
-    of their text. Only their features reach the driver."""
-    chosen = (documents.where(F.col(label).isin(0, 1)).select(F.col(label).cast("int").alias("label"), F.col(text).alias("text"),
-                                                              F.array(*(F.col(name).cast("double") for name in metadata)).alias("metadata"),
-                                                              F.xxhash64(text).alias("order")))
-    last = chosen.select("order").orderBy("order").limit(sample).agg(F.max("order")).first()[0]
+def learn(documents: DataFrame, labels: DataFrame, key: str, text: str = "text", metadata: Sequence[str] = (), sample: int = SAMPLE) -> Machine:
+    """Fit on the documents that ``labels`` (key, label) marks 0 or 1: on all, or on ``sample`` of them,
+    chosen by a hash of their key. Only the sample's keys are sent to the documents, and only its
+    features reach the driver."""
+    order = F.xxhash64(key)
+    chosen = F.broadcast(labels.select(key, "label", order.alias("order")).where("label in (0, 1)").orderBy("order", "label").limit(sample))
+    found = documents.join(chosen, key).select("order", "label", F.col(text).alias("text"),
+                                               F.array(*(F.col(name).cast("double") for name in metadata)).alias("metadata"))
 
     @F.pandas_udf("struct<at:array<int>,values:array<float>>")
     def encoded(texts: pd.Series, metadata: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([features(*row) for row in zip(texts, metadata)], columns=["at", "values"])
 
-    rows = stored(chosen.where(F.col("order") <= F.lit(last)).select("order", "label", encoded("text", "metadata").alias("features")),
+    rows = stored(found.select("order", "label", encoded("text", "metadata").alias("features")),
                   "labelled-features").orderBy("order", "label").limit(sample).toPandas()
     texts = [(np.asarray(row["at"]), np.asarray(row["values"], dtype=np.float32)) for row in rows["features"]]
     return fit(texts, rows["label"].to_numpy(dtype=np.float32))

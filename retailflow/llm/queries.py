@@ -115,10 +115,10 @@ def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How good every document is by a classifier that has seen the labels of two thirds of them."""
-    documents = _table(spark, folder, "documents").select(
-        "doc_id", "text", "n_chars", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False)).alias("held_out"))
-    labelled = documents.where("not held_out").join(_table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
-    machine = factorisation.learn(labelled, "quality", metadata=["n_chars"])
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "n_chars", held_out.alias("held_out"))
+    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    machine = factorisation.learn(documents, labels, "doc_id", metadata=["n_chars"])
     score = factorisation.score(documents, machine, metadata=["n_chars"])
     return (documents.select("doc_id", "held_out", score.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
