@@ -18,7 +18,7 @@ With ``k`` stock counts in a week the sales sums are multiplied by ``k``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.measures import (
@@ -137,3 +137,20 @@ def weekly_sales_inventory(sales: DataFrame, calendar: DataFrame, inventory: Dat
     if keep_helpers:
         return out
     return out.select(*WEEKLY_SALES_INVENTORY_COLUMNS)
+
+
+def running_quantities(sold: DataFrame) -> DataFrame:
+    """The quantity of each warehouse, item and week that had landed by each time at which lines landed.
+
+    ``sold`` has the week keys, ``loaded_at`` and ``qty``, with any number of rows per time.
+    """
+    by_time = sold.groupBy(*WEEK_KEYS, "loaded_at").agg(F.sum("qty").alias("qty"))
+    so_far = Window.partitionBy(*WEEK_KEYS).orderBy("loaded_at")
+    return by_time.select(*WEEK_KEYS, "loaded_at", F.sum("qty").over(so_far).alias("running_qty"))
+
+
+def first_shortages(running: DataFrame, stock: DataFrame) -> DataFrame:
+    """The first time at which a week's running quantity means low stock, for each group that gets there."""
+    joined = join_sales_stock(running, stock).withColumn("inv_qty_wk", zero_if_null("on_hand").cast("bigint"))
+    return (joined.where(low_stock_flag("running_qty", "inv_qty_wk")).groupBy(*WEEK_KEYS, "inv_qty_wk")
+            .agg(F.min("loaded_at").alias("alerted_at"), F.min_by("running_qty", "loaded_at").alias("qty_at_alert")))

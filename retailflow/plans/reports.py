@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.operators import reports as rep
+from retailflow.operators.attribution import sales_by_version
+from retailflow.operators.demand import WEEK_DAYS, forecast_demand
 from retailflow.operators.sales import build_daily_sales as daily_rows
 from retailflow.operators.sales import conformed_sales_lines as conform_lines
 from retailflow.operators.sales import counted_lines, is_counted, sales_lines
-from retailflow.operators.weekly import weekly_sales_inventory
+from retailflow.operators.weekly import week_starts, weekly_sales_groups, weekly_sales_inventory
 from retailflow.plans.context import JobContext
 from retailflow.plans.facts import COUNTED_LINES_SQL, WEEKLY_SALES_INVENTORY_SQL, line_sales
 from retailflow.sources.raw import RAW_COLUMNS, RawTables
@@ -301,6 +303,52 @@ def sales_outside_assortment(spark: SparkSession, raw_folder: str) -> DataFrame:
                                         raw.date_dim)
 
 
+def sales_by_customer_version(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Sales of both channels per customer version valid on the day of sale."""
+    raw = RawTables(spark, raw_folder)
+    lines = counted_lines(sales_lines(raw.catalog_sales, raw.web_sales)).withColumnRenamed("bill_customer_sk", "customer_sk")
+    history = raw.read("stored_customer_snapshot").withColumnRenamed("c_customer_sk", "customer_sk")
+    return sales_by_version(lines.select("customer_sk", "sold_date_sk", "quantity", "amt_cents"),
+                            history.select("customer_sk", "start_date", "end_date"), raw.date_dim)
+
+
+#: Past weeks that are forecast too, to show the accuracy.
+PROOF_WEEKS = 8
+
+
+def forecast_weekly_demand(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Next week's quantity per warehouse and item, and what the last weeks' forecasts would have been."""
+    ctx = _ctx(spark, raw_folder, "demand-forecast")
+    groups = weekly_sales_groups(line_sales(ctx), ctx.raw.date_dim).where("warehouse_sk is not null")
+    weekly, _ = ctx.store.stage(groups.join(week_starts(ctx.raw.date_dim), ["sold_yr_num", "sold_wk_num"]).select(
+        "warehouse_sk", "item_sk", F.col("sold_wk_sk").alias("week_start_sk"), "qty"), "weekly-demand")
+    last = weekly.agg(F.max("week_start_sk")).first()[0] or 0
+    return forecast_demand(weekly, [last + WEEK_DAYS * n for n in range(1 - PROOF_WEEKS, 2)])
+
+
+SALES_BY_CUSTOMER_VERSION_SQL = """
+WITH lines AS (
+    SELECT cs_bill_customer_sk AS customer_sk, cs_sold_date_sk AS sold_date_sk, cs_quantity AS quantity,
+           cs_sales_price * cs_quantity AS amt
+    FROM catalog_sales WHERE cs_quantity IS NOT NULL AND cs_sales_price IS NOT NULL AND cs_sold_date_sk >= 0
+    UNION ALL
+    SELECT ws_bill_customer_sk, ws_sold_date_sk, ws_quantity, ws_sales_price * ws_quantity
+    FROM web_sales WHERE ws_quantity IS NOT NULL AND ws_sales_price IS NOT NULL AND ws_sold_date_sk >= 0
+),
+dated AS (
+    SELECT ROW_NUMBER() OVER () AS n, lines.*, cal_dt FROM lines LEFT JOIN date_dim ON sold_date_sk = d_date_sk
+),
+attributed AS (
+    SELECT n, ANY_VALUE(l.customer_sk) AS customer_sk, ANY_VALUE(quantity) AS quantity, ANY_VALUE(amt) AS amt,
+           MAX(v.start_date) AS start_date
+    FROM dated l LEFT JOIN stored_customer_snapshot v
+      ON v.c_customer_sk = l.customer_sk AND v.start_date <= l.cal_dt AND (v.end_date IS NULL OR v.end_date > l.cal_dt)
+    GROUP BY n
+)
+SELECT customer_sk, start_date, COUNT(*) AS lines, CAST(SUM(quantity) AS BIGINT) AS quantity, CAST(SUM(amt) AS DOUBLE) AS sales_amt
+FROM attributed GROUP BY customer_sk, start_date
+"""
+
 INVENTORY_COUNT_GAPS_SQL = """
 WITH counted AS (
     SELECT DISTINCT i.inv_warehouse_sk AS warehouse_sk, i.inv_item_sk AS item_sk, s.d_date_sk AS wk_sk

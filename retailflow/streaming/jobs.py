@@ -19,7 +19,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from retailflow.operators.incremental import PERIOD_COLUMN, period_of, period_value
 from retailflow.operators.refresh import arrival_maxima, marks_per_arrival
-from retailflow.operators.sales import conform_channel, counted_lines, drop_reason, is_counted
+from retailflow.operators.sales import CHANNEL_PREFIX, conform_channel, counted_lines, drop_reason, is_counted
+from retailflow.operators.weekly import WEEK_KEYS, first_shortages, running_quantities, weekly_stock
 from retailflow.plans import customers as cust_jobs
 from retailflow.plans.context import JobContext
 from retailflow.plans.incremental import line_arrivals, rebuild_facts_since
@@ -32,6 +33,9 @@ SALES_CLEAN = "raw.sales_clean"
 SALES_QUARANTINE = "raw.sales_quarantine"
 SALES_LANDED = "raw.sales_lines_landed"
 SALES_ARRIVALS = "raw.sales_arrivals"
+WEEK_QUANTITIES = "intermediate.week_quantities"
+WEEK_ARRIVALS = "intermediate.week_arrivals"
+LOW_STOCK_ALERTS = "analytics.low_stock_alerts"
 EXTRACTS_LANDED = "raw.customer_extracts_landed"
 EXTRACT_DIGESTS = "raw.customer_extract_digests"
 
@@ -137,6 +141,80 @@ def landed_sales_lines(ctx: JobContext) -> DataFrame:
     return ctx.store.read(SALES_LANDED).drop(BATCH, PERIOD_COLUMN)
 
 
+# -- low-stock alerts ----------------------------------------------------------------
+
+WEEK = "week"
+ALERT_DDL = ("warehouse_sk bigint, item_sk bigint, sold_yr_num bigint, sold_wk_num bigint, inv_qty_wk bigint, "
+             f"alerted_at timestamp, qty_at_alert bigint, {BATCH} bigint")
+_QUANTITY_DDL = ("warehouse_sk bigint, item_sk bigint, sold_yr_num bigint, sold_wk_num bigint, loaded_at timestamp, "
+                 f"qty bigint, {BATCH} bigint, {WEEK} bigint")
+_ARRIVAL_DDL = f"channel string, {WEEK} bigint, loaded_at timestamp, {BATCH} bigint"
+
+
+def _complete_until(arrivals: DataFrame) -> dt.datetime | None:
+    """The time before which all lines have landed: each channel has gone on to it or beyond."""
+    latest = {row["channel"]: row["latest"] for row in arrivals.groupBy("channel").agg(F.max("loaded_at").alias("latest")).collect()}
+    return min(latest.values()) if latest.keys() == CHANNEL_PREFIX.keys() else None
+
+
+def _due_alerts(ctx: JobContext, stock: DataFrame, batch_id: int | None = None) -> DataFrame:
+    """Alerts that earlier batches have not raised: those that ``batch_id`` completes,
+    or without one also those that the latest landing times may still change.
+
+    Running quantities start from what landed for a week, so only weeks with new or incomplete landing times are read.
+    """
+    earlier = F.col(BATCH) < batch_id if batch_id is not None else F.lit(True)
+    known = F.col(BATCH) <= batch_id if batch_id is not None else F.lit(True)
+    arrivals = ctx.store.read(WEEK_ARRIVALS, _ARRIVAL_DDL).where(known)
+    settled = _complete_until(arrivals.where(earlier))
+    new = F.lit(True) if settled is None else F.col("loaded_at") >= F.lit(settled)
+    if batch_id is not None:
+        new = new | (F.col(BATCH) == batch_id)
+    weeks = [row[WEEK] for row in arrivals.where(new).select(WEEK).distinct().collect()]
+    sold = ctx.store.read(WEEK_QUANTITIES, _QUANTITY_DDL).where(known & F.col(WEEK).isin(weeks))
+    running = running_quantities(sold)
+    if batch_id is not None:
+        until = _complete_until(arrivals)
+        running = running.where(F.lit(False) if until is None else F.col("loaded_at") < F.lit(until))
+    raised = ctx.store.read(LOW_STOCK_ALERTS, ALERT_DDL).where(earlier).select(*WEEK_KEYS)
+    due = first_shortages(running, stock)
+    return due.join(raised, [due[key].eqNullSafe(raised[key]) for key in WEEK_KEYS], "left_anti")
+
+
+def low_stock_batch(ctx: JobContext, calendar: DataFrame, inventory: DataFrame):
+    """The per-batch handler: add the batch's quantities to their weeks, then raise each new alert once.
+
+    Lines of one landing time may be split over batches, and one channel may be ahead of the other, so an
+    alert is only raised once both channels have gone beyond its time. Weeks keep their
+    quantities by batch and landing time; a replayed batch writes the same rows again.
+    """
+    weeks = calendar.select(F.col("d_date_sk").alias("sold_date_sk"), F.col("yr_num").alias("sold_yr_num"),
+                            F.col("wk_num").alias("sold_wk_num"), (F.col("yr_num") * 100 + F.col("wk_num")).alias(WEEK))
+    stock = weekly_stock(inventory, calendar)
+
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        dated = lines.where(is_counted()).join(weeks, "sold_date_sk")
+        sums = dated.groupBy("channel", *WEEK_KEYS, WEEK, "loaded_at").agg(F.sum("quantity").alias("qty"))
+        sums, _ = ctx.store.stage(sums, "week-quantities")
+        ctx.store.write_partition(sums.drop("channel"), WEEK_QUANTITIES, BATCH, batch_id, partition_by=[WEEK])
+        _by_batch(ctx, sums.groupBy("channel", WEEK).agg(F.max("loaded_at").alias("loaded_at")), WEEK_ARRIVALS, batch_id)
+        _by_batch(ctx, _due_alerts(ctx, stock, batch_id), LOW_STOCK_ALERTS, batch_id)
+    return handle
+
+
+def watch_low_stock(ctx: JobContext, catalog: DataFrame, web: DataFrame,
+                    calendar: DataFrame, inventory: DataFrame) -> StreamingQuery:
+    """Raise low-stock alerts as sales land; each channel's lines come in the order of ``loaded_at``."""
+    lines = conform_channel(catalog, "catalog").unionByName(conform_channel(web, "web"))
+    return _run(lines, low_stock_batch(ctx, calendar, inventory), checkpoint_path(ctx, "low_stock_alerts"))
+
+
+def low_stock_alerts(ctx: JobContext, calendar: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The alerts raised so far, and those that hold if nothing more lands for the latest landing times."""
+    raised = ctx.store.read(LOW_STOCK_ALERTS, ALERT_DDL).drop(BATCH)
+    return raised.unionByName(_due_alerts(ctx, weekly_stock(inventory, calendar)))
+
+
 # -- customers -------------------------------------------------------------------------
 
 def step_folder(ctx: JobContext, mode: str, day: dt.date, inputs: str) -> str:

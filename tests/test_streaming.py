@@ -165,3 +165,35 @@ def test_customer_dates_split_out_of_order_and_delivered_again(spark, small):
     assert _multiset(ctx.store.read(table).select(*C.SNAPSHOT_COLUMNS)) == want
     handle(extracts.where(day == dates[0]), 3)
     assert _multiset(ctx.store.read(table).select(*C.SNAPSHOT_COLUMNS)) == want
+
+
+def test_low_stock_alerts_with_other_batches_a_stop_and_a_replay(spark, small, tmp_path):
+    """Files cut within landing times, read one at a time, with a stop in between: the alerts of one big batch."""
+    from oracle import assert_same
+
+    from retailflow.operators.sales import conform_channel
+    from retailflow.plans import streams
+
+    assert_same(streams.stream_low_stock_alerts(spark, small), streams.LOW_STOCK_ALERTS_SQL, small)
+    landing, ctx = str(tmp_path), JobContext.open(spark, small, "test-stream-alerts")
+    calendar, inventory = ctx.raw.date_dim, ctx.raw.inventory
+    parts = {"catalog_sales": 4, "web_sales": 3}
+    for part in range(4):
+        for table, count in parts.items():
+            if part < count:
+                lines = spark.read.parquet(f"{small}/{table}.parquet").orderBy("loaded_at")
+                size = -(-lines.count() // count)
+                _land_parquet(spark, lines.offset(part * size).limit(size), landing, f"{table}-{part}.parquet")
+        if part in (1, 3):
+            streamed = (table_stream(spark, landing, table, max_files=1) for table in parts)
+            jobs.watch_low_stock(ctx, *streamed, calendar, inventory)
+    alerts = jobs.low_stock_alerts(ctx, calendar, inventory)
+    assert_same(alerts, streams.LOW_STOCK_ALERTS_SQL, small)
+    raised = ctx.store.read(jobs.LOW_STOCK_ALERTS)
+    before, batches = _multiset(raised), {row[0] for row in raised.select(jobs.BATCH).distinct().collect()}
+    assert len(batches) > 1
+    last = max(batches)
+    replayed = [conform_channel(spark.read.parquet(f"{landing}/{table}-{last}.parquet"), table.split("_")[0])
+                for table, count in parts.items() if last < count]
+    jobs.low_stock_batch(ctx, calendar, inventory)(replayed[0] if len(replayed) == 1 else replayed[0].unionByName(replayed[1]), last)
+    assert _multiset(ctx.store.read(jobs.LOW_STOCK_ALERTS)) == before
