@@ -11,11 +11,12 @@ Equal shingle sets are merged before, and every link is confirmed on the full se
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.llm.columns import stored
@@ -26,6 +27,8 @@ from retailflow.llm.rolling import BASE, Stretches, mix
 TREES, DEPTH, SHARED = 24, 8, 4
 #: Neighbours in sorted order that each text is compared with, on one side.
 NEIGHBOURS = 4
+#: Shingles in a block of crowded texts, and how many are compared at a time.
+BLOCK, COLUMNS = 1 << 18, 2048
 #: Words in a shingle, and the similarity in percent from which texts are linked.
 SHINGLE, SIMILAR = 5, 80
 
@@ -140,10 +143,10 @@ def crowds(sets: DataFrame) -> DataFrame:
 
 
 def apart(crowded: DataFrame, joined: DataFrame, texts: DataFrame, size: int, similar: int) -> DataFrame:
-    """All pairs (a, b) of crowded texts in different components that can be similar enough.
+    """All links (a, b) between texts of one bucket that are in different components.
 
-    Shingles are ordered from the rarest. Two similar texts share one among the first of
-    both, early enough that what follows it can make up the overlap; nothing else is left out.
+    A bucket is split by length, as similar texts have similar lengths, and then into blocks of bounded size.
+    Blocks are compared two at a time, whole shingle sets against each other; only links leave the task.
     """
     @F.pandas_udf("array<bigint>")
     def hashes(column: pd.Series) -> pd.Series:
@@ -151,28 +154,60 @@ def apart(crowded: DataFrame, joined: DataFrame, texts: DataFrame, size: int, si
 
     placed = stored(crowded.select("bucket", "row").join(joined.withColumnRenamed("node", "row"), "row", "left")
                     .withColumn("component", F.coalesce("component", "row")), "near-placed")
-    mixed = lambda key, frame: frame.groupBy(key).agg(
-        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select(key)
-    rows = placed.join(mixed("bucket", placed), "bucket").select("row", "component").distinct()
-    held = stored(texts.join(rows, "row").select("row", "component", hashes("text").alias("shingles"))
-                  .select("row", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "near-shingles")
-    shared = held.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
-    of_row = Window.partitionBy("row")
-    # Shingles of one text alone come first in the order, and match nothing.
-    early = stored(held.join(shared, "shingle")
-                   .withColumn("after", F.count("*").over(of_row) - F.row_number().over(of_row.orderBy("texts", "shingle")))
-                   .where((F.col("after") + 1) * 100 >= similar * F.col("n")).drop("texts"), "near-early")
-    # Components are paired first, so that texts of one component never meet.
-    early = early.join(mixed("shingle", early), "shingle")
-    groups = early.select("shingle", "component").distinct()
-    side = lambda name: early.select("shingle", F.col("component").alias(f"of_{name}"), F.col("row").alias(name),
-                                     F.col("n").alias(f"n_{name}"), F.col("after").alias(f"after_{name}"))
-    group = lambda name: groups.select("shingle", F.col("component").alias(f"of_{name}"))
-    overlap = F.least("after_a", "after_b") + 1
-    return (group("a").join(group("b"), "shingle").where("of_a < of_b")
-            .join(side("a"), ["shingle", "of_a"]).join(side("b"), ["shingle", "of_b"])
-            .where((100 + similar) * overlap >= similar * (F.col("n_a") + F.col("n_b")))
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    ends = [F.min("component").alias("low"), F.max("component").alias("high")]
+    mixed = placed.groupBy("bucket").agg(*ends).where("low < high").select("bucket")
+    # Stored first: its size decides whether the texts must be shuffled.
+    rows = stored(placed.join(mixed, "bucket").select("row").distinct(), "near-mixed")
+    held = stored(texts.join(rows, "row").select("row", hashes("text").alias("shingles")), "near-shingles")
+
+    unit = ["bucket", "length", "block"]
+    measured = placed.join(mixed, "bucket").join(held.select("row", F.size("shingles").alias("n")), "row").withColumn(
+        "length", F.floor(F.log(F.greatest("n", F.lit(1))) / math.log(100.01 / similar)))
+    blocks = measured.groupBy("bucket", "length").agg(F.ceil(F.sum(F.greatest("n", F.lit(BLOCK >> 10))) / BLOCK).alias("blocks"))
+    members = stored(measured.join(blocks, ["bucket", "length"]).select(
+        "bucket", "length", F.pmod(F.xxhash64("row"), "blocks").alias("block"), "row", "component"), "near-members")
+    units = members.groupBy(*unit).agg(*ends).select("bucket", F.struct(*unit).alias("unit"), "low", "high")
+    other = units.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("unit", "low", "high")))
+    pairs = stored(units.join(other, "bucket").where(
+        "unit <= other_unit and other_unit.length - unit.length <= 1 and least(low, other_low) < greatest(high, other_high)")
+        .select(F.monotonically_increasing_id().alias("pair"), F.inline(F.array_distinct(F.array("unit", "other_unit")))), "near-blocks")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = None
+        for batch in batches:
+            batch = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
+            pair = batch["pair"].to_numpy()
+            cuts = [0, *(np.flatnonzero(pair[1:] != pair[:-1]) + 1)]
+            for start, end in zip(cuts, cuts[1:]):
+                yield links_within(batch[start:end], similar)
+            kept = batch[cuts[-1]:]
+        if kept is not None and len(kept):
+            yield links_within(kept, similar)
+
+    return (members.join(pairs, unit).join(held, "row").select("pair", "row", "component", "shingles")
+            .repartition("pair").sortWithinPartitions("pair").mapInPandas(compare, "a bigint, b bigint").distinct())
+
+
+def links_within(texts: pd.DataFrame, similar: int) -> pd.DataFrame:
+    """The links (a, b) between texts of different components, from the overlaps of all their shingle sets."""
+    sizes, row, component = texts["shingles"].str.len().to_numpy(), texts["row"].to_numpy(), texts["component"].to_numpy()
+    _, column, times = np.unique(np.concatenate(list(texts["shingles"])), return_inverse=True, return_counts=True)
+    owner, shared = np.repeat(np.arange(len(row)), sizes), times > 1
+    # Only shingles that stand in two texts matter; they are numbered without gaps.
+    common = shared[column]
+    owner, column = owner[common], (np.cumsum(shared) - 1)[column[common]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    overlap = np.zeros((len(row), len(row)), dtype=np.float32)
+    total = int(shared.sum())
+    for start in range(0, total, COLUMNS):
+        some = slice(*np.searchsorted(column, (start, start + COLUMNS)))
+        holds = np.zeros((len(row), min(COLUMNS, total - start)), dtype=np.float32)
+        holds[owner[some], column[some] - start] = 1
+        overlap += holds @ holds.T
+    alike = 100 * overlap >= similar * (sizes[:, None] + sizes - overlap)
+    a, b = np.nonzero(alike & (component[:, None] != component) & (row[:, None] > row))
+    return pd.DataFrame({"a": row[a], "b": row[b]})
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, size: int, similar: int) -> DataFrame:
@@ -228,9 +263,9 @@ def _components(documents: DataFrame, text: str, key: str, shingle: int, similar
             .where(~F.col("of_a").eqNullSafe(F.col("of_b")) | F.col("of_a").isNull()).select("a", "b"))
     links = stored(links.union(confirm(left, texts, shingle, similar)), "near-links")
     joined = components(links)
-    rest = stored(apart(crowded, joined, texts, shingle, similar).join(candidates, ["a", "b"], "left_anti"), "near-rest")
+    rest = stored(apart(crowded, joined, texts, shingle, similar), "near-rest")
     if not rest.isEmpty():
-        joined = components(links.union(confirm(rest, texts, shingle, similar)))
+        joined = components(links.union(rest))
 
     of = sets.join(joined, "node", "left").select(*same, "first", F.coalesce("component", "node").alias("component"))
     heads = of.groupBy("component").agg(F.min("first").alias("first"))
