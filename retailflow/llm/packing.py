@@ -10,6 +10,7 @@ up their place by their rank among the pieces of their length.
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 from array import array
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,35 +33,48 @@ RANGE = 2048
 
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
-#: A byte-level vocabulary never joins a visible ASCII character with a blank after it,
-#: and what stands on one side has no effect on the other.
-BREAK = re.compile(r"(?<=[!-~])(?= )")
-#: Stretches of text whose ids are remembered, and the longest of them.
-REMEMBERED, SHORT = 300_000, 64
+#: How a byte-level tokenizer splits a text before it merges bytes.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The quick encoder can't look ahead over longer runs of blanks.
+LONG_BLANKS = r"\s{1000}"
+#: Byte-level vocabularies write these bytes as themselves, and the others, in order, as characters from 256 on.
+SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+
+
+def quick_encoder(described: dict) -> tiktoken.Encoding | None:
+    """An encoder of ordinary text with the same ids, several times as fast, if the tokenizer
+    is a plain byte-level one whose ids follow the order of its merges."""
+    model, split = described["model"], described["pre_tokenizer"] or {}
+    merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+    plain = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+             and described["normalizer"] is None and all(model["vocab"][a + b] == 256 + i for i, (a, b) in enumerate(merges)))
+    if not plain:
+        return None
+    hidden = [byte for byte in range(256) if byte not in SHOWN]
+    byte = {chr(b): b for b in SHOWN} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    ranks = {bytes(byte[c] for c in token): rank for token, rank in model["vocab"].items() if rank < 256 + len(merges)}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-class Ids(dict):
-    """The token ids of stretches of text, as bytes of 32-bit numbers.
+class Ids:
+    """The token ids of texts, as bytes of 32-bit numbers.
 
     ``tokenizer_file`` describes a byte-level BPE tokenizer. Its special tokens are
-    recognised within texts; none are added.
+    recognised within texts; none are added. Texts with special tokens or very long
+    runs of blanks go through the tokenizer itself, the others through a quick encoder.
     """
 
     def __init__(self, tokenizer_file: str):
-        super().__init__()
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-
-    def __missing__(self, stretch: str) -> bytes:
-        ids = array("I", self._tokenizer.encode(stretch, add_special_tokens=False).ids).tobytes()
-        if len(stretch) <= SHORT:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[stretch] = ids
-        return ids
+        with open(tokenizer_file, encoding="utf-8") as file:
+            described = json.load(file)
+        self._quick = quick_encoder(described)
+        self._unusual = re.compile("|".join([LONG_BLANKS, *(re.escape(token["content"]) for token in described["added_tokens"])]))
 
     def of(self, text: str) -> bytes:
-        """The ids of a whole text; words that came before are looked up."""
-        return b"".join(map(self.__getitem__, BREAK.split(text)))
+        if self._quick is None or self._unusual.search(text):
+            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return self._quick.encode_to_numpy(text, disallowed_special=()).astype(np.uint32).tobytes()
 
 
 def cut(ids: bytes, length: int) -> list[dict]:

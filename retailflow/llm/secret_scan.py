@@ -41,7 +41,8 @@ KINDS = BASE + (
     Secret("forge", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Secret("chat", r"xox[abprs]-[A-Za-z0-9-]{20,}"),
     Secret("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Secret("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    # The whole key: up to its last line, or to the end of the text without one.
+    Secret("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?s:.*?)(?:-----END [A-Z ]{0,20}PRIVATE KEY-----|(?![\s\S]))"),
 )
 
 #: Alternatives that a mandatory part may have before it is closed.

@@ -175,6 +175,16 @@ def test_secrets(documents, nothing):
     assert secret_scan.scan(nothing).count() == 0
 
 
+def test_private_keys_are_masked_whole(spark):
+    """Made-up keys: complete, without an end, and two in one text."""
+    key = lambda body, end="-----END RSA PRIVATE KEY-----": f"-----BEGIN RSA PRIVATE KEY-----\n{body}\n{end}"
+    gone = "<removed private_key>"
+    cases = [(f"a {key('S0meB4se+64/x')} b", f"a {gone} b"), (f"a {key('S0meB4se+64/x', '')}", f"a {gone}"),
+             (f"{key('S0me' * 40000)}-{key('B4se')}.", f"{gone}-{gone}."), ("-----BEGIN CERTIFICATE-----\nS0me", None)]
+    masked = secret_scan.mask_secrets(spark.createDataFrame(cases, "text string, expected string")).collect()
+    assert [row.text for row in masked] == [text if expected is None else expected for text, expected in cases]
+
+
 def test_mandatory_trigrams():
     assert secret_scan.mandatory_trigrams("AKIA[A-Z]{4,}") == [[{"aki", "kia"}]]
     assert secret_scan.mandatory_trigrams("[0-9a-f]{24,}") == []
@@ -199,8 +209,8 @@ def test_token_ids():
     """Made-up texts: special tokens, blanks of all kinds, and a very long run of blanks."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, ids, rng = Tokenizer.from_file(file), packing.Ids(file), random.Random(11)
-    parts = ["<|endoftext|>", " ", "  ", "\n", "\t ", "\xa0", "\u2003", "\x1c", "\x85", "it's", "'ll", "don", "42", "\u0663", "é", "e\u0301", "語", "...", "_", "🙂", "\0"]
-    texts = ["a <|endoftext|> b", "", "a" + " " * 1_100_000 + "b", *("".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(5000))]
+    parts = ["<|endoftext|>", " ", "  ", "\n", "\t ", "\xa0", "\u2003", "\x1c", "\x85", "it's", "'ll", "don", "42", "\u0663", "é", "e\u0301", "語", "...", "_", "🙂", "\0", "\r\n", "'", "'S", "ʼs", "\u200b", "½", "x" * 300]
+    texts = ["a <|endoftext|> b", "", "a" + " " * 1_100_000 + "b", "ab" * 200_000, *("".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(5000))]
     for text in texts:
         assert np.frombuffer(ids.of(text), dtype=np.uint32).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
     assert np.frombuffer(ids.of(texts[0]), dtype=np.uint32).tolist() == [64, 220, 50256, 275]
