@@ -97,15 +97,17 @@ def join_sales_stock(groups: DataFrame, stock: DataFrame) -> DataFrame:
     return groups.join(stock, WEEK_KEYS, "left")
 
 
-def weekly_measures(joined: DataFrame, week_start: DataFrame, snapshots: str = "all") -> DataFrame:
+def weekly_measures(joined: DataFrame, week_start: DataFrame, snapshots: str = "all",
+                    helper: str = "first_sold_date_sk") -> DataFrame:
     """Anchor each week to its Sunday, apply the stock multiplicity, and
-    compute the twelve stored columns; weeks with no positive quantity go."""
+    compute the twelve stored columns; weeks with no positive quantity go.
+    The column ``helper`` is carried along."""
     mult = (F.greatest(F.coalesce(F.col("stock_rows"), F.lit(0)), F.lit(1))
             if snapshots == "all" else F.lit(1))
     anchored = joined.join(week_start, ["sold_yr_num", "sold_wk_num"], "inner")
     measured = anchored.select(
         "warehouse_sk", "item_sk", "sold_wk_sk", "sold_wk_num", "sold_yr_num",
-        "first_sold_date_sk",
+        helper,
         (F.col("qty") * mult).alias("sum_qty_wk"),
         (F.col("amt") * mult).alias("amt_exact"),
         (F.col("profit") * mult).alias("profit_exact"),
@@ -120,7 +122,7 @@ def weekly_measures(joined: DataFrame, week_start: DataFrame, snapshots: str = "
         "inv_qty_wk",
         weeks_of_supply("inv_qty_wk", "sum_qty_wk").alias("wks_sply"),
         low_stock_flag("sum_qty_wk", "inv_qty_wk").alias("low_stock_flg_wk"),
-        "first_sold_date_sk", "stock_rows",
+        helper, "stock_rows",
     )
 
 
@@ -154,3 +156,25 @@ def first_shortages(running: DataFrame, stock: DataFrame) -> DataFrame:
     joined = join_sales_stock(running, stock).withColumn("inv_qty_wk", zero_if_null("on_hand").cast("bigint"))
     return (joined.where(low_stock_flag("running_qty", "inv_qty_wk")).groupBy(*WEEK_KEYS, "inv_qty_wk")
             .agg(F.min("loaded_at").alias("alerted_at"), F.min_by("running_qty", "loaded_at").alias("qty_at_alert")))
+
+
+def weekly_changes(increments: DataFrame, calendar: DataFrame, stock: DataFrame) -> DataFrame:
+    """What each arrival day inserts into, updates in or deletes from the weekly fact.
+
+    ``increments`` has the week keys, ``arrival_date`` and what that day's lines add to ``qty``, ``amt`` and ``profit``
+    (in cents); returns subtract. Late lines change the fact from their arrival on. Running sums give the fact's row
+    after each day on which its group got lines, and each row is compared with the one before.
+    """
+    by_day = increments.groupBy(*WEEK_KEYS, "arrival_date").agg(*(F.sum(c).alias(c) for c in ("qty", "amt", "profit")))
+    so_far = Window.partitionBy(*WEEK_KEYS).orderBy("arrival_date")
+    sums = by_day.select(*WEEK_KEYS, "arrival_date", *(F.sum(c).over(so_far).alias(c) for c in ("qty", "amt", "profit")))
+    rows = weekly_measures(join_sales_stock(sums, stock), week_starts(calendar), helper="arrival_date")
+    fact = F.struct(*WEEKLY_SALES_INVENTORY_COLUMNS)
+    states = rows.select(*WEEK_KEYS, "arrival_date", fact.alias("now")).unionByName(
+        sums.where("qty <= 0").select(*WEEK_KEYS, "arrival_date"), allowMissingColumns=True)
+    compared = states.withColumn("before", F.lag("now").over(so_far)).where(~F.col("now").eqNullSafe(F.col("before")))
+    change = F.when(F.col("before").isNull(), "insert").when(F.col("now").isNull(), "delete").otherwise("update")
+    key = ["warehouse_sk", "item_sk", "sold_wk_sk"]
+    return compared.select(
+        "arrival_date", *(F.coalesce(F.col("now")[c], F.col("before")[c]).alias(c) for c in key), change.alias("change"),
+        *(F.col("now")[c].alias(c) for c in WEEKLY_SALES_INVENTORY_COLUMNS if c not in key))

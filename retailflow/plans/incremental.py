@@ -6,10 +6,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from retailflow.functions.measures import (
     amount_cents,
     cents,
+    day_key,
     utc_date,
     utc_day_key,
     utc_day_start,
@@ -30,7 +32,7 @@ from retailflow.operators.sales import (
     is_counted,
     sales_lines,
 )
-from retailflow.operators.weekly import weekly_sales_inventory
+from retailflow.operators.weekly import WEEK_KEYS, weekly_changes, weekly_sales_inventory, weekly_stock
 from retailflow.plans.context import JobContext
 from retailflow.plans.facts import DAILY_TABLE, WEEKLY_TABLE, daily_sales
 from retailflow.schemas import (
@@ -261,3 +263,53 @@ def late_rows_missed_by_refresh(spark: SparkSession, raw_folder: str) -> DataFra
     missed = rf.missed_lines(lines, schedule)
     return missed.groupBy("channel", "sold_date_sk", "arrival_date").agg(
         F.count(F.lit(1)).alias("missed_lines"), F.sum("qty").cast("bigint").alias("missed_qty"))
+
+
+# -- changes of the weekly fact ------------------------------------------------------------
+
+WEEK, UPTO = "week", "upto_key"
+WEEK_INCREMENTS = "intermediate.week_increments"
+WEEKLY_CHANGES = "analytics.weekly_fact_changes"
+WEEKLY_CURRENT = "analytics.weekly_sales_inventory_current"
+_INCREMENT_DDL = ("warehouse_sk bigint, item_sk bigint, sold_yr_num bigint, sold_wk_num bigint, sold_date_sk bigint, "
+                  f"arrival_date date, qty bigint, amt bigint, profit bigint, {UPTO} bigint, {WEEK} bigint")
+
+
+def apply_arrivals(ctx: JobContext, after: int | None, upto: int) -> DataFrame:
+    """Bring the weekly fact up to the arrival day ``upto`` and return the changes since the day ``after``.
+
+    Only lines that landed in between are read. They are summed, late and repeated ones included, and added to what is
+    stored for their weeks; of the fact, only these weeks are read and written again. A run that is
+    repeated writes the same increments, changes and weeks.
+    """
+    raw, store, calendar = ctx.raw, ctx.store, ctx.raw.date_dim
+    day = utc_day_key("loaded_at")
+    new = day <= upto if after is None else (day <= upto) & (day > after)
+    weeks = calendar.select(F.col("d_date_sk").alias("sold_date_sk"), F.col("yr_num").alias("sold_yr_num"),
+                            F.col("wk_num").alias("sold_wk_num"), (F.col("yr_num") * 100 + F.col("wk_num")).alias(WEEK))
+    lines = counted_lines(sales_lines(raw.catalog_sales.where(new), raw.web_sales.where(new)))
+    increments = (lines.join(weeks, "sold_date_sk").withColumn("arrival_date", utc_date("loaded_at"))
+                  .groupBy(*WEEK_KEYS, WEEK, "sold_date_sk", "arrival_date")
+                  .agg(F.sum("quantity").alias("qty"), F.sum("amt_cents").alias("amt"), F.sum("profit_cents").alias("profit")))
+    store.write_partition(increments, WEEK_INCREMENTS, UPTO, upto, partition_by=[WEEK])
+    held = store.read(WEEK_INCREMENTS, _INCREMENT_DDL).where(F.col(UPTO) <= upto)
+    touched = [row[WEEK] for row in held.where(F.col(UPTO) == upto).select(WEEK).distinct().collect()]
+    held = held.where(F.col(WEEK).isin(touched))
+
+    changes = weekly_changes(held, calendar, weekly_stock(raw.inventory, calendar))
+    first = F.lit(True) if after is None else day_key("arrival_date") > after
+    store.write_partition(changes.where(first), WEEKLY_CHANGES, UPTO, upto)
+    current = weekly_sales_inventory(held.drop("sold_yr_num", "sold_wk_num"), calendar, raw.inventory).withColumn(WEEK, F.col("sold_yr_num") * 100 + F.col("sold_wk_num"))
+    store.overwrite_partitions(current, WEEKLY_CURRENT, WEEK, touched)
+    return store.read(WEEKLY_CHANGES, StructType([*changes.schema.fields, StructField(UPTO, LongType())])).drop(UPTO)
+
+
+def weekly_fact_changes_by_arrival(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """The weekly fact's changes per arrival day: all days but the last in one run, then the last."""
+    ctx = JobContext.open(spark, raw_folder, "weekly-changes")
+    days = ctx.raw.catalog_sales.select("loaded_at").union(ctx.raw.web_sales.select("loaded_at")).select(utc_day_key("loaded_at").alias("day"))
+    last = days.agg(F.max("day")).first()[0] or 0
+    before = days.where(F.col("day") < last).agg(F.max("day")).first()[0]
+    if before is not None:
+        apply_arrivals(ctx, None, before)
+    return apply_arrivals(ctx, before, last)
