@@ -18,7 +18,7 @@ With ``k`` stock counts in a week the sales sums are multiplied by ``k``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.measures import (
@@ -31,6 +31,13 @@ from retailflow.functions.measures import (
 from retailflow.schemas import WEEKLY_SALES_INVENTORY_COLUMNS
 
 WEEK_KEYS = ["warehouse_sk", "item_sk", "sold_yr_num", "sold_wk_num"]
+# Weeks that tables kept by week store together.
+WEEKS_TOGETHER = 4
+
+
+def week_block(year: str, week: str) -> Column:
+    """Storage partition of a calendar week, which it never shares out: a few weeks of one year."""
+    return F.floor((F.col(year) * 100 + F.col(week)) / WEEKS_TOGETHER).cast("bigint")
 
 
 def weekly_sales_groups(sales: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ from retailflow.operators.sales import (
     is_counted,
     sales_lines,
 )
-from retailflow.operators.weekly import WEEK_KEYS, weekly_changes, weekly_sales_inventory, weekly_stock
+from retailflow.operators.weekly import WEEK_KEYS, week_block, weekly_changes, weekly_sales_inventory, weekly_stock
 from retailflow.plans.context import JobContext
 from retailflow.plans.facts import DAILY_TABLE, WEEKLY_TABLE, daily_sales
 from retailflow.schemas import (
@@ -267,12 +267,12 @@ def late_rows_missed_by_refresh(spark: SparkSession, raw_folder: str) -> DataFra
 
 # -- changes of the weekly fact ------------------------------------------------------------
 
-WEEK, UPTO = "week", "upto_key"
+WEEKS, UPTO = "weeks", "upto_key"
 WEEK_INCREMENTS = "intermediate.week_increments"
 WEEKLY_CHANGES = "analytics.weekly_fact_changes"
 WEEKLY_CURRENT = "analytics.weekly_sales_inventory_current"
 _INCREMENT_DDL = ("warehouse_sk bigint, item_sk bigint, sold_yr_num bigint, sold_wk_num bigint, sold_date_sk bigint, "
-                  f"arrival_date date, qty bigint, amt bigint, profit bigint, {UPTO} bigint, {WEEK} bigint")
+                  f"arrival_date date, qty bigint, amt bigint, profit bigint, {UPTO} bigint, {WEEKS} bigint")
 
 
 def apply_arrivals(ctx: JobContext, after: int | None, upto: int) -> DataFrame:
@@ -286,21 +286,21 @@ def apply_arrivals(ctx: JobContext, after: int | None, upto: int) -> DataFrame:
     day = utc_day_key("loaded_at")
     new = day <= upto if after is None else (day <= upto) & (day > after)
     weeks = calendar.select(F.col("d_date_sk").alias("sold_date_sk"), F.col("yr_num").alias("sold_yr_num"),
-                            F.col("wk_num").alias("sold_wk_num"), (F.col("yr_num") * 100 + F.col("wk_num")).alias(WEEK))
+                            F.col("wk_num").alias("sold_wk_num"), week_block("yr_num", "wk_num").alias(WEEKS))
     lines = counted_lines(sales_lines(raw.catalog_sales.where(new), raw.web_sales.where(new)))
     increments = (lines.join(weeks, "sold_date_sk").withColumn("arrival_date", utc_date("loaded_at"))
-                  .groupBy(*WEEK_KEYS, WEEK, "sold_date_sk", "arrival_date")
+                  .groupBy(*WEEK_KEYS, WEEKS, "sold_date_sk", "arrival_date")
                   .agg(F.sum("quantity").alias("qty"), F.sum("amt_cents").alias("amt"), F.sum("profit_cents").alias("profit")))
-    store.write_partition(increments, WEEK_INCREMENTS, UPTO, upto, partition_by=[WEEK])
+    store.write_partition(increments, WEEK_INCREMENTS, UPTO, upto, partition_by=[WEEKS])
     held = store.read(WEEK_INCREMENTS, _INCREMENT_DDL).where(F.col(UPTO) <= upto)
-    touched = [row[WEEK] for row in held.where(F.col(UPTO) == upto).select(WEEK).distinct().collect()]
-    held = held.where(F.col(WEEK).isin(touched))
+    touched = [row[WEEKS] for row in held.where(F.col(UPTO) == upto).select(WEEKS).distinct().collect()]
+    held = held.where(F.col(WEEKS).isin(touched))
 
     changes = weekly_changes(held, calendar, weekly_stock(raw.inventory, calendar))
     first = F.lit(True) if after is None else day_key("arrival_date") > after
     store.write_partition(changes.where(first), WEEKLY_CHANGES, UPTO, upto)
-    current = weekly_sales_inventory(held.drop("sold_yr_num", "sold_wk_num"), calendar, raw.inventory).withColumn(WEEK, F.col("sold_yr_num") * 100 + F.col("sold_wk_num"))
-    store.overwrite_partitions(current, WEEKLY_CURRENT, WEEK, touched)
+    current = weekly_sales_inventory(held.drop("sold_yr_num", "sold_wk_num"), calendar, raw.inventory).withColumn(WEEKS, week_block("sold_yr_num", "sold_wk_num"))
+    store.overwrite_partitions(current, WEEKLY_CURRENT, WEEKS, touched)
     return store.read(WEEKLY_CHANGES, StructType([*changes.schema.fields, StructField(UPTO, LongType())])).drop(UPTO)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from retailflow.operators.incremental import PERIOD_COLUMN, period_of, period_value
 from retailflow.operators.refresh import arrival_maxima, marks_per_arrival
 from retailflow.operators.sales import CHANNEL_PREFIX, conform_channel, counted_lines, drop_reason, is_counted
-from retailflow.operators.weekly import WEEK_KEYS, first_shortages, running_quantities, weekly_stock
+from retailflow.operators.weekly import WEEK_KEYS, first_shortages, running_quantities, week_block, weekly_stock
 from retailflow.plans import customers as cust_jobs
 from retailflow.plans.context import JobContext
 from retailflow.plans.incremental import line_arrivals, rebuild_facts_since
@@ -143,12 +143,12 @@ def landed_sales_lines(ctx: JobContext) -> DataFrame:
 
 # -- low-stock alerts ----------------------------------------------------------------
 
-WEEK = "week"
+WEEKS = "weeks"
 ALERT_DDL = ("warehouse_sk bigint, item_sk bigint, sold_yr_num bigint, sold_wk_num bigint, inv_qty_wk bigint, "
              f"alerted_at timestamp, qty_at_alert bigint, {BATCH} bigint")
 _QUANTITY_DDL = ("warehouse_sk bigint, item_sk bigint, sold_yr_num bigint, sold_wk_num bigint, loaded_at timestamp, "
-                 f"qty bigint, {BATCH} bigint, {WEEK} bigint")
-_ARRIVAL_DDL = f"channel string, {WEEK} bigint, loaded_at timestamp, {BATCH} bigint"
+                 f"qty bigint, {BATCH} bigint, {WEEKS} bigint")
+_ARRIVAL_DDL = f"channel string, {WEEKS} bigint, loaded_at timestamp, {BATCH} bigint"
 
 
 def _complete_until(arrivals: DataFrame) -> dt.datetime | None:
@@ -170,8 +170,8 @@ def _due_alerts(ctx: JobContext, stock: DataFrame, batch_id: int | None = None)
     new = F.lit(True) if settled is None else F.col("loaded_at") >= F.lit(settled)
     if batch_id is not None:
         new = new | (F.col(BATCH) == batch_id)
-    weeks = [row[WEEK] for row in arrivals.where(new).select(WEEK).distinct().collect()]
-    sold = ctx.store.read(WEEK_QUANTITIES, _QUANTITY_DDL).where(known & F.col(WEEK).isin(weeks))
+    weeks = [row[WEEKS] for row in arrivals.where(new).select(WEEKS).distinct().collect()]
+    sold = ctx.store.read(WEEK_QUANTITIES, _QUANTITY_DDL).where(known & F.col(WEEKS).isin(weeks))
     running = running_quantities(sold)
     if batch_id is not None:
         until = _complete_until(arrivals)
@@ -189,15 +189,15 @@ def low_stock_batch(ctx: JobContext, calendar: DataFrame, inventory: DataFrame):
     quantities by batch and landing time; a replayed batch writes the same rows again.
     """
     weeks = calendar.select(F.col("d_date_sk").alias("sold_date_sk"), F.col("yr_num").alias("sold_yr_num"),
-                            F.col("wk_num").alias("sold_wk_num"), (F.col("yr_num") * 100 + F.col("wk_num")).alias(WEEK))
+                            F.col("wk_num").alias("sold_wk_num"), week_block("yr_num", "wk_num").alias(WEEKS))
     stock = weekly_stock(inventory, calendar)
 
     def handle(lines: DataFrame, batch_id: int) -> None:
         dated = lines.where(is_counted()).join(weeks, "sold_date_sk")
-        sums = dated.groupBy("channel", *WEEK_KEYS, WEEK, "loaded_at").agg(F.sum("quantity").alias("qty"))
+        sums = dated.groupBy("channel", *WEEK_KEYS, WEEKS, "loaded_at").agg(F.sum("quantity").alias("qty"))
         sums, _ = ctx.store.stage(sums, "week-quantities")
-        ctx.store.write_partition(sums.drop("channel"), WEEK_QUANTITIES, BATCH, batch_id, partition_by=[WEEK])
-        _by_batch(ctx, sums.groupBy("channel", WEEK).agg(F.max("loaded_at").alias("loaded_at")), WEEK_ARRIVALS, batch_id)
+        ctx.store.write_partition(sums.drop("channel"), WEEK_QUANTITIES, BATCH, batch_id, partition_by=[WEEKS])
+        _by_batch(ctx, sums.groupBy("channel", WEEKS).agg(F.max("loaded_at").alias("loaded_at")), WEEK_ARRIVALS, batch_id)
         _by_batch(ctx, _due_alerts(ctx, stock, batch_id), LOW_STOCK_ALERTS, batch_id)
     return handle
 
