@@ -45,7 +45,7 @@ ARTICLE = (("article", ""), ("article", "post"), ("main", ""), ("main", "content
 
 def _compose(rng: random.Random) -> str:
     """A page of made-up words; each text of the article starts with the letter Q."""
-    top = rng.randint(2, 6)
+    top, brief = rng.randint(2, 6), rng.random() < 0.35
     word = lambda: "".join(rng.choice(("a", "ne", "ri", "to", "l", "sha", "ent", "s")) for _ in range(rng.randint(1, top)))
     words = lambda low, high: " ".join(word() for _ in range(rng.randint(low, high)))
 
@@ -61,7 +61,8 @@ def _compose(rng: random.Random) -> str:
         return f"<{tag}{mark}>{inside}</{tag}>"
 
     def paragraph() -> str:
-        text = "Q " + ". ".join(words(1, 30) for _ in range(int(rng.paretovariate(0.9)) % 60 + 1)) + "."
+        sentences = 1 if brief else int(rng.paretovariate(0.9)) % 60 + 1
+        text = "Q " + ". ".join(words(1, rng.choice((2, 12)) if brief else 30) for _ in range(sentences)) + "."
         kind = rng.random()
         if kind < 0.08:
             return f"<ul><li>{text}</li><li>Q {words(2, 12)}</li></ul>"
@@ -69,7 +70,7 @@ def _compose(rng: random.Random) -> str:
 
     some = lambda most: "".join(around() for _ in range(rng.randint(0, most)))
     tag, name = rng.choice(ARTICLE)
-    body = [f"<h1>Q {words(2, 12)}</h1>"] * (rng.random() < 0.8) + [paragraph() for _ in range(rng.choice((1, int(rng.paretovariate(0.7)) % 50 + 1)))]
+    body = [f"<h1>Q {words(2, 12)}</h1>"] * (rng.random() < 0.8) + [paragraph() for _ in range(rng.choice((1, int(rng.paretovariate(0.7)) % (8 if brief else 50) + 1)))]
     if rng.random() < 0.4:
         body.insert(rng.randint(1, len(body)), around())
     article = f"<{tag}{name and f' class={name!r}'}>{''.join(body)}</{tag}>"
