@@ -2,14 +2,17 @@
 
 A rule decides for its host, all subdomains and every path that starts with the
 rule's. URLs without a rule are searched for terms by one Aho-Corasick pass. A
-term counts only where no letter touches it; a strict term outweighs the limit by
-itself, soft terms must meet in several different ones.
+term counts only where no letter touches it, and the words of a phrase may be parted
+by any signs; a strict term reaches the limit by itself, soft terms must meet in
+several different ones.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from pathlib import Path
 from urllib.parse import unquote
 
 import ahocorasick
@@ -19,13 +22,15 @@ from pyspark.sql import functions as F
 
 from retailflow.llm.columns import ascii_lower
 
-#: Weights by term. One of 2 blocks at once; of weight 1 it takes two different ones.
-TERMS = {
-    **dict.fromkeys(("porn", "porno", "xxx", "hentai", "camgirls", "casino", "warez", "keygen"), 2),
-    **dict.fromkeys(("adult", "sex", "sexy", "nude", "escort", "dating", "bet", "betting", "poker", "slots",
-                     "bonus", "crack", "cracked", "serial", "torrent", "free", "download", "pills", "loan"), 1),
-}
+#: Summed weight that blocks a URL.
 LIMIT = 2
+_BETWEEN_WORDS = re.compile(r"[\W\d_]+")
+
+
+def read_terms(path: str | Path = Path(__file__).with_name("url_terms.txt")) -> dict[str, int]:
+    """Weights by term, from lines of a weight, a language and the terms; ``#`` starts a comment line."""
+    lines = [line.split() for line in Path(path).read_text(encoding="utf-8").splitlines() if not line.startswith("#")]
+    return {term: int(line[0]) for line in lines for term in line[2:]}
 
 
 @dataclass(frozen=True)
@@ -46,32 +51,30 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 def weigh(url: str, terms: ahocorasick.Automaton) -> int:
     """Summed weight of the different terms that stand free in the URL."""
-    text = unquote(url).lower()
-    hits = {}
-    for last, (term, weight) in terms.iter(text):
-        first = last - len(term) + 1
-        if not text[:first][-1:].isalpha() and not text[last + 1:last + 2].isalpha():
-            hits[term] = weight
-    return sum(hits.values())
+    text = f"-{_BETWEEN_WORDS.sub('-', unquote(url).lower())}-"
+    return sum(dict(found for _, found in terms.iter(text)).values()) if len(terms) else 0
 
 
 def automaton(weights: Mapping[str, int]) -> ahocorasick.Automaton:
     terms = ahocorasick.Automaton()
     for term, weight in weights.items():
-        terms.add_word(term, (term, weight))
+        terms.add_word(f"-{term}-", (term, weight))
     terms.make_automaton()
     return terms
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = (), terms: Mapping[str, int] = TERMS,
+def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = (), terms: Mapping[str, int] | None = None,
                limit: int = LIMIT, url: str = "url") -> DataFrame:
     """One row per page: ``page`` (all its columns), host, path, rule, weight, verdict.
 
+    ``terms`` are weights by lower-case term, the words of a phrase joined by hyphens;
+    the default is the vocabulary of ``url_terms.txt``.
+
     A NULL url, or one without ``://``, has an empty host and path and meets no
     rule; the vocabulary still reads it (NULL weighs 0 and is allowed). Of two
     rules with the same site the first wins. Repeated rows are each judged.
     """
-    weights = dict(terms)
+    weights = read_terms() if terms is None else dict(terms)
 
     @F.pandas_udf("long")
     def weight(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -28,6 +28,36 @@ def test_urls(spark):
     assert [found[i][3] for i in (6, 7, 8, 9)] == ["block", "allow", "block", "allow"]
 
 
+def test_url_vocabulary():
+    terms = urls.automaton(urls.read_terms())
+    blocked = ["http://free-bets.example/", "http://cheap.pills.example/a", "https://x.example/Online_Poker?p=1", "http://a.example/sexe/gratuit",
+               "http://a.example/%D0%BA%D0%B0%D0%B7%D0%B8%D0%BD%D0%BE", "http://sportwetten24.example/", "http://a.example/nude/webcam"]
+    allowed = ["https://www.essex.example/free", "http://a.example/adult-education", "http://a.example/spam-filter", "http://farm.example/free-range",
+               "http://alphabet.example/betty", "http://a.example/download/data.csv", "http://a.example/kredit", "http://paris.example/sport",
+               "http://a.example/how-to-bet-on-yourself", "http://a.example/serials/crackers", ""]
+    assert [url for url in blocked if urls.weigh(url, terms) < urls.LIMIT] == []
+    assert [url for url in allowed if urls.weigh(url, terms) >= urls.LIMIT] == []
+
+
+def test_url_rules_against_plain_search(spark):
+    """Empty tables, a column of the result's own name, and every rule tried on every url."""
+    sites = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+    found = [f"http://{host}{path}" for host in ("org", "example.org", "a.example.org", "anexample.org", "x.com", "com") for path in
+             ("", "/", "/es", "/es/a", "/en/12", "/fr/", "/de/b", "/de?x=/de/", "/fr#/")]
+    rules = [urls.UrlRule(verdict, site) for site, verdict in sites.items()]
+    judged = urls.judge_urls(spark.createDataFrame([(url, "mine") for url in found], "url string, verdict string"), rules, {})
+
+    def longest(url: str) -> str | None:
+        host, slash, path = url.split("://")[1].split("?")[0].split("#")[0].partition("/")
+        fits = [site for site in sites if f".{host}".endswith("." + site.split("/")[0])
+                and (slash + path).startswith(site[site.index("/"):])]
+        return max(fits, key=len, default=None)
+
+    rows = {row.page.url: (row.rule, row.verdict, row.page.verdict) for row in judged.collect()}
+    assert rows == {url: (longest(url), sites.get(longest(url), "allow"), "mine") for url in found}
+    assert urls.judge_urls(spark.createDataFrame([], "url string"), rules).count() == 0
+
+
 def test_archive_round_trip(spark):
     big = "made-up page é " * 20
     rows = [(3, "http://a/\n", big), (1, None, big), (2, "u", "small"), (5, "u", "small"), (4, "u", None), (None, "u", big)]
@@ -80,6 +110,24 @@ def test_articles_without_optional_tags():
         wanted, wanted, "A bare fragment of text.", "Text right after the title."]
 
 
+def test_short_articles():
+    """Hand-written pages whose article has a few words only."""
+    trees, vocabulary = articles.fit_trees()
+    pages = {
+        "<nav><a href=/>Home</a> <a href=/b>Blog</a></nav><main><h1>Closed on Monday</h1><p>The library stays closed.</p></main>"
+        "<footer>Contact us</footer>": "Closed on Monday\nThe library stays closed.",
+        "<div id=menu><ul><li><a href=a>Start</a></li><li><a href=b>News</a></li></ul></div><div class=content><p>Rain is expected tonight.</p>"
+        "</div><div class=sidebar><h3>Popular</h3><ul><li><a href=x>Ten tips for spring</a></li></ul></div>": "Rain is expected tonight.",
+        "<header><h2>Daily Paper</h2></header><article><h1>Correction</h1><p>An earlier version gave the wrong date. The fair opens on the third "
+        "of May, not on the second. We regret the mistake.</p></article><section class=comments><h3>Comments</h3><p>Thanks for the note, I nearly "
+        "missed it!</p></section>": "Correction\nAn earlier version gave the wrong date. The fair opens on the third of May, not on the second. "
+                                    "We regret the mistake.",
+        "<div class=cookie-banner><p>We use cookies to improve this site.</p></div><div class=post-content><h2>Lost cat</h2><p>Grey, four years "
+        "old.</p><p>Call 555 0100.</p></div>": "Lost cat\nGrey, four years old.\nCall 555 0100.",
+        "<nav><a href=/>Home</a></nav><article><p>Sold out.</p></article><footer><p>All rights reserved.</p></footer>": "Sold out."}
+    assert articles.main_texts([f"<html><body>{page}</body></html>" for page in pages], trees, vocabulary) == list(pages.values())
+
+
 @pytest.mark.parametrize("width", [22, 24])
 def test_vector_links_with_long_keys(spark, width):
     """Pairs right above the threshold are found with the keys of a table of many millions of vectors."""
