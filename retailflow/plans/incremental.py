@@ -89,6 +89,7 @@ def refresh_facts(ctx: JobContext, lines: DataFrame, first_step_key: int | None,
     if first_step_key is not None and not (store.exists(DAILY_TABLE) and store.exists(WEEKLY_TABLE)):
         _first_load(ctx, lines, first_step_key, calendar, inventory)
         return
+    store.finish_publication()
     daily0, weekly0 = _stored(ctx)
     h1 = partitioned_high_water_mark(daily0, "sold_date_sk", store.partition_values(daily0, PERIOD_COLUMN)) or 0
     w1 = partitioned_high_water_mark(weekly0, "sold_wk_sk", store.partition_values(weekly0, PERIOD_COLUMN)) or 0
@@ -112,13 +113,12 @@ def refresh_facts(ctx: JobContext, lines: DataFrame, first_step_key: int | None,
     daily_keep = daily0.where((F.col(PERIOD_COLUMN) == daily_part) & (F.col("sold_date_sk") < h1))
     daily_out = (daily_keep.select(*DAILY_SALES_COLUMNS).unionByName(daily_new)
                            .withColumn(PERIOD_COLUMN, period_of("sold_date_sk")))
-    daily_staged, _ = store.stage(daily_out, "daily_refresh", partition_by=[PERIOD_COLUMN])
+    daily_staged, daily_folder = store.stage(daily_out, "daily_refresh", partition_by=[PERIOD_COLUMN])
     # The marks are the largest keys stored, so the mark's partition is the
     # only stored one that a refresh rewrites.
     touched_daily = {daily_part} if h1 else set()
     if not weekly:
-        store.overwrite_partitions(daily_staged, DAILY_TABLE, PERIOD_COLUMN, touched_daily,
-                                   store.partition_values(daily_staged, PERIOD_COLUMN))
+        store.publish_partitions(PERIOD_COLUMN, {DAILY_TABLE: (daily_staged, daily_folder, touched_daily)})
         return
 
     # Weekly: weeks from the weekly mark on, over the refreshed daily rows
@@ -135,13 +135,11 @@ def refresh_facts(ctx: JobContext, lines: DataFrame, first_step_key: int | None,
     weekly_keep = weekly0.where((F.col(PERIOD_COLUMN) == weekly_part) & (F.col("sold_wk_sk") < w1))
     weekly_out = (weekly_keep.select(*WEEKLY_SALES_INVENTORY_COLUMNS).unionByName(weekly_new)
                              .withColumn(PERIOD_COLUMN, period_of("sold_wk_sk")))
-    weekly_staged, _ = store.stage(weekly_out, "weekly_refresh", partition_by=[PERIOD_COLUMN])
+    weekly_staged, weekly_folder = store.stage(weekly_out, "weekly_refresh", partition_by=[PERIOD_COLUMN])
 
-    touched_weekly = {weekly_part} if w1 else set()
-    store.overwrite_partitions(daily_staged, DAILY_TABLE, PERIOD_COLUMN, touched_daily,
-                               store.partition_values(daily_staged, PERIOD_COLUMN))
-    store.overwrite_partitions(weekly_staged, WEEKLY_TABLE, PERIOD_COLUMN, touched_weekly,
-                               store.partition_values(weekly_staged, PERIOD_COLUMN))
+    store.publish_partitions(PERIOD_COLUMN, {
+        DAILY_TABLE: (daily_staged, daily_folder, touched_daily),
+        WEEKLY_TABLE: (weekly_staged, weekly_folder, {weekly_part} if w1 else set())})
 
 
 def _first_load(ctx: JobContext, lines: DataFrame, first_step_key: int,
@@ -177,17 +175,19 @@ def rebuild_facts_since(ctx: JobContext, lines: DataFrame, marks: DataFrame, fir
         "warehouse_sk", "item_sk", "sold_date_sk", F.col("qty").alias("quantity"),
         F.col("amt").alias("amt_cents"), F.col("profit").alias("profit_cents"))
     daily = daily_fact(attach_sales_week(aggregate_daily(fresh), calendar))
-    daily, _ = store.stage(daily.withColumn(PERIOD_COLUMN, period_of("sold_date_sk")), "daily_refresh",
-                           partition_by=[PERIOD_COLUMN])
+    daily, daily_folder = store.stage(daily.withColumn(PERIOD_COLUMN, period_of("sold_date_sk")), "daily_refresh",
+                                      partition_by=[PERIOD_COLUMN])
     sales = daily_sales(daily)
     # Periods hold whole weeks, so no earlier stock count belongs to these weeks.
     weekly = weekly_sales_inventory(sales, calendar, inventory.where(F.col("inv_date_sk") >= F.lit(start)))
-    weekly, _ = store.stage(weekly.withColumn(PERIOD_COLUMN, period_of("sold_wk_sk")), "weekly_refresh",
-                            partition_by=[PERIOD_COLUMN])
-    for table, ddl, rows in ((DAILY_TABLE, DAILY_STORED_DDL, daily), (WEEKLY_TABLE, WEEKLY_STORED_DDL, weekly)):
-        stored = store.partition_values(store.read(table, ddl), PERIOD_COLUMN)
-        store.overwrite_partitions(rows, table, PERIOD_COLUMN, {p for p in stored if p >= period_value(first_day)},
-                                   store.partition_values(rows, PERIOD_COLUMN))
+    weekly, weekly_folder = store.stage(weekly.withColumn(PERIOD_COLUMN, period_of("sold_wk_sk")), "weekly_refresh",
+                                        partition_by=[PERIOD_COLUMN])
+    replaced = {
+        table: {p for p in store.partition_values(store.read(table, ddl), PERIOD_COLUMN) if p >= period_value(first_day)}
+        for table, ddl in ((DAILY_TABLE, DAILY_STORED_DDL), (WEEKLY_TABLE, WEEKLY_STORED_DDL))}
+    store.publish_partitions(PERIOD_COLUMN, {
+        DAILY_TABLE: (daily, daily_folder, replaced[DAILY_TABLE]),
+        WEEKLY_TABLE: (weekly, weekly_folder, replaced[WEEKLY_TABLE])})
 
 
 def arrival_keys(lines: DataFrame) -> list[int]:
@@ -215,6 +215,7 @@ def restate_daily_since(ctx: JobContext, first_day: int) -> DataFrame:
     """Replace the stored daily fact from ``first_day`` on with a full
     recomputation over all lines; earlier partitions are not opened."""
     raw = ctx.raw
+    ctx.store.finish_publication()
     daily0 = ctx.store.read(DAILY_TABLE, DAILY_STORED_DDL)
     lines = counted_lines(sales_lines(raw.catalog_sales, raw.web_sales)).where(
         F.col("sold_date_sk") >= F.lit(first_day))
@@ -222,10 +223,9 @@ def restate_daily_since(ctx: JobContext, first_day: int) -> DataFrame:
     part = period_value(first_day)
     keep = daily0.where((F.col(PERIOD_COLUMN) == part) & (F.col("sold_date_sk") < first_day))
     out = keep.select(*DAILY_SALES_COLUMNS).unionByName(fresh).withColumn(PERIOD_COLUMN, period_of("sold_date_sk"))
-    staged, _ = ctx.store.stage(out, "daily_restate", partition_by=[PERIOD_COLUMN])
+    staged, folder = ctx.store.stage(out, "daily_restate", partition_by=[PERIOD_COLUMN])
     touched = {p for p in ctx.store.partition_values(daily0, PERIOD_COLUMN) if p >= part} if ctx.store.exists(DAILY_TABLE) else set()
-    ctx.store.overwrite_partitions(staged, DAILY_TABLE, PERIOD_COLUMN, touched,
-                                   ctx.store.partition_values(staged, PERIOD_COLUMN))
+    ctx.store.publish_partitions(PERIOD_COLUMN, {DAILY_TABLE: (staged, folder, touched)})
     return ctx.store.read(DAILY_TABLE).select(*DAILY_SALES_COLUMNS)
 
 

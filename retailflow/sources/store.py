@@ -11,11 +11,13 @@ and the customer dimension). Plain Parquet has no row-level ``DELETE`` or
   be rebuilt from its own earlier rows;
 * period-wise replacement uses dynamic partition overwrite, which rewrites
   only the partitions that the new rows touch and leaves all others as they
-  are on disk.
+  are on disk. Its rows are staged first and the staged folders are logged, so
+  that ``finish_publication`` completes a replacement that was cut off.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable
 
@@ -28,6 +30,9 @@ from pyspark.sql.types import StructType
 NAMESPACES = ("raw", "intermediate", "analytics")
 # One row per replacement: its number, the new folder, and what the rows cover.
 VERSION_DDL = "number bigint, folder string, upto string"
+# One row when staged rows start to replace partitions, and one when all of them have.
+PUBLICATION_DDL = ("id string, done boolean, changes array<struct<staged: string, schema: string, target: string, "
+                   "partition_col: string, touched: array<bigint>>>")
 
 
 class TableStore:
@@ -176,26 +181,76 @@ class TableStore:
         an empty file, so removed periods do not linger. Untouched partitions
         are never opened.
         """
+        self._overwrite(df, self.path(name), partition_col, touched, present)
+        self._schemas[name] = df.schema
+
+    def publish_partitions(self, partition_col: str, changes: dict[str, tuple[DataFrame, str, set[int]]]) -> None:
+        """Replace partitions of several tables with staged rows, as one step.
+
+        ``changes`` gives each table its staged rows and their folder (from ``stage``)
+        and the partitions they replace. If the run ends in between, the tables are
+        mixed until ``finish_publication`` runs.
+        """
+        self.finish_publication()
+        entry = (uuid.uuid4().hex, False, [
+            (folder, staged.schema.json(), self.path(name), partition_col, sorted(touched))
+            for name, (staged, folder, touched) in changes.items()])
+        self._log_publication(entry)
+        self._publish(entry)
+        self._schemas.update({name: staged.schema for name, (staged, _, _) in changes.items()})
+
+    def finish_publication(self) -> None:
+        """Complete a replacement of partitions that was cut off. Call it before reading
+        tables that ``publish_partitions`` writes, if the rows read decide what is written."""
+        try:
+            log = self.spark.read.schema(PUBLICATION_DDL).parquet(f"{self.root}/_publications")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return
+        # Each publication finishes the one before, so one at most is open.
+        for entry in log.join(log.where("done").select("id"), "id", "left_anti").collect():
+            self._publish(entry)
+
+    def _publish(self, entry: tuple) -> None:
+        for staged, schema, target, partition_col, touched in entry[2]:
+            rows = self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(staged)
+            self._overwrite(rows, target, partition_col, touched, self.partition_values(rows, partition_col))
+        self._log_publication((entry[0], True, []))
+
+    def _log_publication(self, entry: tuple) -> None:
+        (self.spark.createDataFrame([entry], PUBLICATION_DDL).coalesce(1)
+             .write.mode("append").parquet(f"{self.root}/_publications"))
+
+    def _overwrite(self, df: DataFrame, path: str, partition_col: str, touched: Iterable, present: set | None) -> None:
         touched = sorted(set(touched))
         if present is None and touched:
             present = {r[0] for r in df.select(partition_col).distinct().collect()}
         (df.write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(partition_col)
-           .parquet(self.path(name)))
-        self._schemas[name] = df.schema
-        if not touched:
-            return
+           .parquet(path))
         data_schema = StructType([f for f in df.schema.fields if f.name != partition_col])
         for value in touched:
             if value not in present:
                 (self.spark.createDataFrame([], data_schema)
                      .write.mode("overwrite")
-                     .parquet(f"{self.path(name)}/{partition_col}={value}"))
+                     .parquet(f"{path}/{partition_col}={value}"))
 
     # -- session catalog ------------------------------------------------------
-    def create_namespace(self, namespace: str) -> None:
-        """Create the catalog database for a namespace, located under the root."""
+    def create_namespace(self, namespace: str, replace: bool = False) -> None:
+        """Create the catalog database for a namespace, located under the root.
+
+        ``replace`` empties an existing one: its entries go, the stored rows behind
+        them stay. A table whose rows the catalog itself keeps is an error.
+        """
+        if replace and self.spark.catalog.databaseExists(namespace):
+            tables = [table for table in self.spark.catalog.listTables(namespace) if not table.isTemporary]
+            kept = [table.name for table in tables if table.tableType == "MANAGED"]
+            if kept:
+                raise ValueError(f"{namespace} holds tables whose rows would be lost: {', '.join(kept)}")
+            for table in tables:
+                self.spark.sql(f"DROP {'VIEW' if table.tableType == 'VIEW' else 'TABLE'} `{namespace}`.`{table.name}`")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{self.root}/{namespace}'")
 
     def register_table(self, name: str) -> None:

@@ -8,12 +8,14 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from retailflow.operators.incremental import period_value
 from retailflow.plans import incremental as I
 from retailflow.plans.context import JobContext
 from retailflow.plans.facts import DAILY_TABLE, WEEKLY_TABLE
 from retailflow.schemas import DAILY_SALES_COLUMNS, WEEKLY_SALES_INVENTORY_COLUMNS
+from retailflow.sources.store import TableStore
 
 KEYS = ["warehouse_sk", "item_sk"]
 
@@ -264,3 +266,31 @@ def test_moving_lines_between_channels_changes_nothing(spark, small, tmp_path):
     before = build_daily_sales(cs, ws, cal).collect()
     after = build_daily_sales(cs.where(F.col("cs_order_number") % 2 != 0), ws.unionByName(as_web), cal).collect()
     assert _sorted(map(tuple, before)) == _sorted(map(tuple, after))
+
+
+def test_refresh_cut_off_while_it_writes_is_mended_by_the_next(spark, small, tmp_path, monkeypatch):
+    """The stop comes after the mark's period has gone and before its new rows are there."""
+    def facts(root):
+        store = JobContext.open(spark, small, "stop", root).store
+        return [_sorted(store.read(table, ddl).collect()) for table, ddl in
+                ((DAILY_TABLE, I.DAILY_STORED_DDL), (WEEKLY_TABLE, I.WEEKLY_STORED_DDL))]
+
+    roots, publish = [str(tmp_path / "whole"), str(tmp_path / "stopped")], TableStore._overwrite
+    for root in roots:
+        ctx = JobContext.open(spark, small, "stop", root)
+        lines = I.landed_lines(ctx.raw.catalog_sales, ctx.raw.web_sales)
+        keys = I.arrival_keys(lines)
+        I.refresh_facts(ctx, lines.where(F.col("arrival_key") < keys[-1]), keys[0], ctx.raw.date_dim, ctx.raw.inventory)
+
+        def lose_the_period(self, df, path, column, touched, present):
+            publish(self, df.limit(0), path, column, touched, set())
+            raise RuntimeError("made up for the test")
+
+        if root == roots[1]:
+            monkeypatch.setattr(TableStore, "_overwrite", lose_the_period)
+            with pytest.raises(RuntimeError):
+                I.refresh_facts(ctx, lines, keys[-1], ctx.raw.date_dim, ctx.raw.inventory)
+            monkeypatch.setattr(TableStore, "_overwrite", publish)
+            ctx = JobContext.open(spark, small, "stop", root)
+        I.refresh_facts(ctx, lines, keys[-1], ctx.raw.date_dim, ctx.raw.inventory)
+    assert facts(roots[0]) == facts(roots[1])

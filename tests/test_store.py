@@ -71,3 +71,44 @@ def test_a_table_can_be_rebuilt_from_its_own_rows(spark):
     store.replace_table_as(spark.range(5), "raw.t")
     store.replace_table_as(store.read("raw.t").where("id > 2"), "raw.t")
     assert TableStore(spark, root).read("raw.t").count() == 2
+
+
+def test_a_replacement_cut_off_between_tables_is_finished(spark, monkeypatch):
+    root = new_run_root(spark, "store")
+    store = TableStore(spark, root)
+    for name in ("raw.one", "raw.two"):
+        store.replace_table_as(spark.range(6).selectExpr("id", "id % 3 AS period"), name, partition_by=["period"])
+    changes = {name: (*store.stage(spark.range(10, 12).selectExpr("id", "1L AS period"), "new", ["period"]), {1, 2})
+               for name in ("raw.one", "raw.two")}
+    overwrite, targets = TableStore._overwrite, []
+
+    def stop_at_the_second(self, df, path, *rest):
+        targets.append(path)
+        if len(targets) == 2:
+            raise RuntimeError("made up for the test")
+        overwrite(self, df, path, *rest)
+
+    monkeypatch.setattr(TableStore, "_overwrite", stop_at_the_second)
+    with pytest.raises(RuntimeError):
+        store.publish_partitions("period", changes)
+    monkeypatch.setattr(TableStore, "_overwrite", overwrite)
+    ids = lambda name: sorted(row.id for row in TableStore(spark, root).read(name).collect())
+    assert ids("raw.one") == [0, 3, 10, 11] and ids("raw.two") == [0, 1, 2, 3, 4, 5]
+    again = TableStore(spark, root)
+    again.finish_publication()
+    assert ids("raw.one") == ids("raw.two") == [0, 3, 10, 11]
+    # A finished replacement is never repeated over later rows.
+    again.append_rows(spark.range(20, 21).selectExpr("id", "1L AS period"), "raw.two", ["id", "period"], ["period"])
+    again.finish_publication()
+    assert ids("raw.two") == [0, 3, 10, 11, 20]
+
+
+def test_replaced_namespace_keeps_stored_rows(spark):
+    store = TableStore(spark, new_run_root(spark, "store"))
+    store.replace_table_as(spark.range(3), "emptied.numbers")
+    store.register_table("emptied.numbers")
+    store.create_namespace("emptied")
+    assert spark.catalog.tableExists("emptied.numbers")
+    store.create_namespace("emptied", replace=True)
+    assert not spark.catalog.tableExists("emptied.numbers") and spark.catalog.databaseExists("emptied")
+    assert store.read("emptied.numbers").count() == 3
