@@ -52,3 +52,17 @@ def test_heavy_items(spark, medium):
             assert item not in got
     for item, est in got.items():
         assert abs(est - dict(rows)[item]) <= 0.001 * n
+
+
+def test_customers_of_every_week_range(spark, small):
+    exact = duck(small).sql("""
+        WITH sold AS (SELECT cs_sold_date_sk AS day, cs_bill_customer_sk AS customer FROM catalog_sales
+                      UNION ALL SELECT ws_sold_date_sk, ws_bill_customer_sk FROM web_sales),
+             weeks AS (SELECT d_date_sk, MIN(d_date_sk) OVER (PARTITION BY yr_num, wk_num) AS wk FROM date_dim),
+             buyers AS (SELECT DISTINCT wk, customer FROM sold JOIN weeks ON day = d_date_sk WHERE customer IS NOT NULL),
+             named AS (SELECT DISTINCT wk FROM buyers)
+        SELECT a.wk, b.wk, COUNT(DISTINCT customer) FROM named a JOIN named b ON a.wk <= b.wk
+        JOIN buyers ON buyers.wk BETWEEN a.wk AND b.wk GROUP BY 1, 2""").fetchall()
+    found = {(row.first_wk_sk, row.last_wk_sk): row.approx_customers for row in A.approx_customers_by_week_range(spark, small).collect()}
+    assert len(found) == len(exact) > 100
+    assert all(abs(found[first, last] - count) <= 0.05 * count for first, last, count in exact)
