@@ -183,6 +183,28 @@ def replay_corrected(source: DataFrame) -> DataFrame:
     return _versioned(versions, F.col("extract_date"), F.col("ended"))
 
 
+def mend_history(history: DataFrame) -> DataFrame:
+    """One unbroken line of versions per customer, from a history with repeats, gaps or overlaps.
+
+    In order of their start, neighbouring rows with the same values become one version, which ends where the next one
+    starts. The last version is open if any of its rows is. A customer with different rows of one
+    start can't be put in order: its rows stay as stored, marked ``as_stored``.
+    """
+    in_order = Window.partitionBy(KEY).orderBy("start_date")
+    same_start = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    rows = history.select(KEY, "start_date", "end_date", F.struct(*VALUE_COLUMNS).alias("row"))
+    marked = (rows.withColumn("clash", F.min("row").over(same_start) != F.max("row").over(same_start))
+              .withColumn("as_stored", F.max("clash").over(Window.partitionBy(KEY)))
+              .withColumn("starts", F.col("as_stored") | ~F.col("row").eqNullSafe(F.lag("row").over(in_order)))
+              .withColumn("version", F.count_if("starts").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    versions = marked.groupBy(KEY, "as_stored", "version").agg(
+        F.first("row").alias("row"), F.min("start_date").alias("start_date"),
+        F.when(~F.bool_or(F.col("end_date").isNull()), F.max("end_date")).alias("last_end"))
+    following = F.lead("start_date").over(Window.partitionBy(KEY).orderBy("version"))
+    end = F.when(F.col("as_stored"), F.col("last_end")).otherwise(F.coalesce(following, "last_end"))
+    return versions.select(KEY, "row.*", "start_date", end.alias("end_date"), "as_stored").select(*SNAPSHOT_COLUMNS, "as_stored")
+
+
 def _side_by_side(snapshot: DataFrame, source: DataFrame) -> DataFrame:
     """Stored versions and source rows in one frame, told apart by ``is_source``."""
     return (snapshot.select(*SNAPSHOT_COLUMNS, F.lit(False).alias("is_source"))

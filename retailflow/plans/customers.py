@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailflow.operators import customers as cust
-from retailflow.operators.scd2 import REPLAYS, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, STEPS, unique_source_rows
+from retailflow.operators.scd2 import REPLAYS, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, STEPS, mend_history, unique_source_rows
 from retailflow.plans.context import JobContext
 from retailflow.schemas import CUSTOMER_COLUMNS
 from retailflow.sources.raw import RawTables
@@ -88,6 +88,13 @@ def _dimension(spark: SparkSession, raw_folder: str, label: str) -> DataFrame:
     return ctx.store.read(DIMENSION_TABLE).select(*cust.DIMENSION_COLUMNS)
 
 
+def _take_over_history(ctx: JobContext) -> DataFrame:
+    """Store the history that was kept so far, with midnight timestamps for its dates."""
+    history = ctx.raw.read("stored_customer_snapshot").select(
+        *CUSTOMER_COLUMNS, *[F.col(c).cast("timestamp_ntz").alias(c) for c in ("start_date", "end_date")])
+    return ctx.store.replace_table_as(history, SNAPSHOT_TABLE["literal"])
+
+
 # -- query entry points ---------------------------------------------------------
 
 def scd2_customer_snapshot(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -109,9 +116,7 @@ def customer_dimension_step(spark: SparkSession, raw_folder: str) -> DataFrame:
     """One nightly step: merge the latest extract into the stored history and
     rebuild the dimension; returns the history."""
     ctx = JobContext.open(spark, raw_folder, "customer-step")
-    history = ctx.raw.read("stored_customer_snapshot").select(
-        *CUSTOMER_COLUMNS, *[F.col(c).cast("timestamp_ntz").alias(c) for c in ("start_date", "end_date")])
-    stored = ctx.store.replace_table_as(history, SNAPSHOT_TABLE["literal"])
+    stored = _take_over_history(ctx)
     extracts = ctx.raw.customer_extract
     tonight = extracts.agg(F.max("extract_date")).first()[0]
     if tonight is None:
@@ -120,6 +125,15 @@ def customer_dimension_step(spark: SparkSession, raw_folder: str) -> DataFrame:
     return refresh_customer_history(ctx, extracts.where(F.col("extract_date") == F.lit(tonight)), tonight)
 
 
+def repair_customer_history(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """Mend the stored history and replace it; customers left as they were are listed in ``<snapshot>_unmended``."""
+    ctx = JobContext.open(spark, raw_folder, "history-repair")
+    table = SNAPSHOT_TABLE["literal"]
+    mended, _ = ctx.store.stage(mend_history(_take_over_history(ctx)), "mended-history")
+    ctx.store.replace_table_as(mended.where("as_stored").select("c_customer_sk").distinct(), f"{table}_unmended")
+    return ctx.store.replace_table_as(mended.select(*SNAPSHOT_COLUMNS), table)
+
+
 def current_customer_versions(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Open versions of the customer dimension."""
     return cust.current_versions(_dimension(spark, raw_folder, "current-customers"))
@@ -242,3 +256,43 @@ FROM source s
 WHERE NOT EXISTS (SELECT 1 FROM compared t
                   WHERE t.c_customer_sk = s.c_customer_sk AND t.strict_equal AND t.filled_equal)
 """
+
+REPAIR_CUSTOMER_HISTORY_SQL = """
+WITH stored AS (
+    SELECT *, ROW(c_salutation, c_preferred_cust_flag, c_first_sales_date_sk, c_login, c_current_cdemo_sk, c_first_name,
+                  c_current_hdemo_sk, c_current_addr_sk, c_last_name, c_customer_id, c_last_review_date_sk, c_birth_month,
+                  c_birth_country, c_birth_year, c_birth_day, c_email_address, c_first_shipto_date_sk) AS v
+    FROM stored_customer_snapshot
+),
+clashing AS (
+    SELECT DISTINCT c_customer_sk FROM (SELECT c_customer_sk FROM stored GROUP BY c_customer_sk, start_date HAVING COUNT(DISTINCT v) > 1)
+),
+orderly AS (SELECT * FROM stored ANTI JOIN clashing USING (c_customer_sk)),
+marked AS (
+    SELECT *, LAG(v) OVER w IS DISTINCT FROM v OR ROW_NUMBER() OVER w = 1 AS starts
+    FROM orderly WINDOW w AS (PARTITION BY c_customer_sk ORDER BY start_date)
+),
+-- Equal rows of one start may come in any order; only the first of them can start a version.
+numbered AS (
+    SELECT *, SUM(CAST(starts AS INT)) OVER (PARTITION BY c_customer_sk ORDER BY start_date) AS version FROM marked
+),
+versions AS (
+    SELECT c_customer_sk, version, ANY_VALUE(numbered) AS r, MIN(start_date) AS first_day,
+           CASE WHEN COUNT(*) = COUNT(end_date) THEN MAX(end_date) END AS last_day
+    FROM numbered GROUP BY c_customer_sk, version
+),
+mended AS (
+    SELECT r, first_day, COALESCE(LEAD(first_day) OVER (PARTITION BY c_customer_sk ORDER BY version), last_day) AS until FROM versions
+)
+SELECT r.c_salutation, r.c_preferred_cust_flag, r.c_first_sales_date_sk, r.c_customer_sk, r.c_login, r.c_current_cdemo_sk,
+       r.c_first_name, r.c_current_hdemo_sk, r.c_current_addr_sk, r.c_last_name, r.c_customer_id, r.c_last_review_date_sk,
+       r.c_birth_month, r.c_birth_country, r.c_birth_year, r.c_birth_day, r.c_email_address, r.c_first_shipto_date_sk,
+       CAST(first_day AS TIMESTAMP) AS start_date, CAST(until AS TIMESTAMP) AS end_date
+FROM mended
+UNION ALL
+SELECT c_salutation, c_preferred_cust_flag, c_first_sales_date_sk, c_customer_sk, c_login, c_current_cdemo_sk,
+       c_first_name, c_current_hdemo_sk, c_current_addr_sk, c_last_name, c_customer_id, c_last_review_date_sk,
+       c_birth_month, c_birth_country, c_birth_year, c_birth_day, c_email_address, c_first_shipto_date_sk,
+       CAST(start_date AS TIMESTAMP), CAST(end_date AS TIMESTAMP)
+FROM stored SEMI JOIN clashing USING (c_customer_sk)
+"""
