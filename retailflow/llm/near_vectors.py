@@ -2,8 +2,7 @@
 
 A rotation, learnt so that the signs of the rotated components lose little, turns
 each vector into balanced binary codes. Short stretches of the codes index Hamming
-tables; two vectors become candidates when one stretch differs in at most one bit and
-the whole codes are near. The original vectors then decide.
+tables; two vectors become candidates when one stretch is equal and the whole code is near. The original vectors then decide.
 """
 
 from __future__ import annotations
@@ -21,14 +20,12 @@ from retailflow.llm.components import components
 
 #: The rotations are learnt on at most so many vectors, chosen by a hash; all are indexed.
 SAMPLE = 20_000
-#: Codes per vector at least, each with a rotation of its own. So many also tell how near two vectors are.
-CODES = 3
 #: Expected share of links right at the threshold that no table finds, for any number of vectors.
 MISSED = 0.001
 ITERATIONS = 30
 
 
-def learn_rotations(sample: np.ndarray, codes: int = CODES) -> np.ndarray:
+def learn_rotations(sample: np.ndarray, codes: int) -> np.ndarray:
     """One projection per code, as (codes, dimensions, bits): principal axes, then the learnt rotation."""
     axes = np.linalg.svd(sample, full_matrices=False)[2][:64].T if len(sample) else np.eye(sample.shape[1])[:, :64]
     reduced, found = sample @ axes, []
@@ -49,7 +46,9 @@ def near_duplicates(vectors: DataFrame, similar: float, vector: str = "embedding
     a value that isn't finite links with nothing, as does a NULL label. Repeated rows are links
     of each other. Vectors of different lengths never link.
     """
-    values = F.transform(F.col(vector), lambda x: x.cast("double"))
+    # Single precision stays as stored, at half the size; the cosine is computed in double precision.
+    single = vectors.schema[vector].dataType.simpleString() == "array<float>"
+    values = F.transform(F.col(vector), lambda x: x.cast("float" if single else "double"))
     sound = (F.col("label").isNotNull() & F.col("vector").isNotNull()
              & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
              & F.exists("vector", lambda x: x != 0))
@@ -92,51 +91,48 @@ def _links(nodes: DataFrame, dimensions: int, count: int, similar: float) -> Dat
     bits = min(64, *sample.shape)
     # Longer keys for more vectors, so that a table's buckets stay as small.
     width = min(bits, max(6, math.ceil(math.log2(count + 1)) - 4), 24)
-    # Codes may differ by the expected number of bits and five deviations.
+    stretches = bits // width
+    # Codes may differ by the expected number of bits and four deviations.
     turn = math.acos(min(1.0, similar)) / math.pi
-    radius = math.ceil(bits * turn + 5 * math.sqrt(bits * turn * (1 - turn)))
+    radius = math.ceil(bits * turn + 4 * math.sqrt(bits * turn * (1 - turn)))
     # Longer keys agree less often, so they need more tables, and these more codes.
-    agree = (1 - turn) ** width + width * turn * (1 - turn) ** (width - 1)
-    needed = math.ceil(math.log(MISSED) / math.log1p(-agree)) if agree < 1 else 1
-    codes = max(CODES, math.ceil(needed * width / bits))
+    agree = (1 - turn) ** width
+    tables = math.ceil(math.log(MISSED) / math.log1p(-agree)) if agree < 1 else 1
+    codes = math.ceil(tables / stretches)
     projections = learn_rotations(sample, codes)
 
     @F.pandas_udf("array<bigint>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         places = np.uint64(1) << np.arange(bits, dtype=np.uint64)
         for batch in batches:
-            matrix = np.stack(batch.to_numpy())
+            matrix = np.stack(batch.to_numpy()).astype(np.float64)
             signs = np.einsum("nd,cdb->ncb", matrix / np.abs(matrix).max(axis=1, keepdims=True), projections) >= 0
             yield pd.Series(list((signs * places).sum(axis=2, dtype=np.uint64).astype(np.int64)))
 
     coded = stored(nodes.select("node", "label", encode("vector").alias("codes")), "vector-codes")
-    mask = (1 << width) - 1
-
-    def stretch(start: int) -> Column:
-        """``width`` bits of all codes in a row; a stretch may go on in the next code."""
-        code, at = divmod(start, bits)
-        value = F.shiftrightunsigned(F.col("codes")[code], at)
-        if at + width > bits:
-            value = value.bitwiseOR(F.shiftleft(F.col("codes")[code + 1], bits - at))
-        return value.bitwiseAND(F.lit(mask))
-
-    keys = F.array(*map(stretch, range(0, codes * bits - width + 1, width)))
-    index = coded.select("label", "node", F.slice("codes", 1, CODES).alias("codes"), F.posexplode(keys).alias("table", "bucket"))
-    flips = F.array(*(F.lit(flip).cast("bigint") for flip in [0, *(1 << i for i in range(width))]))
-    probes = index.withColumn("bucket", F.explode(F.transform(flips, lambda flip: F.col("bucket").bitwiseXOR(flip))))
-    apart = F.least(*(F.bit_count(F.col("x.codes")[c].bitwiseXOR(F.col("y.codes")[c])) for c in range(CODES)))
-    pairs = (probes.alias("x").join(index.alias("y"), ["label", "table", "bucket"])
-             .where((F.col("x.node") > F.col("y.node")) & (apart <= radius))
+
+    def stretch(code: Column, nth: int) -> Column:
+        return F.shiftrightunsigned(code, nth * width).bitwiseAND(F.lit((1 << width) - 1))
+
+    index = (coded.select("node", "label", F.posexplode("codes").alias("nth", "code"))
+             .select("node", "label", "nth", "code",
+                     F.posexplode(F.array(*(stretch(F.col("code"), i) for i in range(stretches)))).alias("part", "value"))
+             .select(F.xxhash64("label", "nth", "part", "value").alias("bucket"), "part", "node", "code"))
+    apart = F.col("x.code").bitwiseXOR(F.col("y.code"))
+    # A pair counts in the first of a code's tables that holds it, so near copies don't come back from every table.
+    first = F.coalesce(*(F.when(stretch(apart, i) == 0, F.lit(i)) for i in range(stretches)))
+    pairs = (index.alias("x").join(index.alias("y"), "bucket")
+             .where((F.col("x.node") > F.col("y.node")) & (first == F.col("x.part")) & (F.bit_count(apart) <= radius))
              .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
 
     @F.pandas_udf("double")
     def cosine(x: pd.Series, y: pd.Series) -> pd.Series:
         if not len(x):
             return pd.Series(dtype="float64")
-        a, b = (np.stack(side.to_numpy()) for side in (x, y))
+        a, b = (np.stack(side.to_numpy()).astype(np.float64) for side in (x, y))
         a, b = (m / np.abs(m).max(axis=1, keepdims=True) for m in (a, b))
         return pd.Series((a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1)))
 
-    side = lambda name: nodes.select(F.col("node").alias(name), F.col("vector").alias(f"vector_{name}"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(cosine("vector_a", "vector_b") >= similar).select("a", "b"))
+    side = lambda name: nodes.select(F.col("node").alias(name), F.struct("label", "vector").alias(f"of_{name}"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b").where("of_a.label = of_b.label")
+            .where(cosine("of_a.vector", "of_b.vector") >= similar).select("a", "b"))
