@@ -10,12 +10,15 @@ from retailflow.operators.incremental import PERIOD_COLUMN, period_of
 from retailflow.operators.sales import conformed_sales_lines as conform_lines
 from retailflow.operators.sales import build_daily_sales as daily_sales_rows
 from retailflow.operators.sales import counted_lines, sales_lines
+from retailflow.operators.weekly import WEEK_KEYS, join_sales_stock, week_starts, weekly_measures, weekly_sales_groups, weekly_stock
 from retailflow.operators.weekly import weekly_sales_inventory as weekly_rows
 from retailflow.plans.context import JobContext
 from retailflow.schemas import DAILY_SALES_COLUMNS, WEEKLY_SALES_INVENTORY_COLUMNS
 
 DAILY_TABLE = "intermediate.daily_aggregated_sales"
 WEEKLY_TABLE = "analytics.weekly_sales_inventory"
+# Buckets of the stored sides of the weekly join.
+WEEK_BUCKETS = 64
 
 
 def line_sales(ctx: JobContext) -> DataFrame:
@@ -70,6 +73,16 @@ def build_both_facts(ctx: JobContext) -> None:
     write_weekly(ctx, weekly_rows(daily_sales(daily), ctx.raw.date_dim, ctx.raw.inventory))
 
 
+def store_weekly_sides(ctx: JobContext, buckets: int = WEEK_BUCKETS) -> tuple[DataFrame, DataFrame]:
+    """Weekly sales sums and weekly stock as bucketed tables, which any number of later runs join without a shuffle.
+
+    The week belongs to the key, so a popular item's weeks spread over the buckets.
+    """
+    calendar = ctx.raw.date_dim
+    return (ctx.store.store_bucketed(weekly_sales_groups(line_sales(ctx), calendar), "intermediate.weekly_sales", WEEK_KEYS, buckets),
+            ctx.store.store_bucketed(weekly_stock(ctx.raw.inventory, calendar), "intermediate.weekly_stock", WEEK_KEYS, buckets))
+
+
 # -- query entry points: (spark, folder of raw tables) -> DataFrame ----------
 
 def conformed_sales_lines(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -95,6 +108,13 @@ def weekly_sales_inventory_latest_snapshot(spark: SparkSession, raw_folder: str)
     return weekly_rows(line_sales(ctx), raw.date_dim, raw.inventory, snapshots="latest")
 
 
+def weekly_fact_from_bucketed_tables(spark: SparkSession, raw_folder: str) -> DataFrame:
+    """The weekly fact from stored sales sums and stock that lie in matching buckets."""
+    ctx = JobContext.open(spark, raw_folder, "weekly-buckets")
+    joined = join_sales_stock(*store_weekly_sides(ctx))
+    return weekly_measures(joined, week_starts(ctx.raw.date_dim)).select(*WEEKLY_SALES_INVENTORY_COLUMNS)
+
+
 # -- reference SQL (DuckDB dialect) over the raw tables as views ------------
 # Each states what its query returns in plain relational terms; the tests
 # compare the Spark jobs with them.

@@ -22,10 +22,14 @@ def load_inventory(ctx: JobContext, files: DataFrame) -> DataFrame:
     before the table is touched, so a failure leaves the earlier rows in
     place, and loading the same files twice gives the same table.
     """
+    return _reload(ctx, inv.parse_inventory(files), inv.rejected_files(files))
+
+
+def _reload(ctx: JobContext, rows: DataFrame, rejected: DataFrame) -> DataFrame:
     store = ctx.store
     schema = store.read(INVENTORY_TABLE).schema if store.exists(INVENTORY_TABLE) else _inventory_schema(ctx)
-    table = store.reload_table(inv.parse_inventory(files), INVENTORY_TABLE, schema)
-    store.replace_table_as(inv.rejected_files(files), REJECTED_FILES_TABLE)
+    table = store.reload_table(rows, INVENTORY_TABLE, schema)
+    store.replace_table_as(rejected, REJECTED_FILES_TABLE)
     return table
 
 
@@ -35,8 +39,10 @@ def _inventory_schema(ctx: JobContext):
 
 
 def load_inventory_from_folder(ctx: JobContext, folder: str) -> DataFrame:
-    """``load_inventory`` over the CSV files of a landing folder."""
-    return load_inventory(ctx, inv.landing_files(ctx.spark, folder))
+    """``load_inventory`` over the CSV files of a landing folder, large ones read by several tasks."""
+    lines = inv.landed_lines(ctx.spark, folder)
+    rejected, _ = ctx.store.stage(inv.rejected_among(lines), "rejected-files")
+    return _reload(ctx, inv.parse_lines(lines.join(rejected, "file_path", "left_anti")), rejected)
 
 
 # -- query entry points ---------------------------------------------------------

@@ -268,6 +268,19 @@ class TableStore:
         if self._partitioned(name):
             self.spark.sql(f"ALTER TABLE `{namespace}`.`{table}` RECOVER PARTITIONS")
 
+    def store_bucketed(self, df: DataFrame, name: str, keys: Iterable[str], buckets: int) -> DataFrame:
+        """Store rows dealt into buckets by a hash of ``keys``, as a new catalog table, and return it.
+
+        Tables with the same keys and number of buckets join on them, and group by them, without a
+        shuffle. Choose the number so that a task can hold a bucket. Each call makes a table of its own, named after ``name``.
+        """
+        namespace, _, table = name.partition(".")
+        self.create_namespace(namespace)
+        entry, keys = f"{table}_{uuid.uuid4().hex[:12]}", list(keys)
+        (df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+           .option("path", f"{self.root}/{namespace}/{entry}").saveAsTable(f"`{namespace}`.`{entry}`"))
+        return self.spark.table(f"`{namespace}`.`{entry}`")
+
     def comment_on(self, name: str, text: str, column: str | None = None) -> None:
         """Describe a registered table, or one of its columns."""
         namespace, _, table = name.partition(".")

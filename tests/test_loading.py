@@ -113,3 +113,32 @@ def test_line_ends_and_long_numbers(spark):
     assert {r.file_path for r in inv.rejected_files(files).collect()} == {
         "too_long.csv", "bare_cr.csv", "two_cr.csv", "next_line.csv"}
     assert sorted(r[1] for r in inv.parse_inventory(files).collect()) == [1, 1234567890123456789]
+
+
+def test_large_files_are_shared_between_tasks(spark, small, tmp_path):
+    """The same rows and rejections as with one task per file. The files are made up, one bad line each at most edges."""
+    row = "2449724,17,3,5\n"
+    files = {"good": row * 4000, "crlf": row.replace("\n", "\r\n") * 3000, "late": row * 3500 + "1,2,3\n" + row * 500 + "x\n",
+             "middle": row * 1700 + "1,2,3,n/a\n" + row * 1700, "unended": row * 2000 + "1,2,3,4", "bare_cr": row * 2000 + "1,2,3,4\r",
+             "mark": "\ufeff" + row * 2000, "mark_unended": "\ufeff" + row * 3 + "1,2,3,4\r", "empty": "", "blank": "\n", "one_cr": "\r",
+             "blank_end": row + "\n", "header": "inv_date_sk,a,b,c\n" + row, "two_cr": "1,2,3,4\r\r\n", "short": "1,2,3,\n"}
+    for name, content in files.items():
+        (tmp_path / f"{name}.csv").write_bytes(content.encode())
+    whole = inv.landing_files(spark, str(tmp_path))
+    name = lambda found: {os.path.basename(r[0]): (r[1], r[2]) for r in found.collect()}
+    expected = name(inv.rejected_files(whole))
+    assert expected["late.csv"] == (3501, "field_count") and expected["bare_cr.csv"] == (2001, "not_integer")
+
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        lines = inv.landed_lines(spark, str(tmp_path))
+        assert lines.where("file_path LIKE '%/good.csv'").select("part").distinct().count() > 4
+        assert name(inv.rejected_among(lines)) == expected
+        ctx = JobContext.open(spark, small, "test-shared-files")
+        table = L.load_inventory_from_folder(ctx, str(tmp_path))
+        assert table.groupBy(*table.columns).count().exceptAll(
+            inv.parse_inventory(whole).groupBy(*table.columns).count()).count() == 0
+        assert table.count() == 4000 + 3000 + 2001 + 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

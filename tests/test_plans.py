@@ -7,12 +7,13 @@ import contextlib
 import io
 
 import pytest
+from oracle import assert_same
 
 from retailflow.operators.incremental import PERIOD_COLUMN, period_value
 from retailflow.plans import approx, facts, incremental, profiling, quality, reports
 from retailflow.plans.context import JobContext
 from retailflow.plans.facts import DAILY_TABLE, line_sales
-from retailflow.operators.weekly import weekly_sales_inventory
+from retailflow.operators.weekly import join_sales_stock, weekly_sales_inventory
 
 
 def plan_text(df) -> str:
@@ -68,3 +69,16 @@ def test_refresh_prunes_and_leaves_older_partitions_alone(spark, small):
     incremental.refresh_facts(ctx, lines, incremental.arrival_keys(lines)[-1], raw.date_dim, raw.inventory)
     after = ctx.store.read(DAILY_TABLE).inputFiles()
     assert older <= set(after)
+
+
+def test_bucketed_weekly_sides_join_without_shuffle(spark, medium):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with sides too large to broadcast
+    try:
+        joined = join_sales_stock(*facts.store_weekly_sides(JobContext.open(spark, medium, "test-buckets"), buckets=8))
+        text = plan_text(joined)
+        assert "SortMergeJoin" in text and "Exchange" not in text
+        assert "Exchange" not in plan_text(joined.groupBy("warehouse_sk", "item_sk", "sold_yr_num", "sold_wk_num").count())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert_same(facts.weekly_fact_from_bucketed_tables(spark, medium), facts.WEEKLY_SALES_INVENTORY_SQL, medium)
