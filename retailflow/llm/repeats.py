@@ -24,11 +24,12 @@ from retailflow.llm.rolling import Stretches, mix
 #: Bytes in a repeated string, and in a trigger.
 LENGTH, TRIGGER = 100, 24
 
-#: Different phrases of one trigger that a task compares; those of frequent triggers are dealt by string.
+#: Phrases of one trigger that a task compares; those of more frequent triggers are dealt out string by string.
 PHRASES = 20_000
 
 PARSE = "trigger bigint, phrase bigint, key bigint, row bigint, start bigint, strings bigint, seen boolean"
 SPAN = "row bigint, start bigint, strings bigint"
+STRING = "string bigint, key bigint, row bigint, start bigint, seen boolean"
 
 
 def parse(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -61,11 +62,16 @@ def _phrases(length: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
         found = pd.DataFrame({"trigger": trigger, "phrase": phrase, "key": key, "row": row, "start": start,
                               "strings": strings}).sort_values(["key", "row", "start"])
         found["seen"] = found.duplicated(["trigger", "phrase"])
-        alone = mix((found["row"].to_numpy() * 31).astype(np.uint64) ^ (found["start"].to_numpy().astype(np.uint64) << np.uint64(36)))
-        found["trigger"] = np.where(found["seen"], alone.view(np.int64), found["trigger"])
+        found["trigger"] = np.where(found["seen"], _own_names(found), found["trigger"])
         yield found
 
 
+def _own_names(found: pd.DataFrame) -> np.ndarray:
+    """A name for each place in the corpus."""
+    row, start = (found[name].to_numpy().astype(np.uint64) for name in ("row", "start"))
+    return mix(row * np.uint64(31) ^ (start << np.uint64(36))).view(np.int64)
+
+
 def _runs(row: np.ndarray, start: np.ndarray) -> pd.DataFrame:
     """Join strings that start one after another."""
     new = np.ones(len(row), dtype=bool)
@@ -74,35 +80,45 @@ def _runs(row: np.ndarray, start: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"row": row[first], "start": start[first], "strings": np.diff(np.append(first, len(row)))})
 
 
+def _every_string(batch: pd.DataFrame, length: int) -> tuple[np.ndarray, ...]:
+    """Each string of the phrases: its phrase's place in the batch, its start in the text, its hash."""
+    found = [Stretches(np.frombuffer(body, dtype=np.uint8)).every(length) for body in batch["bytes"]]
+    counts = np.array(list(map(len, found)))
+    at = np.repeat(np.arange(len(batch)), counts)
+    return at, batch["start"].to_numpy()[at] + np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts), np.concatenate(found)
+
+
 def _suffixes(length: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Strings of different phrases that an earlier phrase of the same trigger holds.
 
-    Phrases come sorted by trigger, part and place in the corpus; what the last
+    Phrases come sorted by trigger and place in the corpus; what the last
     trigger has shown so far is kept for the next batch.
     """
     last, shown = None, np.empty(0, dtype=np.uint64)
     for batch in batches:
-        found = []
-        for body in batch["bytes"]:
-            found.append(Stretches(np.frombuffer(body, dtype=np.uint8)).every(length))
-        counts = np.array(list(map(len, found)))
-        strings = np.concatenate(found)
-        at = np.repeat(np.arange(len(batch)), counts)
-        start = batch["start"].to_numpy()[at] + np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts)
-        group = batch.groupby(["trigger", "part"], sort=False).ngroup().to_numpy()
-        own = strings % batch["parts"].to_numpy().astype(np.uint64)[at] == batch["part"].to_numpy().astype(np.uint64)[at]
-        at, start, strings = at[own], start[own], strings[own]
-        repeated = pd.DataFrame({"group": group[at], "string": strings}).duplicated().to_numpy()
-        names = list(zip(batch["trigger"], batch["part"]))
-        if names[0] == last:
-            going_on = group[at] == 0
-            repeated |= going_on & np.isin(strings, shown)
-        ending = strings[group[at] == group[-1]]
-        shown = np.union1d(shown, ending) if names[-1] == last else np.unique(ending)
-        last = names[-1]
+        at, start, strings = _every_string(batch, length)
+        trigger = batch["trigger"].to_numpy()[at]
+        repeated = pd.DataFrame({"trigger": trigger, "string": strings}).duplicated().to_numpy()
+        if trigger[0] == last:
+            repeated |= (trigger == last) & np.isin(strings, shown)
+        ending = strings[trigger == trigger[-1]]
+        shown = np.union1d(shown, ending) if trigger[-1] == last else np.unique(ending)
+        last = trigger[-1]
         yield _runs(batch["row"].to_numpy()[at][repeated], start[repeated])
 
 
+def _strings(length: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The strings of phrases, without their bytes. As with phrases, one that the batch has before
+    is marked as seen and gets a name of its own, so that no string is frequent when it is sorted."""
+    for batch in batches:
+        at, start, strings = _every_string(batch, length)
+        key, row = (batch[name].to_numpy()[at] for name in ("key", "row"))
+        found = pd.DataFrame({"string": strings.view(np.int64), "key": key, "row": row, "start": start}).sort_values(["key", "row", "start"])
+        found["seen"] = found.duplicated("string")
+        found["string"] = np.where(found["seen"], _own_names(found), found["string"])
+        yield found
+
+
 def remove_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id", length: int = LENGTH) -> DataFrame:
     """One row per document: ``document`` (all its columns), n_bytes, n_removed, n_spans, kept (binary).
 
@@ -121,20 +137,26 @@ def remove_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id"
     parsed = (rows.select("row", "key", "bytes").mapInPandas(partial(_phrases, length), PARSE)
               .withColumn("copy", F.col("seen") | F.coalesce(before == F.col("phrase"), F.lit(False)))
               .withColumn("differ", F.min("phrase").over(triggers) != F.max("phrase").over(triggers))
-              .withColumn("parts", F.ceil(F.count("*").over(triggers) / PHRASES)))
+              .withColumn("crowded", F.count("*").over(triggers) > PHRASES))
     found = stored(parsed.where("copy or differ").drop("phrase", "seen", "differ"), "phrases")
 
-    # The text of each phrase whose trigger has others, sorted beside those.
-    wanted = found.where("not copy").groupBy("row").agg(F.collect_list(F.struct("trigger", "start", "strings", "parts")).alias("p"))
-    dictionary = (rows.select("row", "key", "bytes").join(wanted, "row")
-                  .select("row", "key", "bytes", F.explode("p").alias("p")).select("row", "key", "p.*", F.substring(
-                      "bytes", F.col("p.start") + 1, F.col("p.strings") + length - 1).alias("bytes"))
-                  .withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))))
-    order = ["trigger", "part", "key", "row", "start"]
-    suffixes = (dictionary.repartition("trigger", "part").sortWithinPartitions(*order)
-                .mapInPandas(partial(_suffixes, length), SPAN))
-    spans = (found.where("copy").select("row", "start", "strings").union(suffixes)
-             .groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("strings").alias("strings")))
+    def dictionary(phrases: DataFrame) -> DataFrame:
+        """The text of phrases whose trigger has others."""
+        wanted = phrases.groupBy("row").agg(F.collect_list(F.struct("trigger", "start", "strings")).alias("p"))
+        return (rows.select("row", "key", "bytes").join(wanted, "row")
+                .select("row", "key", "bytes", F.explode("p").alias("p")).select("row", "key", "p.*", F.substring(
+                    "bytes", F.col("p.start") + 1, F.col("p.strings") + length - 1).alias("bytes")))
+
+    place = ["key", "row", "start"]
+    spans = (found.where("copy").select("row", "start", "strings")
+             .union(dictionary(found.where("not copy and not crowded")).repartition("trigger")
+                    .sortWithinPartitions("trigger", *place).mapInPandas(partial(_suffixes, length), SPAN)))
+    crowded = found.where("not copy and crowded")
+    if not crowded.isEmpty():
+        earlier = F.lag("row").over(Window.partitionBy("string").orderBy(*place))
+        again = dictionary(crowded).mapInPandas(partial(_strings, length), STRING).withColumn("again", F.col("seen") | earlier.isNotNull())
+        spans = spans.union(again.where("again").select("row", "start", F.lit(1).cast("bigint")))
+    spans = spans.groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("strings").alias("strings"))
 
     @F.pandas_udf("n_removed bigint, n_spans bigint, kept binary")
     def cut(bodies: pd.Series, starts: pd.Series, strings: pd.Series) -> pd.DataFrame:

@@ -144,7 +144,10 @@ def test_crowded_texts_without_hub(spark):
     assert len(wanted) > 50 and wanted <= found and len(found) < 300 * 299 // 2
 
 
-def test_repeated_passages(documents, nothing, rows):
+@pytest.mark.parametrize("together", [repeats.PHRASES, 1])
+def test_repeated_passages(documents, nothing, rows, together, monkeypatch):
+    """Every byte against a plain search, with the phrases of a trigger in one task and dealt out by string."""
+    monkeypatch.setattr(repeats, "PHRASES", together)
     seen, expected = set(), []
     for key, text, *_ in sorted(rows, key=lambda r: (r[0] is None, r[0])):
         body = (text or "").encode()
@@ -153,9 +156,10 @@ def test_repeated_passages(documents, nothing, rows):
             if body[i:i + 50] in seen:
                 gone[i:i + 50] = b"\1" * 50
             seen.add(body[i:i + 50])
-        expected.append((key is None, key or 0, bytes(b for b, cut in zip(body, gone) if not cut), sum(gone)))
-    found = repeats.remove_repeats(documents, length=50).select("document.doc_id", "kept", "n_removed").collect()
-    assert sorted((r[0] is None, r[0] or 0, bytes(r[1]), r[2]) for r in found) == sorted(expected)
+        spans = sum(cut > before for before, cut in zip(b"\0" + gone, gone))
+        expected.append((key is None, key or 0, bytes(b for b, cut in zip(body, gone) if not cut), sum(gone), spans))
+    found = repeats.remove_repeats(documents, length=50).select("document.doc_id", "kept", "n_removed", "n_spans").collect()
+    assert sorted((r[0] is None, r[0] or 0, bytes(r[1]), r[2], r[3]) for r in found) == sorted(expected)
     assert repeats.remove_repeats(nothing).count() == 0
 
 
