@@ -27,17 +27,15 @@ def duplicate_deliveries(table: DataFrame, channel: str, order_col: str, item_co
     """Groups of rows equal in every column but ``loaded_at`` (NULL equals NULL)
     with more than one row: copies and distinct load times.
 
-    Only a 64-bit hash of every row is shuffled at first; whole rows are grouped
-    only where a hash occurs twice."""
-    keys = [c for c in table.columns if c != "loaded_at"]
-    hashed = table.withColumn("row_hash", F.xxhash64(*keys))
-    repeated = hashed.groupBy("row_hash").count().where(F.col("count") > 1)
-    grouped = hashed.join(repeated, "row_hash", "left_semi").groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("loaded_at").alias("loads"))
-    return (grouped.where(F.col("copies") > 1)
-                   .select(F.lit(channel).alias("channel"), F.col(order_col).alias("order_number"),
-                           F.col(item_col).alias("item_sk"), "copies", "loads"))
+    Rows of one order and item are told apart by 128 bits of hashes over the other
+    columns, so whole rows are never shuffled, however many of them repeat."""
+    rest = [c for c in table.columns if c not in ("loaded_at", order_col, item_col)]
+    # The hashes skip NULLs, so the second one also takes where they are.
+    slim = table.select(F.col(order_col).alias("order_number"), F.col(item_col).alias("item_sk"), F.xxhash64(*rest).alias("values"),
+                        F.xxhash64(*[F.col(c).isNull() for c in rest], *reversed(rest)).alias("places"), "loaded_at")
+    grouped = slim.groupBy("order_number", "item_sk", "values", "places").agg(
+        F.count(F.lit(1)).alias("copies"), F.count_distinct("loaded_at").alias("loads"))
+    return grouped.where(F.col("copies") > 1).select(F.lit(channel).alias("channel"), "order_number", "item_sk", "copies", "loads")
 
 
 def late_arrival_profile(lines: DataFrame) -> DataFrame:

@@ -30,3 +30,8 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql(spark, medium, job, sql):
     assert_same(job(spark, medium), sql, medium)
+
+
+def test_repeated_deliveries_are_found_without_joining_whole_rows(spark, small, capsys):
+    R.duplicate_sales_deliveries(spark, small).explain()
+    assert "Join" not in capsys.readouterr().out
