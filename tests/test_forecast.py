@@ -50,3 +50,9 @@ def test_prediction_covers_latest_week(spark, small):
     assert len(rows) == weekly.select(*forecast.PAIR).distinct().count()
     assert all(0.0 <= r["probability"] <= 1.0 for r in rows)
     assert all(r["predicted_wk_sk"] == r["sold_wk_sk"] + 7 for r in rows)
+
+
+def test_training_rows_are_dealt_out_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(forecast, "ROWS_IN_PART", 100)
+    rows = spark.range(0, 1000, 1, 1).selectExpr("id % 7 AS warehouse_sk", "id AS item_sk", "id AS sold_wk_sk")
+    assert max(row["count"] for row in forecast.dealt_for_training(rows).groupBy(F.spark_partition_id()).count().collect()) < 200
