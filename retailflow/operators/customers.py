@@ -27,17 +27,18 @@ def denormalize_customer(snapshot: DataFrame, addresses: DataFrame, demographics
 
     Four left joins on the version's current ids; the income band is reached
     through the household. A NULL or unknown id gives NULL lookup columns.
-    The planner picks broadcast or shuffle joins from the lookups' sizes; in
-    a shuffle join, NULL ids are spread instead of sharing one partition.
+    Lookups that grow with the customers are joined by a shuffle: small as files, they
+    would pass through the driver many times larger, at every rebuild. NULL ids are
+    spread instead of sharing one partition. The widest lookup comes last.
     """
-    ca = addresses.select("ca_address_sk", *ADDRESS_COLUMNS)
-    cd = demographics.select("cd_demo_sk", *DEMOGRAPHIC_COLUMNS)
-    hd = households.select("hd_demo_sk", *HOUSEHOLD_COLUMNS)
+    ca = addresses.select("ca_address_sk", *ADDRESS_COLUMNS).hint("merge")
+    cd = demographics.select("cd_demo_sk", *DEMOGRAPHIC_COLUMNS).hint("merge")
+    hd = households.select("hd_demo_sk", *HOUSEHOLD_COLUMNS).hint("merge")
     ib = bands.select("ib_income_band_sk", *INCOME_BAND_COLUMNS)
-    wide = left_lookup(snapshot, ca, "c_current_addr_sk", "ca_address_sk", [KEY, "start_date"])
-    wide = left_lookup(wide, cd, "c_current_cdemo_sk", "cd_demo_sk", [KEY, "start_date"])
-    wide = left_lookup(wide, hd, "c_current_hdemo_sk", "hd_demo_sk", [KEY, "start_date"])
+    wide = left_lookup(snapshot, hd, "c_current_hdemo_sk", "hd_demo_sk", [KEY, "start_date"])
     wide = left_lookup(wide, ib, "hd_income_band_sk", "ib_income_band_sk", [KEY, "start_date"])
+    wide = left_lookup(wide, cd, "c_current_cdemo_sk", "cd_demo_sk", [KEY, "start_date"])
+    wide = left_lookup(wide, ca, "c_current_addr_sk", "ca_address_sk", [KEY, "start_date"])
     return wide.select(*DIMENSION_COLUMNS)
 
 

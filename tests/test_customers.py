@@ -23,6 +23,7 @@ from retailflow.operators.scd2 import (
 )
 from retailflow.plans import customers as C
 from retailflow.schemas import CUSTOMER_COLUMNS, CUSTOMER_TYPES
+from retailflow.sources.raw import RawTables
 
 CUSTOMER_DDL = ", ".join(f"{c} {t}" for c, t in CUSTOMER_TYPES.items())
 
@@ -206,3 +207,10 @@ def test_dimension_equals_plain_left_joins(spark, medium):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert got == rows(tuple(r) for r in plain.collect())
+
+
+def test_growing_lookups_are_not_broadcast(spark, small, capsys):
+    raw = RawTables(spark, small)
+    cust.denormalize_customer(empty_snapshot(spark), raw.customer_address, raw.customer_demographics, raw.household_demographics, raw.income_band).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 3 and plan.count("BroadcastHashJoin") <= 1
