@@ -33,12 +33,14 @@ def check_relationship(child: DataFrame, fk: str, parent: DataFrame, pk: str, na
                        null_passes: bool = False) -> DataFrame:
     """Child rows whose key is in no parent row.
 
-    A NULL key fails, unless ``null_passes`` (an optional relationship).
+    A NULL key fails, unless ``null_passes`` (an optional relationship). Both sides are
+    dealt out by key anyway, so the parent's keys, which may grow, are merged and never
+    broadcast through the driver.
     """
     if null_passes:
         child = child.where(F.col(fk).isNotNull())
     per_key = child.groupBy(F.col(fk).alias("__k")).agg(F.count(F.lit(1)).alias("n"))
-    parents = parent.select(F.col(pk).alias("__k")).distinct()
+    parents = parent.select(F.col(pk).alias("__k")).distinct().hint("merge")
     missing = per_key.join(parents, "__k", "left_anti")
     return missing.agg(F.sum("n").alias("v")).select(*check_row(name, F.col("v")))
 

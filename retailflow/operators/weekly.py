@@ -99,9 +99,10 @@ def week_starts(calendar: DataFrame) -> DataFrame:
 def join_sales_stock(groups: DataFrame, stock: DataFrame) -> DataFrame:
     """Left join of weekly sales to weekly stock on warehouse, item and week.
 
-    A NULL warehouse matches nothing and keeps zero stock.
+    A NULL warehouse matches nothing and keeps zero stock. The stock grows with the
+    inventory, so it is merged where it lies and never broadcast through the driver.
     """
-    return groups.join(stock, WEEK_KEYS, "left")
+    return groups.join(stock.hint("merge"), WEEK_KEYS, "left")
 
 
 def weekly_measures(joined: DataFrame, week_start: DataFrame, snapshots: str = "all",
@@ -111,7 +112,10 @@ def weekly_measures(joined: DataFrame, week_start: DataFrame, snapshots: str = "
     The column ``helper`` is carried along."""
     mult = (F.greatest(F.coalesce(F.col("stock_rows"), F.lit(0)), F.lit(1))
             if snapshots == "all" else F.lit(1))
-    anchored = joined.join(week_start, ["sold_yr_num", "sold_wk_num"], "inner")
+    # Two ints make a compact broadcast; two bigints take a page of tens of MB for a few weeks.
+    year, week = (F.col(c).cast("int") for c in ("sold_yr_num", "sold_wk_num"))
+    starts = week_start.select(year.alias("start_yr"), week.alias("start_wk"), "sold_wk_sk")
+    anchored = joined.join(starts, (year == F.col("start_yr")) & (week == F.col("start_wk")), "inner")
     measured = anchored.select(
         "warehouse_sk", "item_sk", "sold_wk_sk", "sold_wk_num", "sold_yr_num",
         helper,

@@ -208,8 +208,9 @@ class TableStore:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return
-        # Each publication finishes the one before, so one at most is open.
-        for entry in log.join(log.where("done").select("id"), "id", "left_anti").collect():
+        # Each publication finishes the one before, so one at most is open. It has a single row.
+        entries = log.groupBy("id").agg(F.bool_or("done").alias("done"), F.first("changes").alias("changes"))
+        for entry in entries.where(~F.col("done")).collect():
             self._publish(entry)
 
     def _publish(self, entry: tuple) -> None:

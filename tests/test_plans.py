@@ -55,6 +55,19 @@ def test_flagship_scans_are_pushed_and_pruned(spark, small):
     assert "IsNotNull(inv_warehouse_sk)" in text
 
 
+def test_weekly_fact_broadcasts_only_the_calendar(spark):
+    calendar = spark.range(14).selectExpr("id AS d_date_sk", "id % 7 AS day_of_wk_num", "id DIV 7 + 1 AS wk_num", "2023L AS yr_num")
+    sales = spark.range(1, 101).selectExpr("id % 3 AS warehouse_sk", "id % 10 AS item_sk", "id % 14 AS sold_date_sk",
+                                           "id AS qty", "id AS amt", "id AS profit")
+    counts = spark.range(60).selectExpr("id % 14 AS inv_date_sk", "id % 10 AS inv_item_sk", "id % 3 AS inv_warehouse_sk",
+                                        "id AS inv_quantity_on_hand")
+    fact = weekly_sales_inventory(sales, calendar, counts)
+    assert {(r["sold_wk_num"], r["sold_wk_sk"]) for r in fact.collect()} == {(1, 0), (2, 7)}
+    # The plan as it ran, after joins were chosen by the measured sizes.
+    ran = plan_text(fact).split("+- == Initial Plan ==")[0]
+    assert (ran.count("SortMergeJoin"), ran.count("BroadcastHashJoin")) == (1, 3), ran
+
+
 def test_refresh_prunes_and_leaves_older_partitions_alone(spark, small):
     ctx = JobContext.open(spark, small, "plan-refresh")
     incremental.replay_by_arrival(ctx)

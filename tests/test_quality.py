@@ -30,6 +30,14 @@ def test_planted_faults(spark):
     assert _one(Q.customer_cdemo_in_demographics(cust, demo)) == (1, False)
 
 
+def test_parent_keys_are_not_broadcast(spark, capsys):
+    check = Q.weekly_item_in_item(spark.range(20).toDF("item_sk"), spark.range(5).toDF("i_item_sk"))
+    assert _one(check) == (15, False)
+    check.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_empty_inputs_pass(spark):
     assert _one(Q.customer_dim_key_not_null(spark.createDataFrame([], "c_customer_sk bigint"))) == (0, True)
     empty_weekly = spark.createDataFrame([], "warehouse_sk bigint, item_sk bigint, sold_wk_sk bigint")
